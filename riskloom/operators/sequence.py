@@ -3,17 +3,31 @@
 A plain `Window.partitionBy(customer_id)` sends every row of a customer to one
 task.  Payment data has automated customers and shared devices that hold a
 large share of all rows, so these operators split each key's timeline into
-clock-hour buckets and partition by (key, bucket).  What crosses a bucket
-boundary is carried by a small per-(key, bucket) summary, whose size grows
-with the time span rather than with the number of rows.
+clock buckets (one hour by default) and partition by (key, bucket).  What a
+bucket needs from earlier buckets comes from a per-(key, bucket) summary,
+whose size grows with the time span, not with the number of rows.
 
-NULL keys form a group of their own (as in SQL `PARTITION BY`): keys are
+Trailing counts over a window of W (a whole number of buckets, W = s buckets)
+use one shuffle.  Each row is sent to its own bucket b and, as a "context"
+row shifted forward by W, to bucket b + s.  For a row at time t in bucket b:
+
+    count(t) = home rows of bucket b timed <= t
+             + all rows of buckets b - s .. b - 1          (from the summary)
+             - context rows of bucket b whose shifted time is < t
+
+because the rows of bucket b - s that are older than t - W are exactly the
+context rows shifted to before t.  Every term is a running sum over one
+sort, so the cost is linear in the rows of a bucket, whatever the frame size.
+
+NULL keys form a group of their own (as SQL `PARTITION BY` does): keys are
 replaced by a non-NULL surrogate plus an is-NULL flag before partitioning, so
-joins stay plain equi-joins.
+joins stay plain equi-joins.  Rows with a NULL time go to a bucket of their
+own that sorts after every timed bucket.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +38,7 @@ from riskloom.functions.calendar import epoch_micros
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
-_LAST_BUCKET = (1 << 62)
+_NULL_TIME_BUCKET = 1 << 62
 
 
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
@@ -43,85 +57,136 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
-def trailing_count(
+def sequence_features(
     df: DataFrame,
-    id_col: str,
     keys: Sequence[str],
     ts_col: str,
-    window_micros: int,
+    id_col: str,
+    window_micros: int | None = None,
+    count_col: str = "trailing_count",
+    prev_col: str | None = None,
+    prev_out: str = "previous_value",
     bucket_micros: int = HOUR_MICROS,
-    out_col: str = "trailing_count",
 ) -> DataFrame:
-    """For each row, the rows of its key timed within [t - window, t].
+    """Add per-row sequence signals within each key, in time order.
 
-    Both ends are inclusive and ties count, the row itself included.  A row
-    with a NULL time gets the number of NULL-time rows of its key.  Returns
-    (`id_col`, `out_col`).
+    * With `window_micros`: `count_col`, the rows of the same key timed within
+      [t - window, t], both ends inclusive, ties and the row itself counted.
+      A row with a NULL time gets the number of NULL-time rows of its key.
+    * With `prev_col`: `prev_out`, the `prev_col` value of the previous row
+      of the same key, ordered by time (NULL times last), then `id_col`.
+      The first row of a key gets NULL.
 
-    Method: count(t) = N(<= t) - N(< t - window), where N is the running count
-    of the key's rows in time order.  Each row contributes a data event at t
-    and a probe event at t - window; running sums are taken inside
-    (key, bucket) partitions and shifted by the totals of the key's earlier
-    buckets.  The work per task is bounded by one bucket, whatever the key.
+    All columns of `df` are kept.  Costs one shuffle of the rows (two copies
+    of each timed row when a count is asked for) plus small summaries.
     """
+    if window_micros is None and prev_col is None:
+        raise ValueError("ask for a trailing count, a previous value or both")
+    if window_micros is not None:
+        if window_micros <= 0:
+            raise ValueError("window_micros must be positive")
+        bucket_micros = math.gcd(window_micros, bucket_micros)
+    span = (window_micros // bucket_micros) if window_micros is not None else 0
     kcols, knames = _surrogate_keys(df, keys)
-    ts = F.col(ts_col)
-    base = df.select(F.col(id_col), *kcols, ts)
-    timed = base.where(ts.isNotNull()).select(id_col, *knames, epoch_micros(ts).alias("_us"))
-    # Sort key 2*us+1 for data and 2*p for a probe at p, so that a probe
-    # sorts before data at the same instant and counts only earlier rows.
-    data = timed.select(id_col, *knames, (F.col("_us") * 2 + 1).alias("_sk"), F.lit(1).alias("_w"))
-    probe = timed.select(
-        id_col, *knames, ((F.col("_us") - F.lit(window_micros)) * 2).alias("_sk"), F.lit(0).alias("_w")
+    part = [*knames, "_b"]
+
+    home = df.select("*", *kcols, epoch_micros(ts_col).alias("_us"))
+    home = home.select(
+        "*",
+        F.when(F.col("_us").isNull(), F.lit(_NULL_TIME_BUCKET))
+        .otherwise(_floor_div(F.col("_us"), bucket_micros)).alias("_b"),
+        # Sort key: 2*us for own rows, 2*us + 1 for shifted context rows, so
+        # that a context row never ties with an own row.
+        (F.col("_us") * 2).alias("_sk"),
+        F.lit(0).alias("_ctx"),
     )
-    events = data.unionByName(probe).withColumn("_b", _floor_div(F.col("_sk"), 2 * bucket_micros))
-    totals = events.groupBy(*knames, "_b").agg(F.sum("_w").alias("_tot"))
-    local = Window.partitionBy(*knames, "_b").orderBy("_sk").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    events = events.withColumn("_local", F.sum("_w").over(local))
-    earlier = Window.partitionBy(*knames).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*knames, "_b", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
-    events = events.join(offsets, [*knames, "_b"])
-    cum = F.col("_local") + F.col("_off")
-    timed_counts = events.groupBy(id_col).agg(
-        (F.sum(F.when(F.col("_w") == 1, cum)) - F.sum(F.when(F.col("_w") == 0, cum))).cast("long").alias(out_col)
+
+    summary_aggs = [F.count(F.lit(1)).alias("_tot")]
+    if prev_col is not None:
+        summary_aggs.append(
+            F.max_by(F.struct(F.col(prev_col).alias("v")), F.struct("_sk", id_col)).alias("_last")
+        )
+    summary = home.groupBy(*part).agg(*summary_aggs)
+    by_bucket = Window.partitionBy(*knames).orderBy("_b")
+    carried = [*part, "_tot"]
+    if window_micros is not None:
+        carried.append(
+            F.coalesce(F.sum("_tot").over(by_bucket.rangeBetween(-span, -1)), F.lit(0)).alias("_before")
+        )
+    if prev_col is not None:
+        carried.append(F.lag("_last").over(by_bucket).alias("_carry"))
+    summary = summary.select(*carried)
+
+    rows = home
+    if window_micros is not None:
+        context = home.where(F.col("_us").isNotNull()).select(
+            *knames,
+            (F.col("_b") + F.lit(span)).alias("_b"),
+            (F.col("_sk") + F.lit(2 * window_micros + 1)).alias("_sk"),
+            F.lit(1).alias("_ctx"),
+        )
+        rows = home.unionByName(context, allowMissingColumns=True)
+
+    ordered = Window.partitionBy(*part).orderBy(F.col("_sk").asc(), F.col(id_col).asc())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = [F.col(c) for c in rows.columns]
+    if window_micros is not None:
+        step += [
+            F.sum(1 - F.col("_ctx")).over(so_far).alias("_own"),
+            F.sum("_ctx").over(so_far).alias("_ctx_before"),
+        ]
+    if prev_col is not None:
+        own_value = F.when(F.col("_ctx") == 0, F.struct(F.col(prev_col).alias("v")))
+        step.append(
+            F.last(own_value, ignorenulls=True)
+            .over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev")
+        )
+    rows = rows.select(*step)
+    if window_micros is not None:
+        # Own rows with equal time are peers: each gets the running count of
+        # the last of them.  Same partitioning and a prefix of the same sort,
+        # so Spark adds neither a shuffle nor a sort.
+        peers = Window.partitionBy(*part, "_sk")
+        rows = rows.withColumn("_own", F.max("_own").over(peers))
+    rows = rows.where(F.col("_ctx") == 0).join(summary, part)
+
+    out = [F.col(c) for c in df.columns]
+    if window_micros is not None:
+        out.append(
+            F.when(F.col("_us").isNull(), F.col("_tot"))
+            .otherwise(F.col("_own") + F.col("_before") - F.col("_ctx_before"))
+            .cast("long").alias(count_col)
+        )
+    if prev_col is not None:
+        out.append(F.coalesce(F.col("_prev"), F.col("_carry")).getField("v").alias(prev_out))
+    return rows.select(*out)
+
+
+def trailing_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    id_col: str,
+    window_micros: int,
+    out_col: str = "trailing_count",
+    bucket_micros: int = HOUR_MICROS,
+) -> DataFrame:
+    """`df` plus, per row, its key's rows timed within [t - window, t]."""
+    return sequence_features(
+        df, keys, ts_col, id_col, window_micros=window_micros, count_col=out_col, bucket_micros=bucket_micros
     )
-    untimed = base.where(ts.isNull()).select(id_col, *knames)
-    untimed_counts = untimed.join(
-        untimed.groupBy(*knames).agg(F.count(F.lit(1)).alias(out_col)), knames
-    ).select(id_col, out_col)
-    return timed_counts.unionByName(untimed_counts)
 
 
 def previous_value(
     df: DataFrame,
-    id_col: str,
     keys: Sequence[str],
     ts_col: str,
+    id_col: str,
     value_col: str,
-    bucket_micros: int = HOUR_MICROS,
     out_col: str = "previous_value",
+    bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
-    """The `value_col` of the previous row of the same key, in time order.
-
-    Order: time ascending with NULL times last, then `id_col` ascending.
-    The first row of a key gets NULL.  Returns (`id_col`, `value_col`,
-    `out_col`).  Rows are ranked inside (key, hour bucket) partitions; the
-    first row of a bucket takes the last value of the key's previous
-    non-empty bucket from a per-bucket summary.
-    """
-    kcols, knames = _surrogate_keys(df, keys)
-    ts = F.col(ts_col)
-    bucket = F.when(ts.isNull(), F.lit(_LAST_BUCKET)).otherwise(_floor_div(epoch_micros(ts), bucket_micros))
-    rows = df.select(F.col(id_col), *kcols, ts, F.col(value_col), bucket.alias("_b"))
-    w = Window.partitionBy(*knames, "_b").orderBy(ts.asc_nulls_last(), F.col(id_col).asc())
-    rows = rows.withColumn("_lag", F.lag(value_col).over(w)).withColumn("_pos", F.row_number().over(w))
-    last_in_bucket = rows.groupBy(*knames, "_b").agg(
-        F.max_by(F.col(value_col), F.struct(ts, F.col(id_col))).alias("_last")
+    """`df` plus, per row, `value_col` of its key's previous row in time order."""
+    return sequence_features(
+        df, keys, ts_col, id_col, prev_col=value_col, prev_out=out_col, bucket_micros=bucket_micros
     )
-    by_bucket = Window.partitionBy(*knames).orderBy("_b")
-    carried = last_in_bucket.select(*knames, "_b", F.lag("_last").over(by_bucket).alias("_carry"))
-    rows = rows.join(carried, [*knames, "_b"])
-    prev = F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    return rows.select(id_col, value_col, prev.alias(out_col))

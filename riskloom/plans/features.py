@@ -31,7 +31,7 @@ from riskloom.functions import (
     validated_risk_category,
     zero_fill,
 )
-from riskloom.operators.sequence import HOUR_MICROS, previous_value, trailing_count
+from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 from riskloom.schemas import (
     FACT_CUSTOMER_COLUMNS,
     FACT_DEVICE_COLUMNS,
@@ -154,38 +154,31 @@ def merchant_features(merchants: DataFrame, tx: DataFrame, rules: RiskRules = DE
     )
 
 
-def burst_counts(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """(transaction_id, customer_txn_count_24h) for every staged transaction."""
-    return trailing_count(
-        tx, "transaction_id", ["customer_id"], "txn_timestamp",
-        rules.burst_window_hours * HOUR_MICROS, rules.time_bucket_hours * HOUR_MICROS,
-        out_col="customer_txn_count_24h",
-    )
-
-
-def device_switch_flags(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """(transaction_id, device_switch_flag): 1 when the customer's previous
-    transaction used another known device, with no time limit."""
-    prev = previous_value(
-        tx, "transaction_id", ["customer_id"], "txn_timestamp", "device_id",
-        rules.time_bucket_hours * HOUR_MICROS, out_col="prev_device_id",
-    )
-    flag = F.when(
-        F.col("prev_device_id").isNotNull() & F.col("device_id").isNotNull()
-        & (F.col("prev_device_id") != F.col("device_id")), 1,
-    ).otherwise(0).cast("int")
-    return prev.select("transaction_id", flag.alias("device_switch_flag"))
-
-
 def transaction_features(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """Staged transactions with amount bucket, 24-hour burst count and switch flag."""
+    """Staged transactions with amount bucket, 24-hour burst count and switch flag.
+
+    Both per-customer signals come from one pass of `sequence_features`: a
+    single shuffle on (customer, hour bucket), so the hot customer is spread
+    over its hours instead of landing in one task.
+    """
     base = tx.select(
         "transaction_id", "customer_id", "device_id", "merchant_id", "amount",
         "txn_timestamp", "channel", "status", "is_failed", "txn_hour", "txn_day_of_week",
         amount_bucket("amount", rules).alias("amount_bucket"),
     )
-    out = base.join(burst_counts(tx, rules), "transaction_id").join(device_switch_flags(tx, rules), "transaction_id")
-    return out.select(*FE_TRANSACTIONS_COLUMNS)
+    seq = sequence_features(
+        base, ["customer_id"], "txn_timestamp", "transaction_id",
+        window_micros=rules.burst_window_hours * HOUR_MICROS, count_col="customer_txn_count_24h",
+        prev_col="device_id", prev_out="prev_device_id",
+        bucket_micros=rules.time_bucket_hours * HOUR_MICROS,
+    )
+    switched = (
+        F.col("prev_device_id").isNotNull() & F.col("device_id").isNotNull()
+        & (F.col("prev_device_id") != F.col("device_id"))
+    )
+    return seq.withColumn("device_switch_flag", F.when(switched, 1).otherwise(0).cast("int")).select(
+        *FE_TRANSACTIONS_COLUMNS
+    )
 
 
 def fact_transactions(
