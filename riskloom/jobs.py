@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.config import DEFAULT_RULES, RiskRules, resolve_as_of
 from riskloom.functions import amount_bucket, state_region, validated_risk_category
-from riskloom.plans import reports
+from riskloom.operators import graph
+from riskloom.operators.keys import KeyViolation
+from riskloom.plans import approx, quality, reports, signals
 from riskloom.plans.layers import RiskLayers
+from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
 from riskloom.plans.warehouse import Warehouse
 from riskloom.sources import files
-from riskloom.sources.raw import RawTables
+from riskloom.sources.raw import RawTables, read_raw
 
 DateLike = _dt.date | str | None
 
@@ -254,3 +257,139 @@ def customer_high_risk_exposure(spark, source, as_of: DateLike = None, rules=DEF
     )
     return reports.customer_high_risk_exposure(tx, rules)
 
+
+
+# -- behavioural signals ------------------------------------------------------------
+def customer_peak_burst(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Each customer's largest 24-hour burst and when it first peaked."""
+    return signals.customer_peak_burst(layers(spark, source, rules=rules).fe_transactions)
+
+
+def device_switch_summary(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Per customer: transactions, devices used and device switches."""
+    return signals.device_switch_summary(layers(spark, source, rules=rules).fe_transactions)
+
+
+def device_customer_links(spark, source) -> DataFrame:
+    """Every device-customer pair with counts and first and last times."""
+    return signals.device_customer_links(layers(spark, source).stg_transactions)
+
+
+def device_sharing_rings(spark, source) -> DataFrame:
+    """Customers grouped into rings of accounts linked through shared devices."""
+    return graph.device_sharing_rings(layers(spark, source).stg_transactions)
+
+
+def rolling_30d_customer_counts(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Per transaction: the customer's transactions in the trailing 30 days."""
+    return signals.rolling_30d_customer_counts(layers(spark, source).stg_transactions, rules)
+
+
+def device_txn_count_24h(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Per transaction: the device's transactions in the trailing 24 hours."""
+    return signals.device_txn_count_24h(layers(spark, source).stg_transactions, rules)
+
+
+def new_device_transactions(spark, source) -> DataFrame:
+    """Transactions made at a customer's first time on a device."""
+    return signals.new_device_transactions(layers(spark, source).stg_transactions)
+
+
+# -- data quality ---------------------------------------------------------------------
+def check_raw_keys(spark, source, strict: bool = False) -> DataFrame:
+    """NULL and repeated keys of the four raw tables; strict mode fails on any."""
+    raw = RawTables.load(spark, source, check_key=False).by_name()
+    report = quality.raw_key_violations(raw)
+    if strict:
+        rows = report.limit(20).collect()
+        if rows:
+            sample = "; ".join(f"{r.table_name} {r.key_value!r} x{r.row_count}" for r in rows)
+            raise KeyViolation(f"raw keys are NULL or repeated: {sample}")
+    return report
+
+
+def dedup_audit(spark, source) -> DataFrame:
+    """Rows, distinct keys and rows removed by deduplication, per raw table."""
+    return quality.dedup_audit(RawTables.load(spark, source, check_key=False).by_name())
+
+
+def raw_null_profile(spark, source) -> DataFrame:
+    """NULLs, blank texts and distinct values per raw table and column."""
+    return quality.raw_null_profile(RawTables.load(spark, source, check_key=False).by_name())
+
+
+def check_orphan_references(spark, source) -> DataFrame:
+    """Transactions whose customer, device or merchant is NULL or unknown."""
+    lay = layers(spark, source)
+    return quality.orphan_references(lay.stg_transactions, lay.stg_customers, lay.stg_devices, lay.stg_merchants)
+
+
+def _analytics_tables(spark, source, target, as_of, rules) -> dict[str, DataFrame]:
+    wh = _warehouse(spark, target, rules)
+    if wh.commit_of("fact_transactions") is None:
+        wh.build(RawTables.load(spark, source), as_of=as_of, tables=ANALYTICS_TABLES)
+    return {t: wh.read(t) for t in ANALYTICS_TABLES}
+
+
+def check_analytics_keys(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
+    """Key report of the four stored analytics tables; fails after reporting.
+
+    Builds the analytics layer into `target` unless it is already there.  The
+    report has one row per table, so collecting it is bounded.
+    """
+    report = quality.analytics_key_report(_analytics_tables(spark, source, target, as_of, rules))
+    rows = report.collect()
+    bad = [r for r in rows if r.null_keys or r.repeated_keys]
+    if bad:
+        raise KeyViolation("analytics keys violated: " + "; ".join(str(r.asDict()) for r in bad))
+    return spark.createDataFrame(rows, report.schema)
+
+
+def preview_analytics_tables(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
+    """Up to five rows of each stored analytics table, rendered as JSON."""
+    return quality.preview_rows(_analytics_tables(spark, source, target, as_of, rules))
+
+
+def preview_raw_transactions(spark, source, n: int = 5) -> DataFrame:
+    """Up to five unchanged raw transaction rows."""
+    return read_raw(spark, source, "raw_transactions").limit(n)
+
+
+# -- approximate measures -------------------------------------------------------------
+def approx_merchant_reach(spark, source) -> DataFrame:
+    return approx.approx_merchant_reach(layers(spark, source).stg_transactions)
+
+
+def approx_daily_active_entities(spark, source) -> DataFrame:
+    return approx.approx_daily_active_entities(layers(spark, source).stg_transactions)
+
+
+def approx_amount_percentiles(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    return approx.approx_amount_percentiles(transactions_with_merchant(layers(spark, source), rules))
+
+
+# -- ingestion ------------------------------------------------------------------------
+def ingest_raw(spark, source, table: str, target=None, fmt=None, overwrite=False) -> DataFrame:
+    """Read landed files of one raw table with its declared schema and store them.
+
+    Nothing is cleaned or dropped; an unreadable value or a NULL key fails the
+    job.  Returns the stored table.
+    """
+    wh = _warehouse(spark, target, DEFAULT_RULES)
+    return wh.store_raw(table, read_raw(spark, source, table, fmt), overwrite=overwrite)
+
+
+def ingest_raw_transactions(spark, source, target=None, fmt=None) -> DataFrame:
+    return ingest_raw(spark, source, "raw_transactions", target, fmt)
+
+
+def ingest_raw_customers(spark, source, target=None, fmt=None) -> DataFrame:
+    return ingest_raw(spark, source, "raw_customers", target, fmt)
+
+
+def ingest_raw_devices(spark, source, target=None, fmt=None) -> DataFrame:
+    return ingest_raw(spark, source, "raw_devices", target, fmt)
+
+
+def ingest_raw_merchants(spark, source, target=None, fmt=None) -> DataFrame:
+    return ingest_raw(spark, source, "raw_merchants", target, fmt)

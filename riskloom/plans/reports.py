@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.functions import is_high_value, safe_ratio, share, validated_risk_category
 
-_COUNT = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def _total_share(count_col: str, partition: list[str] | None = None) -> Column:
@@ -30,7 +32,7 @@ def _label_rollup(col: str, label: str = "All") -> Column:
 # -- platform overview --------------------------------------------------------
 def executive_summary(tx: DataFrame) -> DataFrame:
     return tx.agg(
-        _COUNT.alias("total_transactions"),
+        _count().alias("total_transactions"),
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("device_id").alias("active_devices"),
         F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),
@@ -48,9 +50,9 @@ def top_k_share(df: DataFrame, key: str, k: int = 10, extra: dict[str, Column] |
     stage holds more than k rows per partition.
     """
     extra = extra or {}
-    total = df.select(_COUNT).scalar()
+    total = df.select(_count()).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        _COUNT.alias("transactions"), *[c.alias(n) for n, c in extra.items()]
+        _count().alias("transactions"), *[c.alias(n) for n, c in extra.items()]
     )
     top = counts.orderBy(F.col("transactions").desc(), F.col(key).asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("transactions").desc(), F.col(key).asc()))
@@ -83,13 +85,13 @@ def merchant_concentration(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def device_reuse_rate(devices: DataFrame) -> DataFrame:
     return devices.agg(
-        _COUNT.alias("devices"),
+        _count().alias("devices"),
         F.count_if(F.col("reused_device_flag") == 1).alias("reused_devices"),
     ).select("devices", "reused_devices", safe_ratio("reused_devices", "devices").alias("reuse_share"))
 
 
 def _profile(tx: DataFrame, col: str) -> DataFrame:
-    g = tx.groupBy(col).agg(_COUNT.alias("transactions"))
+    g = tx.groupBy(col).agg(_count().alias("transactions"))
     return g.select(col, "transactions", _total_share("transactions").alias("share"))
 
 
@@ -103,7 +105,7 @@ def weekday_profile(tx: DataFrame) -> DataFrame:
 
 def multi_device_customers(customers: DataFrame) -> DataFrame:
     g = customers.rollup("txn_frequency_bucket").agg(
-        _COUNT.alias("customers"),
+        _count().alias("customers"),
         F.count_if(F.col("device_diversity") > 1).alias("multi_device_customers"),
     )
     return g.select(
@@ -120,7 +122,7 @@ def off_hours_usage(devices: DataFrame) -> DataFrame:
 
 
 def _segments(df: DataFrame, col: str, count_name: str) -> DataFrame:
-    g = df.groupBy(col).agg(_COUNT.alias(count_name))
+    g = df.groupBy(col).agg(_count().alias(count_name))
     return g.select(col, count_name, _total_share(count_name).alias("share"))
 
 
@@ -163,7 +165,7 @@ def automation_suspect_devices(devices: DataFrame) -> DataFrame:
 
 
 def amount_distribution(fe_tx: DataFrame) -> DataFrame:
-    g = fe_tx.groupBy("amount_bucket").agg(_COUNT.alias("transactions"), F.sum("amount").alias("total_amount"))
+    g = fe_tx.groupBy("amount_bucket").agg(_count().alias("transactions"), F.sum("amount").alias("total_amount"))
     return g.select(
         "amount_bucket", "transactions", _total_share("transactions").alias("share"),
         F.col("total_amount").cast("decimal(22,2)").alias("total_amount"),
@@ -171,7 +173,7 @@ def amount_distribution(fe_tx: DataFrame) -> DataFrame:
 
 
 def _risk_rollup(merchants: DataFrame, ratio: str, out: str) -> DataFrame:
-    g = merchants.rollup("risk_bucket").agg(_COUNT.alias("merchants"), F.avg(ratio).alias(out))
+    g = merchants.rollup("risk_bucket").agg(_count().alias("merchants"), F.avg(ratio).alias(out))
     return g.select(_label_rollup("risk_bucket"), "merchants", out)
 
 
@@ -186,7 +188,7 @@ def failure_rate_by_risk(merchants: DataFrame) -> DataFrame:
 # -- activity over time ------------------------------------------------------
 def customer_lifetime_totals(tx: DataFrame) -> DataFrame:
     return tx.groupBy("customer_id").agg(
-        _COUNT.alias("total_transactions"), F.max("txn_timestamp").alias("last_transaction_time")
+        _count().alias("total_transactions"), F.max("txn_timestamp").alias("last_transaction_time")
     )
 
 
@@ -199,7 +201,7 @@ def activity_window_bounds(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> D
 
 def daily_transaction_trend(tx: DataFrame) -> DataFrame:
     g = tx.groupBy("txn_date").agg(
-        _COUNT.alias("transactions"),
+        _count().alias("transactions"),
         F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),
         F.sum("amount").alias("total_amount"),
         F.count_distinct("customer_id").alias("active_customers"),
@@ -214,12 +216,12 @@ def daily_transaction_trend(tx: DataFrame) -> DataFrame:
 # -- merchant risk against outcomes -------------------------------------------
 def hourly_profile_by_risk(fact: DataFrame) -> DataFrame:
     return fact.groupBy("risk_bucket", "txn_hour").agg(
-        _COUNT.alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
+        _count().alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
     )
 
 
 def amount_distribution_by_risk(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("risk_bucket", "amount_bucket").agg(_COUNT.alias("transactions"))
+    g = fact.groupBy("risk_bucket", "amount_bucket").agg(_count().alias("transactions"))
     return g.select(
         "risk_bucket", "amount_bucket", "transactions",
         _total_share("transactions", ["risk_bucket"]).alias("share_in_risk"),
@@ -228,7 +230,7 @@ def amount_distribution_by_risk(fact: DataFrame) -> DataFrame:
 
 def failure_rate_by_region(fact: DataFrame) -> DataFrame:
     g = fact.groupBy("state_region").agg(
-        _COUNT.alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
+        _count().alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
     )
     return g.select(
         "state_region", "transactions", "failed_transactions",
@@ -238,7 +240,7 @@ def failure_rate_by_region(fact: DataFrame) -> DataFrame:
 
 def pooled_failure_rate_by_risk(fact: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     g = fact.rollup("risk_bucket").agg(
-        _COUNT.alias("transactions"),
+        _count().alias("transactions"),
         F.count_if(F.col("is_failed") == 1).alias("failed"),
         F.count_if(is_high_value("amount", rules)).alias("high_value"),
     )
@@ -251,7 +253,7 @@ def pooled_failure_rate_by_risk(fact: DataFrame, rules: RiskRules = DEFAULT_RULE
 
 def channel_profile(tx: DataFrame) -> DataFrame:
     g = tx.groupBy("channel").agg(
-        _COUNT.alias("transactions"),
+        _count().alias("transactions"),
         F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),
         F.sum("amount").alias("total_amount"),
     )
@@ -264,7 +266,7 @@ def channel_profile(tx: DataFrame) -> DataFrame:
 
 def age_group_profile(customers: DataFrame) -> DataFrame:
     return customers.groupBy("age_group").agg(
-        _COUNT.alias("customers"),
+        _count().alias("customers"),
         F.count_if(F.col("total_transactions_30d") > 0).alias("active_customers"),
         F.sum("total_transactions_30d").cast("long").alias("transactions_30d"),
         F.count_if(F.col("device_diversity") > 1).alias("multi_device_customers"),
@@ -273,7 +275,7 @@ def age_group_profile(customers: DataFrame) -> DataFrame:
 
 def device_type_profile(devices: DataFrame) -> DataFrame:
     return devices.groupBy("device_type").agg(
-        _COUNT.alias("devices"),
+        _count().alias("devices"),
         F.count_if(F.col("reused_device_flag") == 1).alias("reused_devices"),
         F.sum("total_txns").cast("long").alias("transactions"),
         F.avg("night_usage_ratio").alias("avg_night_usage_ratio"),
@@ -288,11 +290,11 @@ def kyc_level_profile(customers: DataFrame, tx: DataFrame) -> DataFrame:
     carries one row per customer whatever the transaction volume.
     """
     per_customer = tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        _COUNT.alias("n"), F.count_if(F.col("is_failed") == 1).alias("f")
+        _count().alias("n"), F.count_if(F.col("is_failed") == 1).alias("f")
     )
     j = customers.select("customer_id", "kyc_level").join(per_customer, "customer_id", "left")
     return j.groupBy("kyc_level").agg(
-        _COUNT.alias("customers"),
+        _count().alias("customers"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("transactions"),
         F.coalesce(F.sum("f"), F.lit(0)).cast("long").alias("failed_transactions"),
     )
@@ -300,11 +302,11 @@ def kyc_level_profile(customers: DataFrame, tx: DataFrame) -> DataFrame:
 
 def merchant_category_profile(merchants: DataFrame, tx: DataFrame) -> DataFrame:
     per_merchant = tx.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
-        _COUNT.alias("n"), F.count_if(F.col("is_failed") == 1).alias("f")
+        _count().alias("n"), F.count_if(F.col("is_failed") == 1).alias("f")
     )
     j = merchants.select("merchant_id", "category").join(per_merchant, "merchant_id", "left")
     g = j.groupBy("category").agg(
-        _COUNT.alias("merchants"),
+        _count().alias("merchants"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("transactions"),
         F.coalesce(F.sum("f"), F.lit(0)).cast("long").alias("failed"),
     )
@@ -314,7 +316,7 @@ def merchant_category_profile(merchants: DataFrame, tx: DataFrame) -> DataFrame:
 def customer_high_risk_exposure(fact: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     high = F.col("risk_bucket") == rules.high_risk_label
     g = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        _COUNT.alias("transactions"),
+        _count().alias("transactions"),
         F.count_if(high).alias("high_risk_transactions"),
         F.sum("amount").alias("total_amount"),
         F.sum(F.when(high, F.col("amount"))).alias("high_risk_amount"),

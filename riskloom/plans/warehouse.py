@@ -42,6 +42,9 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+RAW_LAYER = "raw"
+
+
 class WarehouseExists(RuntimeError):
     """The target already holds committed tables and overwrite was not asked."""
 
@@ -65,7 +68,7 @@ class Warehouse:
 
     # -- storage -----------------------------------------------------------
     def _dir(self, table: str) -> str:
-        return f"{self.root}/{TABLE_LAYER[table]}/{table}"
+        return f"{self.root}/{TABLE_LAYER.get(table, RAW_LAYER)}/{table}"
 
     def commit_of(self, table: str) -> Commit | None:
         names = files.list_names(self.spark, self._dir(table))
@@ -101,6 +104,15 @@ class Warehouse:
         files.write_json(self.spark, f"{path}.commit", rec)
         return Commit(table, version, rows, inputs, str(as_of))
 
+    def store_raw(self, table: str, df: DataFrame, overwrite: bool = False) -> DataFrame:
+        """Store a raw table as read (no cleaning, repeats kept); return it."""
+        if table not in RAW_KEYS:
+            raise KeyError(f"unknown raw table {table}")
+        if not overwrite and self.commit_of(table) is not None:
+            raise WarehouseExists(f"{self.root} already holds {table}; pass overwrite=True")
+        self.store(table, df, {"source": "files"}, _run_date(self.spark, None), check_key=False)
+        return self.read(table)
+
     def summary(self, tables: tuple[str, ...] = BUILD_ORDER) -> DataFrame:
         rows = []
         for t in tables:

@@ -39,8 +39,13 @@ def with_key_check(df: DataFrame, key: str, table: str) -> DataFrame:
     return df.select(*[checked.alias(key) if c == key else F.col(c) for c in df.columns])
 
 
-def read_raw(spark: SparkSession, source: str, table: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw table with its declared schema and the key check."""
+def read_raw(
+    spark: SparkSession, source: str, table: str, fmt: str | None = None, check_key: bool = True
+) -> DataFrame:
+    """Read one raw table with its declared schema and (by default) the key check.
+
+    Audits that report NULL keys read with `check_key=False`.
+    """
     schema = RAW_SCHEMAS[table]
     path, f = _resolve(spark, source, table, fmt)
     if f == "csv":
@@ -56,7 +61,7 @@ def read_raw(spark: SparkSession, source: str, table: str, fmt: str | None = Non
     else:
         df = spark.read.format(f).load(path)
         df = df.select(*[F.col(fld.name).cast(fld.dataType).alias(fld.name) for fld in schema.fields])
-    return with_key_check(df, RAW_KEYS[table], table)
+    return with_key_check(df, RAW_KEYS[table], table) if check_key else df
 
 
 @dataclass(frozen=True)
@@ -69,12 +74,12 @@ class RawTables:
     transactions: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, source: str, fmt: str | None = None) -> "RawTables":
+    def load(cls, spark: SparkSession, source: str, fmt: str | None = None, check_key: bool = True) -> "RawTables":
         return cls(
-            customers=read_raw(spark, source, "raw_customers", fmt),
-            devices=read_raw(spark, source, "raw_devices", fmt),
-            merchants=read_raw(spark, source, "raw_merchants", fmt),
-            transactions=read_raw(spark, source, "raw_transactions", fmt),
+            customers=read_raw(spark, source, "raw_customers", fmt, check_key),
+            devices=read_raw(spark, source, "raw_devices", fmt, check_key),
+            merchants=read_raw(spark, source, "raw_merchants", fmt, check_key),
+            transactions=read_raw(spark, source, "raw_transactions", fmt, check_key),
         )
 
     def by_name(self) -> dict[str, DataFrame]:
