@@ -114,9 +114,12 @@ def build_risk_warehouse(
     return wh.build(RawTables.load(spark, source), as_of=as_of, overwrite=overwrite, strict=strict)
 
 
-def resume_risk_warehouse(spark, source, target: str, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
-    """Finish a stopped build in `target`, redoing only partial, missing and stale tables."""
-    return Warehouse(spark, target, rules).resume(RawTables.load(spark, source), as_of=as_of)
+def resume_risk_warehouse(spark, source, target=None, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Finish a stopped build in `target`, redoing only partial, missing and stale tables.
+
+    Without a target it resumes an empty new folder, which is a full build.
+    """
+    return _warehouse(spark, target, rules).resume(RawTables.load(spark, source), as_of=as_of)
 
 
 # -- reports over staged transactions -----------------------------------------------

@@ -25,8 +25,11 @@ def _total_share(count_col: str, partition: list[str] | None = None) -> Column:
     return share(F.col(count_col), F.sum(count_col).over(w))
 
 
-def _label_rollup(col: str, label: str = "All") -> Column:
-    return F.when(F.grouping(col) == 1, F.lit(label)).otherwise(F.col(col)).alias(col)
+def _rollup(df: DataFrame, col: str, *aggs: Column, label: str = "All") -> DataFrame:
+    """Group by `col` plus one grand-total row labelled `label`, in one pass."""
+    g = df.rollup(col).agg(*aggs, F.grouping(col).alias("_total"))
+    labelled = F.when(F.col("_total") == 1, F.lit(label)).otherwise(F.col(col))
+    return g.withColumn(col, labelled).drop("_total")
 
 
 # -- platform overview --------------------------------------------------------
@@ -104,12 +107,13 @@ def weekday_profile(tx: DataFrame) -> DataFrame:
 
 
 def multi_device_customers(customers: DataFrame) -> DataFrame:
-    g = customers.rollup("txn_frequency_bucket").agg(
+    g = _rollup(
+        customers, "txn_frequency_bucket",
         _count().alias("customers"),
         F.count_if(F.col("device_diversity") > 1).alias("multi_device_customers"),
     )
     return g.select(
-        _label_rollup("txn_frequency_bucket"), "customers", "multi_device_customers",
+        "txn_frequency_bucket", "customers", "multi_device_customers",
         share("multi_device_customers", "customers").alias("multi_device_share"),
     )
 
@@ -173,8 +177,8 @@ def amount_distribution(fe_tx: DataFrame) -> DataFrame:
 
 
 def _risk_rollup(merchants: DataFrame, ratio: str, out: str) -> DataFrame:
-    g = merchants.rollup("risk_bucket").agg(_count().alias("merchants"), F.avg(ratio).alias(out))
-    return g.select(_label_rollup("risk_bucket"), "merchants", out)
+    g = _rollup(merchants, "risk_bucket", _count().alias("merchants"), F.avg(ratio).alias(out))
+    return g.select("risk_bucket", "merchants", out)
 
 
 def high_value_exposure(merchants: DataFrame) -> DataFrame:
@@ -239,13 +243,14 @@ def failure_rate_by_region(fact: DataFrame) -> DataFrame:
 
 
 def pooled_failure_rate_by_risk(fact: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    g = fact.rollup("risk_bucket").agg(
+    g = _rollup(
+        fact, "risk_bucket",
         _count().alias("transactions"),
         F.count_if(F.col("is_failed") == 1).alias("failed"),
         F.count_if(is_high_value("amount", rules)).alias("high_value"),
     )
     return g.select(
-        _label_rollup("risk_bucket"), "transactions",
+        "risk_bucket", "transactions",
         safe_ratio("failed", "transactions").alias("failure_rate"),
         safe_ratio("high_value", "transactions").alias("high_value_rate"),
     )

@@ -81,10 +81,13 @@ def shared_scratch_root(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        # The session's managed-table store is the next shared location.
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
     if not d:
         raise ValueError(
-            "no target given and spark.checkpoint.dir is not set; pass a target "
-            "folder or set spark.checkpoint.dir to a shared location"
+            "no target given and neither spark.checkpoint.dir nor "
+            "spark.sql.warehouse.dir is set; pass a target folder"
         )
     return str(d).rstrip("/")
 
