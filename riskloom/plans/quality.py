@@ -156,3 +156,25 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
             )
         )
     return _union_all(frames)
+
+
+def _per_raw_table(template: str) -> str:
+    parts = [template.format(table=t, key=k) for t, k in RAW_KEYS.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Plain SQL over the four raw tables (registered under their names) that
+# states what `raw_key_violations` returns; used to test it.
+RAW_KEY_VIOLATIONS_SQL = _per_raw_table(
+    "SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key_value, COUNT(*) AS row_count\n"
+    "FROM {table} GROUP BY {key} HAVING {key} IS NULL OR COUNT(*) > 1"
+)
+
+# Plain SQL stating what `dedup_audit` returns; used to test it.
+DEDUP_AUDIT_SQL = _per_raw_table(
+    "SELECT '{table}' AS table_name, a.raw_rows, a.distinct_keys,\n"
+    "  a.raw_rows - d.distinct_rows AS exact_copies_removed,\n"
+    "  d.distinct_rows - a.distinct_keys AS conflicting_rows_removed\n"
+    "FROM (SELECT COUNT(*) AS raw_rows, COUNT(DISTINCT {key}) AS distinct_keys FROM {table}) a,\n"
+    "     (SELECT COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table})) d"
+)
