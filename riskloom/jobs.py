@@ -396,3 +396,56 @@ def ingest_raw_devices(spark, source, target=None, fmt=None) -> DataFrame:
 
 def ingest_raw_merchants(spark, source, target=None, fmt=None) -> DataFrame:
     return ingest_raw(spark, source, "raw_merchants", target, fmt)
+
+
+# -- streaming --------------------------------------------------------------------------
+def _stream_target(spark, target) -> str:
+    return target or files.fresh_folder(spark, "stream")
+
+
+def _transaction_stream(spark, source, target, output, rules, max_files_per_trigger) -> DataFrame:
+    from riskloom.streaming.pipelines import TransactionStream
+
+    ts = TransactionStream(spark, _stream_target(spark, target), (output,) if output else (), rules)
+    ts.run(source, max_files_per_trigger)
+    return ts.log(output or "stg_transactions").read()
+
+
+def stream_ingest_transactions(spark, source, target=None, max_files_per_trigger=None) -> DataFrame:
+    """Append newly landed transaction files to the raw table, exactly once."""
+    from riskloom.streaming.pipelines import stream_ingest
+
+    return stream_ingest(spark, source, "raw_transactions", _stream_target(spark, target), max_files_per_trigger)
+
+
+def stream_stage_transactions(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
+    """Staged transactions kept current by merging each arriving row on its key."""
+    return _transaction_stream(spark, source, target, None, rules, max_files_per_trigger)
+
+
+def stream_transaction_features(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
+    """Per-transaction burst counts and switch flags, revised as late rows arrive."""
+    from riskloom.streaming.pipelines import TRANSACTION_FEATURES
+
+    return _transaction_stream(spark, source, target, TRANSACTION_FEATURES, rules, max_files_per_trigger)
+
+
+def stream_device_activity(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
+    """Running per-device volume, customers, night and weekend use, first and last use."""
+    from riskloom.streaming.pipelines import DEVICE_ACTIVITY
+
+    return _transaction_stream(spark, source, target, DEVICE_ACTIVITY, rules, max_files_per_trigger)
+
+
+def stream_merchant_failure_windows(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
+    """Transactions and failures per merchant and clock hour, late rows included."""
+    from riskloom.streaming.pipelines import MERCHANT_WINDOWS
+
+    return _transaction_stream(spark, source, target, MERCHANT_WINDOWS, rules, max_files_per_trigger)
+
+
+def stream_customer_upserts(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
+    """Staged customers kept current by merging each arriving row on customer_id."""
+    from riskloom.streaming.pipelines import stream_customer_upserts as run
+
+    return run(spark, source, _stream_target(spark, target), rules, max_files_per_trigger)

@@ -20,13 +20,14 @@ def _tie_break(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in exclude]
 
 
-def dedup_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Keep the row with the latest `order_col` per `key`.
+def dedup_latest(df: DataFrame, key: str | Sequence[str], order_col: str) -> DataFrame:
+    """Keep the row with the latest `order_col` per `key` (one or more columns).
 
     A NULL `order_col` ranks above any value (an undated re-send wins).
     """
-    w = Window.partitionBy(key).orderBy(
-        F.col(order_col).desc_nulls_first(), *_tie_break(df, (key, order_col))
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(
+        F.col(order_col).desc_nulls_first(), *_tie_break(df, (*keys, order_col))
     )
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
