@@ -16,6 +16,7 @@ from riskloom.config import DEFAULT_RULES, RiskRules, resolve_as_of
 from riskloom.functions import amount_bucket, state_region, validated_risk_category
 from riskloom.operators import graph
 from riskloom.operators.keys import KeyViolation
+from riskloom.operators.lineage import materialize
 from riskloom.plans import approx, quality, reports, signals
 from riskloom.plans.layers import RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
@@ -449,3 +450,39 @@ def stream_customer_upserts(spark, source, target=None, rules=DEFAULT_RULES, max
     from riskloom.streaming.pipelines import stream_customer_upserts as run
 
     return run(spark, source, _stream_target(spark, target), rules, max_files_per_trigger)
+
+
+# -- learned measures --------------------------------------------------------------------
+def failure_prediction_scores(spark, source, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Failure probability of held-out transactions from a model trained on the rest."""
+    from riskloom.plans import models
+
+    fact = materialize(layers(spark, source, as_of, rules).fact_transactions, "failure-model-input")
+    return models.failure_prediction_scores(fact)
+
+
+def merchant_risk_model(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Cross-fitted high-risk probability per merchant, beside its stated class."""
+    from riskloom.plans import models
+
+    lay = layers(spark, source, rules=rules)
+    merchants = materialize(lay.fe_merchants, "merchant-model-merchants")
+    tx = materialize(transactions_with_merchant(lay, rules), "merchant-model-transactions")
+    return models.merchant_risk_model(merchants, tx, rules=rules)
+
+
+def customer_behaviour_segments(spark, source, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Behaviour segments of customers from k-means over standardised features."""
+    from riskloom.plans import models
+
+    lay = layers(spark, source, as_of, rules)
+    behaviour = materialize(models.customer_behaviour(lay.fe_customers, lay.fe_transactions, rules), "segment-input")
+    return models.segment_customers(behaviour)
+
+
+def transaction_anomaly_scores(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Per transaction, how far it departs from its customer's, device's and merchant's history."""
+    from riskloom.plans import models
+
+    fe_tx = materialize(layers(spark, source, rules=rules).fe_transactions, "anomaly-input")
+    return models.transaction_anomaly_scores(fe_tx)
