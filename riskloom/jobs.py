@@ -486,3 +486,14 @@ def transaction_anomaly_scores(spark, source, rules=DEFAULT_RULES) -> DataFrame:
 
     fe_tx = materialize(layers(spark, source, rules=rules).fe_transactions, "anomaly-input")
     return models.transaction_anomaly_scores(fe_tx)
+
+
+# -- incremental refresh -----------------------------------------------------------------
+def incremental_warehouse_refresh(spark, target: str, batch, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Merge a batch of newly landed raw rows into the warehouse in `target`.
+
+    `batch` is a folder of landed raw files or a `RawTables`; returns
+    (layer, table_name, row_count) of the refreshed tables.
+    """
+    rows = batch if isinstance(batch, RawTables) else RawTables.load(spark, batch)
+    return Warehouse(spark, target, rules).refresh(rows, as_of=as_of)

@@ -56,9 +56,15 @@ def activity_window_start(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Co
     return minus_days(latest_txn_timestamp(tx), rules.activity_window_days)
 
 
-def customer_transaction_aggregates(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """Per customer_id: distinct devices, recent transactions, largest amount."""
-    start = activity_window_start(tx, rules)
+def customer_transaction_aggregates(
+    tx: DataFrame, rules: RiskRules = DEFAULT_RULES, window_start: Column | None = None
+) -> DataFrame:
+    """Per customer_id: distinct devices, recent transactions, largest amount.
+
+    The activity window starts at `window_start`, by default 30 days before
+    the latest time in `tx`.
+    """
+    start = activity_window_start(tx, rules) if window_start is None else window_start
     return tx.groupBy("customer_id").agg(
         F.count_distinct("device_id").alias("device_diversity"),
         F.count_if(F.col("txn_timestamp") >= start).alias("total_transactions_30d"),
@@ -71,9 +77,14 @@ def customer_features(
     tx: DataFrame,
     as_of: _dt.date | None = None,
     rules: RiskRules = DEFAULT_RULES,
+    window_start: Column | None = None,
 ) -> DataFrame:
-    """One row per staged customer with its risk features."""
-    aggs = customer_transaction_aggregates(tx.where(F.col("customer_id").isNotNull()), rules)
+    """One row per staged customer with its risk features.
+
+    `window_start` fixes the activity window when `tx` holds only some
+    customers' rows (an incremental refresh); by default it follows `tx`.
+    """
+    aggs = customer_transaction_aggregates(tx.where(F.col("customer_id").isNotNull()), rules, window_start)
     j = customers.join(aggs, "customer_id", "left")
     recent = zero_fill("total_transactions_30d").cast("long")
     return j.select(

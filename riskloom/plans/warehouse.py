@@ -91,7 +91,9 @@ class Warehouse:
             raise FileNotFoundError(f"{table} has no committed version under {self.root}")
         return self.spark.read.parquet(f"{self._dir(table)}/{c.version}")
 
-    def store(self, table: str, df: DataFrame, inputs: dict, as_of: _dt.date, check_key: bool) -> Commit:
+    def store(
+        self, table: str, df: DataFrame, inputs: dict, as_of: _dt.date, check_key: bool, extra: dict | None = None
+    ) -> Commit:
         """Write a new version, check its key, then commit it."""
         version = files.new_run_id()
         path = f"{self._dir(table)}/{version}"
@@ -100,7 +102,7 @@ class Warehouse:
         if check_key:
             check_primary_key(stored, TABLE_KEYS[table], table)
         rows = stored.count()
-        rec = {"table": table, "version": version, "rows": rows, "inputs": inputs, "as_of": str(as_of)}
+        rec = {"table": table, "version": version, "rows": rows, "inputs": inputs, "as_of": str(as_of), **(extra or {})}
         files.write_json(self.spark, f"{path}.commit", rec)
         return Commit(table, version, rows, inputs, str(as_of))
 
@@ -113,6 +115,26 @@ class Warehouse:
         self.store(table, df, {"source": "files"}, _run_date(self.spark, None), check_key=False)
         return self.read(table)
 
+    # -- raw rows kept for refreshes ------------------------------------------
+    def _raw_records(self, table: str) -> list[dict]:
+        names = files.list_names(self.spark, self._dir(table))
+        commits = sorted(n for n in names if n.endswith(".commit"))
+        return [files.read_json(self.spark, f"{self._dir(table)}/{c}") for c in commits]
+
+    def read_raw_all(self, table: str) -> DataFrame:
+        """Every raw row the warehouse holds: the newest base snapshot plus
+        every batch appended after it."""
+        recs = self._raw_records(table)
+        bases = [i for i, r in enumerate(recs) if r.get("base")]
+        if not bases:
+            raise FileNotFoundError(f"{self.root} keeps no raw rows of {table}; rebuild it")
+        paths = [f"{self._dir(table)}/{r['version']}" for r in recs[bases[-1]:]]
+        return self.spark.read.parquet(*paths)
+
+    def _store_raw_rows(self, raw: RawTables, as_of: _dt.date, base: bool) -> None:
+        for name, df in raw.by_name().items():
+            self.store(name, df, {"source": "raw"}, as_of, check_key=False, extra={"base": base})
+
     def summary(self, tables: tuple[str, ...] = BUILD_ORDER) -> DataFrame:
         rows = []
         for t in tables:
@@ -157,12 +179,119 @@ class Warehouse:
             if existing:
                 raise WarehouseExists(f"{self.root} already holds {', '.join(existing)}; pass overwrite=True")
         needed = _closure(tables)
+        # Keep the raw rows the build reads: a refresh re-stages keys from them.
+        self._store_raw_rows(raw, as_of, base=True)
+        stored = RawTables(*[self.read_raw_all(t) for t in RAW_KEYS])
         versions: dict[str, str] = {}
         for t in BUILD_ORDER:
             if t in needed:
-                versions[t] = self._build(t, raw, as_of, versions).version
+                versions[t] = self._build(t, stored, as_of, versions).version
         return self.summary(tuple(t for t in BUILD_ORDER if t in needed))
 
+    # -- incremental refresh ---------------------------------------------------
+    def refresh(self, batch: RawTables, as_of: _dt.date | str | None = None) -> DataFrame:
+        """Merge newly landed raw rows into a built warehouse by key.
+
+        Only the batch's keys are re-staged (from every raw row of those keys,
+        so the staging ranking decides as in a full build); features are
+        re-derived for the customers, devices, merchants and transactions the
+        batch touches, and for every customer when the activity window's
+        anchor or the run date moves; the fact is rewritten for the affected
+        transactions.  Each table is stored as a new checked version, so the
+        result equals a full build over all raw rows.
+        """
+        as_of = _run_date(self.spark, as_of)
+        old = {t: self.read(t) for t in BUILD_ORDER}
+        old_as_of = self.commit_of("fe_customers").as_of
+        self._store_raw_rows(batch, as_of, base=False)
+        raw_all = {t: self.read_raw_all(t) for t in RAW_KEYS}
+        r = self.rules
+        new: dict[str, DataFrame] = {}
+
+        # Staging: replace every key the batch holds with its re-ranked row.
+        batch_keys = {}
+        for stg_table, raw_table in (
+            ("stg_customers", "raw_customers"), ("stg_devices", "raw_devices"),
+            ("stg_merchants", "raw_merchants"), ("stg_transactions", "raw_transactions"),
+        ):
+            key = RAW_KEYS[raw_table]
+            keys = batch.by_name()[raw_table].select(key).distinct()
+            batch_keys[raw_table] = keys
+            restaged = build_table(stg_table, {raw_table: raw_all[raw_table].join(keys, key, "left_semi")}, as_of, r)
+            new[stg_table] = _replace(old[stg_table], restaged, key, keys)
+            self._store_version(stg_table, new[stg_table], as_of)
+            new[stg_table] = self.read(stg_table)
+
+        # What the changed transactions belonged to, before and after.
+        tx_old, tx_new = old["stg_transactions"], new["stg_transactions"]
+        changed = batch_keys["raw_transactions"]
+        touched = tx_old.join(changed, "transaction_id", "left_semi").unionByName(
+            tx_new.join(changed, "transaction_id", "left_semi")
+        )
+        customers = touched.select("customer_id").distinct()
+        devices = touched.where(F.col("device_id").isNotNull()).select("device_id").unionByName(
+            batch_keys["raw_devices"]).distinct()
+        merchants = touched.where(F.col("merchant_id").isNotNull()).select("merchant_id").unionByName(
+            batch_keys["raw_merchants"]).distinct()
+
+        # Per-transaction signals of every touched customer (NULL is a group).
+        cust_rows = _null_safe_semi(tx_new, customers, "customer_id")
+        fe_tx = build_table("fe_transactions", {"stg_transactions": cust_rows}, as_of, r)
+        redo_tx = fe_tx.select("transaction_id").unionByName(changed).distinct()
+        self._store_version("fe_transactions", _replace(old["fe_transactions"], fe_tx, "transaction_id", redo_tx), as_of)
+
+        # Customer features: all of them when the window anchor or run date moved.
+        anchor_old = tx_old.agg(F.max("txn_timestamp")).first()[0]
+        anchor_new = tx_new.agg(F.max("txn_timestamp")).first()[0]
+        all_customers = anchor_old != anchor_new or old_as_of != str(as_of)
+        from riskloom.plans import features as fe
+
+        start = F.lit(anchor_new).cast("timestamp_ntz") - F.make_dt_interval(F.lit(r.activity_window_days))
+        if all_customers:
+            fe_c = fe.customer_features(new["stg_customers"], tx_new, as_of, r, start)
+            self._store_version("fe_customers", fe_c, as_of)
+        else:
+            ids = customers.where(F.col("customer_id").isNotNull()).unionByName(batch_keys["raw_customers"]).distinct()
+            fe_c = fe.customer_features(
+                new["stg_customers"].join(ids, "customer_id", "left_semi"),
+                tx_new.join(ids, "customer_id", "left_semi"), as_of, r, start,
+            )
+            self._store_version("fe_customers", _replace(old["fe_customers"], fe_c, "customer_id", ids), as_of)
+        fe_d = fe.device_features(
+            new["stg_devices"].join(devices, "device_id", "left_semi"), tx_new.join(devices, "device_id", "left_semi"), r
+        )
+        self._store_version("fe_devices", _replace(old["fe_devices"], fe_d, "device_id", devices), as_of)
+        fe_m = fe.merchant_features(
+            new["stg_merchants"].join(merchants, "merchant_id", "left_semi"),
+            tx_new.join(merchants, "merchant_id", "left_semi"), r,
+        )
+        self._store_version("fe_merchants", _replace(old["fe_merchants"], fe_m, "merchant_id", merchants), as_of)
+        for entity in ("customers", "devices", "merchants"):
+            self._store_version(f"dim_{entity}", self.read(f"fe_{entity}"), as_of)
+
+        # Fact rows of every transaction whose own or entity features changed.
+        fe_tx_all = self.read("fe_transactions")
+        inputs = {t: self.read(t) for t in ("fe_transactions", "fe_customers", "fe_devices", "fe_merchants")}
+        if all_customers:
+            fact = build_table("fact_transactions", inputs, as_of, r)
+        else:
+            ids = customers.where(F.col("customer_id").isNotNull()).unionByName(batch_keys["raw_customers"]).distinct()
+            hit = (
+                fe_tx_all.join(ids, "customer_id", "left_semi").select("transaction_id")
+                .unionByName(fe_tx_all.join(devices, "device_id", "left_semi").select("transaction_id"))
+                .unionByName(fe_tx_all.join(merchants, "merchant_id", "left_semi").select("transaction_id"))
+                .unionByName(redo_tx)
+                .distinct()
+            )
+            inputs["fe_transactions"] = fe_tx_all.join(hit, "transaction_id", "left_semi")
+            rows = build_table("fact_transactions", inputs, as_of, r)
+            fact = _replace(old["fact_transactions"], rows, "transaction_id", hit)
+        self._store_version("fact_transactions", fact, as_of)
+        return self.summary()
+
+    def _store_version(self, table: str, df: DataFrame, as_of: _dt.date) -> None:
+        self.store(table, df, {"refresh": True}, as_of, check_key=TABLE_LAYER[table] == "analytics")
+
     def resume(self, raw: RawTables, as_of: _dt.date | str | None = None) -> DataFrame:
         """Complete a stopped build: keep finished tables whose inputs are
         current, redo partial, missing and stale ones, then check keys."""
@@ -190,6 +319,16 @@ class Warehouse:
 LAYER_ANALYTICS = ("dim_customers", "dim_devices", "dim_merchants", "fact_transactions")
 
 
+def _replace(old: DataFrame, rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """`old` with every row whose key is in `keys` replaced by `rows`."""
+    return old.join(keys.select(key).distinct(), key, "left_anti").unionByName(rows.select(*old.columns))
+
+
+def _null_safe_semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    k = keys.select(F.col(key).alias("_k")).distinct()
+    return df.join(k, df[key].eqNullSafe(k["_k"]), "left_semi")
+
+
 def _closure(tables: tuple[str, ...]) -> set[str]:
     out: set[str] = set()
     stack = list(tables)
