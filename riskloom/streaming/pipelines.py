@@ -117,11 +117,36 @@ class TransactionStream:
             touched.unpersist()
 
     def _transaction_features(self, staged, history, touched, batch_id) -> None:
-        customers = touched.select("customer_id").distinct()
-        rows = self._rows_of(staged, history, customers, ["customer_id"])
-        self.log(TRANSACTION_FEATURES).merge(
-            fe.transaction_features(rows, self.rules).withColumn(DELETED_COL, F.lit(False)), batch_id
+        """Revise the signals a batch can change, and only those.
+
+        A row added or removed at time t changes the 24-hour counts of the
+        customer's rows in [t, t + 24h] and the switch flag of the row after
+        it; rows without time depend on each other and on the last timed row.
+        So per touched customer, with `lo` the earliest changed time, the
+        rows timed from `lo` on and the rows without time are re-emitted,
+        computed over the rows from `lo` - 24h on plus the one row just
+        before that (the previous device of the first re-emitted row).  A
+        late row therefore costs the rows after it, not the whole history.
+        """
+        window = F.make_dt_interval(F.lit(0), F.lit(self.rules.burst_window_hours))
+        bounds = touched.groupBy("customer_id").agg(F.min("txn_timestamp").alias("_lo"))
+        rows = self._rows_of(staged, history, bounds.select("customer_id"), ["customer_id"])
+        b = bounds.select(F.col("customer_id").alias("_kc"), "_lo")
+        rows = rows.join(b, rows["customer_id"].eqNullSafe(b["_kc"])).drop("_kc")
+        ts = F.col("txn_timestamp")
+        # With no timed change (_lo NULL) only the rows without time change.
+        cutoff = F.coalesce(F.col("_lo"), F.lit("9999-12-31 00:00:00").cast("timestamp_ntz"))
+        near = ts.isNull() | (ts >= cutoff - window)
+        before = rows.where(~near).groupBy("customer_id").agg(
+            F.max_by("transaction_id", F.struct("txn_timestamp", "transaction_id")).alias("transaction_id")
+        )
+        context = rows.where(near).unionByName(
+            rows.join(before.select("transaction_id"), "transaction_id", "left_semi")
         )
+        revised = fe.transaction_features(context.drop("_lo"), self.rules)
+        emit = context.where(ts.isNull() | (ts >= cutoff)).select("transaction_id")
+        out = revised.join(emit, "transaction_id", "left_semi")
+        self.log(TRANSACTION_FEATURES).merge(out.withColumn(DELETED_COL, F.lit(False)), batch_id)
 
     def _device_activity(self, staged, history, touched, batch_id) -> None:
         devices = touched.where(F.col("device_id").isNotNull()).select("device_id").distinct()

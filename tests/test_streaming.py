@@ -67,6 +67,15 @@ def test_feature_stream_revises_counts_to_batch_values(spark, request, folder):
     want = _frame(jobs.layers(spark, src).fe_transactions, "transaction_id")
     assert got["transaction_id"].tolist() == want["transaction_id"].tolist()
     assert (got["customer_txn_count_24h"] == want["customer_txn_count_24h"]).all()
+    # Switch flags are fixed wherever a customer's times are all distinct.
+    times = want.dropna(subset=["txn_timestamp"])
+    tied = times[times.duplicated(["customer_id", "txn_timestamp"], keep=False)]["customer_id"]
+    nulls = want[want["txn_timestamp"].isna()]["customer_id"]
+    fixed = ~want["customer_id"].isin(set(tied) | set(nulls)) & want["customer_id"].notna()
+    assert fixed.sum() > 0
+    assert (got.loc[fixed, "device_switch_flag"] == want.loc[fixed, "device_switch_flag"]).all()
+    same = ["amount_bucket", "is_failed", "txn_hour", "customer_id", "device_id"]
+    assert got[same].fillna(-1).equals(want[same].fillna(-1))
 
 
 def test_device_activity_stream_equals_batch_totals(spark, odd):
