@@ -12,7 +12,8 @@ its smallest customer id.
 A device shared by a large share of all customers makes the joins on
 device_id skewed: the per-device minimum is a partial-then-final aggregate,
 and adaptive execution splits the skewed join partitions.  Each round's
-labels are checkpointed to the cluster's checkpoint folder, so lineage stays
+labels are checkpointed to the cluster's checkpoint folder (or written
+below the session's table folder when none is set), so lineage stays
 one round deep and a lost executor recomputes at most one round.
 """
 
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.lineage import cut_lineage
+
 
 class NoConvergence(RuntimeError):
     """Label propagation did not settle within the allowed rounds."""
@@ -51,11 +54,11 @@ def customer_device_components(
         pairs.where(F.col(customer_col).isNotNull() & F.col(device_col).isNotNull())
         .select(F.col(customer_col).alias("node"), F.col(device_col).alias("device"))
         .distinct()
-        .checkpoint()
     )
-    labels = edges.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    edges = cut_lineage(edges, "ring-edges")
+    labels = cut_lineage(edges.select("node").distinct().select("node", F.col("node").alias("label")), "ring-labels")
     for _ in range(max_rounds):
-        new = _round(edges, labels).checkpoint()
+        new = cut_lineage(_round(edges, labels), "ring-labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

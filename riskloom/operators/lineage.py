@@ -19,3 +19,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = files.fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame, purpose: str) -> DataFrame:
+    """`df.checkpoint()` into the session's checkpoint folder when one is set,
+    otherwise a table written with `materialize`."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return materialize(df, purpose)

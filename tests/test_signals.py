@@ -87,3 +87,33 @@ def test_new_device_flag_marks_first_use_of_each_pair(spark, small):
     assert got[["customer_id", "device_id", "txn_timestamp"]].notna().all().all()
     first = got.groupby(["customer_id", "device_id"])["txn_timestamp"].transform("min")
     assert ((got["txn_timestamp"] == first).astype(int) == got["new_device_flag"]).all()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_sharing_rings_match_union_find(spark, request, folder):
+    src = request.getfixturevalue(folder)
+    tx = jobs.layers(spark, src).stg_transactions.select("customer_id", "device_id").toPandas()
+    edges = tx.dropna()
+    parent: dict = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for c, d in zip(edges["customer_id"], edges["device_id"]):
+        parent[find(("c", c))] = find(("d", d))
+    members: dict = {}
+    for node in list(parent):
+        members.setdefault(find(node), []).append(node)
+    want = {}
+    for nodes in members.values():
+        cs = [n[1] for n in nodes if n[0] == "c"]
+        ds = [n for n in nodes if n[0] == "d"]
+        for c in cs:
+            want[c] = (min(cs), len(cs), len(ds))
+    got = jobs.device_sharing_rings(spark, src).toPandas()
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        assert (r.ring_id, r.ring_customers, r.ring_devices) == want[r.customer_id]
