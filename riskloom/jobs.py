@@ -284,6 +284,18 @@ def device_sharing_rings(spark, source) -> DataFrame:
     return graph.device_sharing_rings(layers(spark, source).stg_transactions)
 
 
+def device_sharing_ring_summary(spark, source) -> DataFrame:
+    """One row per ring of several accounts linked through shared devices."""
+    tx = layers(spark, source).stg_transactions
+    rings = materialize(graph.device_sharing_rings(tx), "rings")
+    return signals.device_sharing_ring_summary(tx, rings)
+
+
+def merchant_failure_spikes(spark, source) -> DataFrame:
+    """Merchant hours with far more failures than that merchant's usual hour."""
+    return signals.merchant_failure_spikes(layers(spark, source).stg_transactions)
+
+
 def rolling_30d_customer_counts(spark, source, rules=DEFAULT_RULES) -> DataFrame:
     """Per transaction: the customer's transactions in the trailing 30 days."""
     return signals.rolling_30d_customer_counts(layers(spark, source).stg_transactions, rules)

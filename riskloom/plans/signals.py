@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
-from riskloom.functions import epoch_micros
+from riskloom.functions import epoch_micros, safe_ratio
 from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features
 
 
@@ -97,3 +97,57 @@ def new_device_transactions(tx: DataFrame) -> DataFrame:
         "transaction_id", "customer_id", "device_id", "txn_timestamp",
         F.when(F.col("txn_timestamp") == F.col("_first"), 1).otherwise(0).cast("int").alias("new_device_flag"),
     )
+
+
+def device_sharing_ring_summary(tx: DataFrame, rings: DataFrame) -> DataFrame:
+    """One row per ring of two or more accounts linked through shared devices.
+
+    `rings` is the per-customer output of `device_sharing_rings`.  The ring's
+    transactions are those of its customers (one row per customer on the
+    rings side, so the join is safe for hot customers under adaptive
+    execution).  Output: ring_id, ring_customers, ring_devices, transactions,
+    failed_transactions, failure_rate, total_amount, first and last time.
+    """
+    shared = rings.where(F.col("ring_customers") > 1)
+    j = tx.where(F.col("customer_id").isNotNull()).join(shared.select("customer_id", "ring_id"), "customer_id")
+    g = j.groupBy("ring_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),
+        F.sum("amount").alias("total_amount"),
+        F.min("txn_timestamp").alias("first_txn_time"),
+        F.max("txn_timestamp").alias("last_txn_time"),
+    )
+    sizes = shared.select("ring_id", "ring_customers", "ring_devices").distinct()
+    return sizes.join(g, "ring_id").select(
+        "ring_id", "ring_customers", "ring_devices", "transactions", "failed_transactions",
+        safe_ratio("failed_transactions", "transactions").alias("failure_rate"),
+        "total_amount", "first_txn_time", "last_txn_time",
+    )
+
+
+def merchant_failure_spikes(tx: DataFrame, min_failures: int = 3, z_threshold: float = 3.0) -> DataFrame:
+    """Merchant clock hours with far more failures than the merchant's usual hour.
+
+    Per merchant, the mean and population spread of failures over the hours
+    in which it had transactions; an hour is a spike when its failures reach
+    `min_failures` and lie more than `z_threshold` spreads above the mean.
+    Two aggregations and a join on one row per merchant.
+    """
+    hours = tx.where(F.col("merchant_id").isNotNull() & F.col("txn_timestamp").isNotNull()).groupBy(
+        "merchant_id", F.date_trunc("hour", "txn_timestamp").cast("timestamp_ntz").alias("window_start")
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),
+    )
+    usual = hours.groupBy("merchant_id").agg(
+        F.avg("failed_transactions").alias("mean_hourly_failures"),
+        F.stddev_pop("failed_transactions").alias("std_hourly_failures"),
+    )
+    j = hours.join(usual, "merchant_id")
+    z = (F.col("failed_transactions") - F.col("mean_hourly_failures")) / F.col("std_hourly_failures")
+    return j.where(
+        (F.col("failed_transactions") >= min_failures) & (F.col("std_hourly_failures") > 0) & (z > z_threshold)
+    ).select(
+        "merchant_id", "window_start", "transactions", "failed_transactions",
+        "mean_hourly_failures", "std_hourly_failures", z.alias("z_score"),
+    )

@@ -117,3 +117,32 @@ def test_sharing_rings_match_union_find(spark, request, folder):
     assert len(got) == len(want)
     for r in got.itertuples():
         assert (r.ring_id, r.ring_customers, r.ring_devices) == want[r.customer_id]
+
+
+def test_ring_summary_sums_its_customers_transactions(spark, odd):
+    rings = jobs.device_sharing_rings(spark, odd).toPandas()
+    tx = jobs.layers(spark, odd).stg_transactions.toPandas()
+    got = jobs.device_sharing_ring_summary(spark, odd).toPandas().set_index("ring_id")
+    shared = rings[rings["ring_customers"] > 1]
+    assert set(got.index) == set(shared["ring_id"])
+    j = tx.merge(shared[["customer_id", "ring_id"]], on="customer_id")
+    for ring_id, rows in j.groupby("ring_id"):
+        r = got.loc[ring_id]
+        assert r["transactions"] == len(rows)
+        assert r["failed_transactions"] == rows["is_failed"].sum()
+
+
+def test_failure_spikes_match_hourly_statistics(spark, small):
+    tx = jobs.layers(spark, small).stg_transactions.toPandas().dropna(subset=["merchant_id", "txn_timestamp"])
+    tx["window_start"] = pd.to_datetime(tx["txn_timestamp"]).dt.floor("h")
+    hours = tx.groupby(["merchant_id", "window_start"])["is_failed"].agg(["size", "sum"]).reset_index()
+    stats = hours.groupby("merchant_id")["sum"].agg(["mean", lambda v: v.std(ddof=0)])
+    stats.columns = ["mean", "std"]
+    hours = hours.merge(stats, left_on="merchant_id", right_index=True)
+    z = (hours["sum"] - hours["mean"]) / hours["std"]
+    want = hours[(hours["sum"] >= 3) & (hours["std"] > 0) & (z > 3)]
+    got = jobs.merchant_failure_spikes(spark, small).toPandas()
+    assert len(got) == len(want)
+    assert sorted(zip(got["merchant_id"], pd.to_datetime(got["window_start"]))) == sorted(
+        zip(want["merchant_id"], want["window_start"])
+    )
