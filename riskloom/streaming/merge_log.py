@@ -69,12 +69,44 @@ class MergeLog:
             return None
         return self.spark.read.parquet(*paths)
 
-    def current(self, history: DataFrame | None = None) -> DataFrame | None:
-        """One row per key: the best-ranked version, tombstones removed."""
-        h = self.history() if history is None else history
-        if h is None:
-            return None
-        latest = dedup_latest(h, self.key, self.order_col)
+    def _parts(self, before: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+        """(newest committed base, committed batches after it), counting only
+        batches numbered below `before` when it is given."""
+        limit = before if before is not None else 1 << 62
+        bases = [b for b in self._committed("base") if b < limit]
+        base_id = bases[-1] if bases else -1
+        base = self.spark.read.parquet(f"{self.root}/base/{_folder(base_id)}") if bases else None
+        paths = [
+            f"{self.root}/batches/{_folder(b)}" for b in self._committed("batches") if base_id < b < limit
+        ]
+        recent = self.spark.read.parquet(*paths) if paths else None
+        return base, recent
+
+    def current(self, history: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """One row per key: the best-ranked version, tombstones removed.
+
+        The base already holds one row per key, so only keys that reappear
+        in later batches are ranked; the other base rows pass through an
+        anti-join.  The ranking shuffle thus grows with the rows merged since
+        the last compaction, not with the table.  Given `history`, that set
+        of versions is ranked instead; given `before`, the table as it stood
+        before that batch.
+        """
+        if history is not None:
+            latest = dedup_latest(history, self.key, self.order_col)
+        else:
+            base, recent = self._parts(before)
+            if base is None and recent is None:
+                return None
+            if recent is None:
+                latest = base
+            elif base is None:
+                latest = dedup_latest(recent, self.key, self.order_col)
+            else:
+                keys = recent.select(*self.key).distinct()
+                untouched = base.join(keys, self.key, "left_anti")
+                contested = base.join(keys, self.key, "left_semi").unionByName(recent)
+                latest = untouched.unionByName(dedup_latest(contested, self.key, self.order_col))
         if DELETED_COL in latest.columns:
             latest = latest.where(~F.col(DELETED_COL))
         return latest

@@ -74,6 +74,7 @@ class TransactionStream:
     target: str
     outputs: tuple[str, ...] = ()
     rules: RiskRules = DEFAULT_RULES
+    compact_every: int = 50
 
     def log(self, name: str) -> MergeLog:
         keys = {
@@ -83,40 +84,43 @@ class TransactionStream:
             MERCHANT_WINDOWS: (["merchant_id", "window_start"], BATCH_COL),
         }
         key, order = keys[name]
-        return MergeLog(self.spark, f"{self.target}/{name}", key, order)
+        return MergeLog(self.spark, f"{self.target}/{name}", key, order, self.compact_every)
 
-    def _rows_of(self, staged: MergeLog, history: DataFrame, touched: DataFrame, cols: list[str]) -> DataFrame:
+    def _rows_of(self, staged: MergeLog, touched: DataFrame, cols: list[str]) -> DataFrame:
         """Current staged rows whose `cols` match `touched`.
 
-        A transaction's versions may differ in these columns, so the versions
-        of every transaction that ever matched are ranked first, then filtered.
+        A transaction's versions may differ in these columns, so the current
+        versions are taken first (ranking only keys merged since the last
+        compaction), then filtered.
         """
-        ids = _null_safe_semi(history, touched, cols).select("transaction_id").distinct()
-        versions = history.join(ids, "transaction_id", "left_semi")
-        return _null_safe_semi(staged.current(versions), touched, cols).drop(BATCH_COL)
+        return _null_safe_semi(staged.current(), touched, cols).drop(BATCH_COL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged = self.log(STAGED_TRANSACTIONS)
         rows = stg.stage_transactions(batch, self.rules)
+        # The batch's transactions as they stood before it (also when the
+        # batch is replayed) and as they arrive: what they belonged to before
+        # and after this batch is what changes.
+        before = staged.current(before=batch_id) if self.outputs else None
         staged.merge(rows, batch_id)
         if not self.outputs:
             return
-        history = staged.history()
-        # Every version of the batch's transactions, old and new: what they
-        # belonged to before and after this batch is what changes.
-        touched = history.join(rows.select("transaction_id"), "transaction_id", "left_semi").drop(BATCH_COL)
+        touched = rows
+        if before is not None:
+            old = before.join(rows.select("transaction_id"), "transaction_id", "left_semi").drop(BATCH_COL)
+            touched = rows.unionByName(old.select(*rows.columns))
         touched = touched.persist()
         try:
             if TRANSACTION_FEATURES in self.outputs:
-                self._transaction_features(staged, history, touched, batch_id)
+                self._transaction_features(staged, touched, batch_id)
             if DEVICE_ACTIVITY in self.outputs:
-                self._device_activity(staged, history, touched, batch_id)
+                self._device_activity(staged, touched, batch_id)
             if MERCHANT_WINDOWS in self.outputs:
-                self._merchant_windows(staged, history, touched, batch_id)
+                self._merchant_windows(staged, touched, batch_id)
         finally:
             touched.unpersist()
 
-    def _transaction_features(self, staged, history, touched, batch_id) -> None:
+    def _transaction_features(self, staged, touched, batch_id) -> None:
         """Revise the signals a batch can change, and only those.
 
         A row added or removed at time t changes the 24-hour counts of the
@@ -130,7 +134,7 @@ class TransactionStream:
         """
         window = F.make_dt_interval(F.lit(0), F.lit(self.rules.burst_window_hours))
         bounds = touched.groupBy("customer_id").agg(F.min("txn_timestamp").alias("_lo"))
-        rows = self._rows_of(staged, history, bounds.select("customer_id"), ["customer_id"])
+        rows = self._rows_of(staged, bounds.select("customer_id"), ["customer_id"])
         b = bounds.select(F.col("customer_id").alias("_kc"), "_lo")
         rows = rows.join(b, rows["customer_id"].eqNullSafe(b["_kc"])).drop("_kc")
         ts = F.col("txn_timestamp")
@@ -148,9 +152,9 @@ class TransactionStream:
         out = revised.join(emit, "transaction_id", "left_semi")
         self.log(TRANSACTION_FEATURES).merge(out.withColumn(DELETED_COL, F.lit(False)), batch_id)
 
-    def _device_activity(self, staged, history, touched, batch_id) -> None:
+    def _device_activity(self, staged, touched, batch_id) -> None:
         devices = touched.where(F.col("device_id").isNotNull()).select("device_id").distinct()
-        rows = self._rows_of(staged, history, devices, ["device_id"])
+        rows = self._rows_of(staged, devices, ["device_id"])
         r = self.rules
         aggs = rows.groupBy("device_id").agg(
             F.count(F.lit(1)).alias("total_txns"),
@@ -167,16 +171,14 @@ class TransactionStream:
         )
         self.log(DEVICE_ACTIVITY).merge(out, batch_id)
 
-    def _merchant_windows(self, staged, history, touched, batch_id) -> None:
+    def _merchant_windows(self, staged, touched, batch_id) -> None:
         def windows(df: DataFrame) -> DataFrame:
             return df.where(F.col("merchant_id").isNotNull() & F.col("txn_timestamp").isNotNull()).withColumn(
                 "window_start", hour_start("txn_timestamp")
             )
 
         keys = windows(touched).select("merchant_id", "window_start").distinct()
-        ids = windows(history).join(keys, ["merchant_id", "window_start"], "left_semi").select("transaction_id")
-        versions = history.join(ids.distinct(), "transaction_id", "left_semi")
-        current = windows(staged.current(versions)).join(keys, ["merchant_id", "window_start"], "left_semi")
+        current = windows(staged.current()).join(keys, ["merchant_id", "window_start"], "left_semi")
         aggs = current.groupBy("merchant_id", "window_start").agg(
             F.count(F.lit(1)).alias("transactions"),
             F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),

@@ -103,3 +103,37 @@ def test_merchant_windows_stream_equals_batch_counts(spark, odd):
     assert len(got) == len(want)
     assert got["transactions"].sum() == want["transactions"].sum()
     assert got["failed_transactions"].sum() == want["failed_transactions"].sum()
+
+
+def test_merge_log_with_compaction_keeps_best_version(spark):
+    from riskloom.streaming.merge_log import MergeLog
+
+    log = MergeLog(spark, fresh_folder(spark, "log"), "k", "t", compact_every=2)
+    # Versions of keys across five batches; NULL ranks above any value.
+    batches = [
+        [(1, 5, "a"), (2, 1, "b")],
+        [(1, 3, "c"), (3, 2, "d")],
+        [(2, 4, "e"), (4, None, "f")],
+        [(4, 9, "g"), (5, 1, "h")],
+        [(1, 7, "i")],
+    ]
+    for i, rows in enumerate(batches):
+        log.merge(spark.createDataFrame(rows, "k int, t int, v string"), i)
+    got = {r.k: (r.t, r.v) for r in log.read().collect()}
+    assert got == {1: (7, "i"), 2: (4, "e"), 3: (2, "d"), 4: (None, "f"), 5: (1, "h")}
+
+
+def test_feature_stream_with_compaction_equals_batch(spark, odd):
+    from riskloom.streaming.pipelines import TRANSACTION_FEATURES, TransactionStream
+
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    os.makedirs(f"{landing}/raw_transactions")
+    _land(spark, odd, "raw_transactions", landing, range(0, 4))
+    ts = TransactionStream(spark, fresh_folder(spark, "stream"), (TRANSACTION_FEATURES,), compact_every=2)
+    ts.run(landing, max_files_per_trigger=1)
+    got = _frame(ts.log(TRANSACTION_FEATURES).read(), "transaction_id")
+    want = _frame(jobs.layers(spark, odd).fe_transactions, "transaction_id")
+    assert got["transaction_id"].tolist() == want["transaction_id"].tolist()
+    assert (got["customer_txn_count_24h"] == want["customer_txn_count_24h"]).all()
+    staged = _frame(ts.log("stg_transactions").read(), "transaction_id")
+    assert staged["txn_timestamp"].equals(_frame(jobs.layers(spark, odd).stg_transactions, "transaction_id")["txn_timestamp"])
