@@ -54,6 +54,9 @@ def read_raw(
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("enforceSchema", False)
+            # Names may hold line breaks inside quoted values; such files are
+            # read whole, one task per file, so land CSV as many files.
+            .option("multiLine", True)
             .csv(path)
         )
     elif f == "json":

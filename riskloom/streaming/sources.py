@@ -28,7 +28,7 @@ def raw_stream(
     root = source.rstrip("/")
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST")
+        reader = reader.option("header", True).option("mode", "FAILFAST").option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for folder in (f"{root}/{table}", f"{root}/{table}.{fmt}"):
