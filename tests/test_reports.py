@@ -118,3 +118,67 @@ def test_customer_high_risk_exposure(spark, odd, staged):
         assert r["high_risk_transactions"] == len(high)
         assert r["total_amount"] == sum((a for a in rows["amount"] if a is not None), Decimal(0))
         assert r["high_risk_amount"] == sum((a for a in high["amount"] if a is not None), Decimal(0))
+
+
+@pytest.fixture(scope="module")
+def featured(spark, odd):
+    lay = jobs.layers(spark, odd, as_of="2025-07-15")
+    return {"customers": lay.fe_customers.toPandas(), "devices": lay.fe_devices.toPandas()}
+
+
+def test_segment_listings_follow_the_buckets(spark, odd, featured):
+    c, d = featured["customers"], featured["devices"]
+    high = jobs.high_activity_customers(spark, odd, as_of="2025-07-15").toPandas()
+    assert set(high["customer_id"]) == set(c.loc[c["total_transactions_30d"] > 15, "customer_id"])
+    idle = jobs.inactive_customers(spark, odd, as_of="2025-07-15").toPandas()
+    assert set(idle["customer_id"]) == set(c.loc[c["total_transactions_30d"] == 0, "customer_id"])
+    auto = jobs.automation_suspect_devices(spark, odd).toPandas()
+    want = d[(d["unique_customers_on_device"] > 1) & (d["total_txns"] > 100)]
+    assert set(auto["device_id"]) == set(want["device_id"])
+
+
+def test_device_customer_links(spark, odd, staged):
+    tx = staged["tx"].dropna(subset=["device_id", "customer_id"])
+    got = jobs.device_customer_links(spark, odd).toPandas().set_index(["device_id", "customer_id"])
+    want = tx.groupby(["device_id", "customer_id"]).agg(n=("transaction_id", "size"), first=("txn_timestamp", "min"))
+    assert len(got) == len(want)
+    for k, row in want.iterrows():
+        assert got.loc[k, "transactions"] == row["n"]
+        assert (pd.isna(got.loc[k, "first_txn_time"]) and pd.isna(row["first"])) or got.loc[k, "first_txn_time"] == row["first"]
+
+
+def test_daily_trend_keeps_null_date(spark, odd, staged):
+    tx = staged["tx"]
+    got = jobs.daily_transaction_trend(spark, odd).toPandas()
+    got = got.assign(k=got["txn_date"].astype(object).where(got["txn_date"].notna(), "<none>")).set_index("k")
+    keys = tx["txn_date"].astype(object).where(tx["txn_date"].notna(), "<none>")
+    for k, rows in tx.groupby(keys):
+        assert got.loc[k, "transactions"] == len(rows)
+        assert got.loc[k, "failed_transactions"] == rows["is_failed"].sum()
+        assert got.loc[k, "active_customers"] == rows["customer_id"].nunique()
+
+
+def test_age_group_and_device_type_profiles(spark, odd, featured):
+    c, d = featured["customers"], featured["devices"]
+    ages = jobs.age_group_profile(spark, odd, as_of="2025-07-15").toPandas().set_index("age_group")
+    for g, rows in c.groupby("age_group"):
+        assert ages.loc[g, "customers"] == len(rows)
+        assert ages.loc[g, "active_customers"] == (rows["total_transactions_30d"] > 0).sum()
+        assert ages.loc[g, "transactions_30d"] == rows["total_transactions_30d"].sum()
+        assert ages.loc[g, "multi_device_customers"] == (rows["device_diversity"] > 1).sum()
+    types = jobs.device_type_profile(spark, odd).toPandas()
+    types = types.assign(k=types["device_type"].fillna("<none>")).set_index("k")
+    for t, rows in d.groupby(d["device_type"].fillna("<none>")):
+        assert types.loc[t, "devices"] == len(rows)
+        assert types.loc[t, "transactions"] == rows["total_txns"].sum()
+        assert types.loc[t, "avg_night_usage_ratio"] == pytest.approx(rows["night_usage_ratio"].mean())
+
+
+def test_weekday_profile_sunday_zero(spark, odd, staged):
+    tx = staged["tx"]
+    got = jobs.weekday_profile(spark, odd).toPandas()
+    assert got["share"].sum() == pytest.approx(1.0)
+    assert set(got["txn_day_of_week"].dropna().astype(int)) <= set(range(7))
+    ts = pd.to_datetime(tx["txn_timestamp"]).dropna()
+    sundays = int((ts.dt.dayofweek == 6).sum())
+    assert int(got.loc[got["txn_day_of_week"] == 0, "transactions"].iloc[0]) == sundays
