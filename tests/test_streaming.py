@@ -124,16 +124,27 @@ def test_merge_log_with_compaction_keeps_best_version(spark):
 
 
 def test_feature_stream_with_compaction_equals_batch(spark, odd):
-    from riskloom.streaming.pipelines import TRANSACTION_FEATURES, TransactionStream
+    from riskloom.streaming.pipelines import DEVICE_ACTIVITY, MERCHANT_WINDOWS, TRANSACTION_FEATURES, TransactionStream
 
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     os.makedirs(f"{landing}/raw_transactions")
     _land(spark, odd, "raw_transactions", landing, range(0, 4))
-    ts = TransactionStream(spark, fresh_folder(spark, "stream"), (TRANSACTION_FEATURES,), compact_every=2)
+    outputs = (TRANSACTION_FEATURES, DEVICE_ACTIVITY, MERCHANT_WINDOWS)
+    ts = TransactionStream(spark, fresh_folder(spark, "stream"), outputs, compact_every=2)
     ts.run(landing, max_files_per_trigger=1)
     got = _frame(ts.log(TRANSACTION_FEATURES).read(), "transaction_id")
     want = _frame(jobs.layers(spark, odd).fe_transactions, "transaction_id")
     assert got["transaction_id"].tolist() == want["transaction_id"].tolist()
     assert (got["customer_txn_count_24h"] == want["customer_txn_count_24h"]).all()
+    staged_tx = jobs.layers(spark, odd).stg_transactions
     staged = _frame(ts.log("stg_transactions").read(), "transaction_id")
-    assert staged["txn_timestamp"].equals(_frame(jobs.layers(spark, odd).stg_transactions, "transaction_id")["txn_timestamp"])
+    assert staged["txn_timestamp"].equals(_frame(staged_tx, "transaction_id")["txn_timestamp"])
+    tx = staged_tx.toPandas()
+    devices = ts.log(DEVICE_ACTIVITY).read().toPandas().set_index("device_id")
+    per_device = tx.dropna(subset=["device_id"]).groupby("device_id").size()
+    assert len(devices) == len(per_device)
+    assert (devices.loc[per_device.index, "total_txns"] == per_device).all()
+    windows = ts.log(MERCHANT_WINDOWS).read().toPandas()
+    timed = tx.dropna(subset=["merchant_id", "txn_timestamp"])
+    assert windows["transactions"].sum() == len(timed)
+    assert windows["failed_transactions"].sum() == timed["is_failed"].sum()
