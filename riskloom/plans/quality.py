@@ -178,3 +178,27 @@ DEDUP_AUDIT_SQL = _per_raw_table(
     "FROM (SELECT COUNT(*) AS raw_rows, COUNT(DISTINCT {key}) AS distinct_keys FROM {table}) a,\n"
     "     (SELECT COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table})) d"
 )
+
+# Blank text for the SQL below: empty or only whitespace (ASCII controls,
+# Unicode separators, NEL and the information separators).
+_BLANK_RE2 = r"[\t\n\x{0B}\f\r \p{Z}\x{85}\x{1C}-\x{1F}]*"
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            is_text = isinstance(f.dataType, T.StringType)
+            blank = (
+                f"COUNT(*) FILTER (WHERE regexp_full_match({f.name}, '{_BLANK_RE2}'))" if is_text else "0"
+            )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, COUNT(*) AS rows,\n"
+                f"  COUNT(*) - COUNT({f.name}) AS null_values, {blank} AS blank_values,\n"
+                f"  COUNT(DISTINCT {f.name}) AS distinct_values FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Plain SQL stating what `raw_null_profile` returns; used to test it.
+RAW_NULL_PROFILE_SQL = _null_profile_sql()

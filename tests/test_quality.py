@@ -8,7 +8,7 @@ import pytest
 
 from riskloom import jobs
 from riskloom.operators.keys import KeyViolation
-from riskloom.plans.quality import DEDUP_AUDIT_SQL, RAW_KEY_VIOLATIONS_SQL
+from riskloom.plans.quality import DEDUP_AUDIT_SQL, RAW_KEY_VIOLATIONS_SQL, RAW_NULL_PROFILE_SQL
 from riskloom.schemas import RAW_KEYS
 
 
@@ -64,3 +64,10 @@ def test_orphan_references_count_null_and_unknown(spark, small):
     assert row["null_refs"] == tx["customer_id"].isna().sum()
     known = tx["customer_id"].dropna()
     assert row["unknown_refs"] == (~known.isin(customers)).sum()
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_null_profile_matches_sql(spark, request, folder):
+    src = request.getfixturevalue(folder)
+    got = jobs.raw_null_profile(spark, src).toPandas()
+    _same(got, _duckdb(src, RAW_NULL_PROFILE_SQL), ["table_name", "column_name"])
