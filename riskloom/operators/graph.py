@@ -1,20 +1,16 @@
-"""Connected components of the customer-device graph, as iterated joins.
+"""Connected components by contraction, and the rings of accounts that share devices.
 
-Customers and devices are the two node kinds; each distinct (customer, device)
-pair seen in a transaction is an edge.  Every customer starts labelled with
-its own id.  One round sends each customer's label to its devices (minimum per
-device), back to their customers (minimum per customer), then lets each
-customer take its label's own label ("pointer jumping"), which halves long
-chains every round.  Labels only fall and always name a member of the
-component, so when a round changes nothing every component is labelled with
-its smallest customer id.
+Each round joins every label to its smallest neighbouring label, follows those
+steps twice over, and maps the links onto the new labels.  Links inside one
+label disappear, so the graph that is left shrinks fast, also on long chains,
+and the loop ends when no link is left.  Labels only fall and always name a
+member of the component, so each ends as its component's smallest node.
 
-A device shared by a large share of all customers makes the joins on
-device_id skewed: the per-device minimum is a partial-then-final aggregate,
-and adaptive execution splits the skewed join partitions.  Each round's
-labels are checkpointed to the cluster's checkpoint folder (or written
-below the session's table folder when none is set), so lineage stays
-one round deep and a lost executor recomputes at most one round.
+A device shared by a large share of all customers makes the joins on it
+skewed: the smallest neighbour is a partial-then-final aggregate, and adaptive
+execution splits the skewed join partitions.  Every round's labels and links
+are stored in the cluster's shared folder, so lineage stays one round deep and
+a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -22,61 +18,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lineage import cut_lineage
+from riskloom.operators.lineage import materialize
 
 
-class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+def _follow(steps: DataFrame) -> DataFrame:
+    """Each step (a, b) lengthened by the step that begins at b."""
+    on = steps.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    return steps.join(on, "b", "left").select("a", F.coalesce("c", "b").alias("b"))
 
 
-def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    dev = edges.join(labels, "node").groupBy("device").agg(F.min("label").alias("label"))
-    back = edges.join(dev, "device").groupBy("node").agg(F.min("label").alias("label"))
-    # Pointer jumping: a customer's label is itself a customer of the same
-    # component; take that customer's label if it is smaller.
-    jumped = back.alias("a").join(back.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-    return jumped.select(
-        F.col("a.node").alias("node"),
-        F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-    )
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of `edges`, whose two columns hold linked nodes.
+
+    The label is the smallest node of the component.  Edges with a NULL end are
+    ignored; repeated edges and loops do no harm.
+    """
+    a, b = (F.col(f"`{c}`") for c in edges.columns)
+    edges = edges.select(a.alias("a"), b.alias("b")).where("a is not null and b is not null")
+    both = materialize(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    links = both.where("a != b")
+    while not links.isEmpty():
+        steps = links.groupBy("a").agg(F.min("b").alias("b")).where("b < a")
+        steps = materialize(_follow(_follow(steps)), "steps")
+        to = lambda old: steps.select(F.col("a").alias(old), F.col("b").alias("_new"))
+        move = lambda df, c: df.join(to(c), c, "left").withColumn(c, F.coalesce("_new", c)).drop("_new")
+        labels = materialize(move(labels, "label"), "labels")
+        links = materialize(move(move(links, "a"), "b").where("a != b").distinct(), "links")
+    return labels
 
 
-def customer_device_components(
-    pairs: DataFrame, customer_col: str, device_col: str, max_rounds: int = 200
-) -> tuple[DataFrame, DataFrame]:
+def customer_device_components(pairs: DataFrame, customer_col: str, device_col: str) -> tuple[DataFrame, DataFrame]:
     """Label customers and devices with their component's smallest customer id.
 
-    `pairs` holds one row per edge (repeats allowed, NULLs ignored).  Returns
-    (customer labels (customer_col, label), device labels (device_col, label)).
-    Raises NoConvergence instead of returning unsettled labels.
+    `pairs` holds one row per use of a device (repeats allowed, NULLs ignored).
+    Returns (customer labels (customer_col, label), device labels (device_col, label)).
     """
-    edges = (
+    used = materialize(
         pairs.where(F.col(customer_col).isNotNull() & F.col(device_col).isNotNull())
         .select(F.col(customer_col).alias("node"), F.col(device_col).alias("device"))
-        .distinct()
-    )
-    edges = cut_lineage(edges, "ring-edges")
-    labels = cut_lineage(edges.select("node").distinct().select("node", F.col("node").alias("label")), "ring-labels")
-    for _ in range(max_rounds):
-        new = cut_lineage(_round(edges, labels), "ring-labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise NoConvergence(f"components did not settle in {max_rounds} rounds")
-    devices = edges.join(labels, "node").groupBy("device").agg(F.min("label").alias("label"))
-    return (
-        labels.select(F.col("node").alias(customer_col), "label"),
-        devices.select(F.col("device").alias(device_col), "label"),
+        .distinct(),
+        "ring-edges",
     )
+    # A device links all its customers, so linking each to the smallest of them is enough.
+    first = used.groupBy("device").agg(F.min("node").alias("first"))
+    labels = connected_components(used.join(first, "device").select("node", "first"))
+    devices = first.join(labels, F.col("first") == F.col("node")).select(F.col("device").alias(device_col), "label")
+    return labels.select(F.col("node").alias(customer_col), "label"), devices
 
 
-def device_sharing_rings(tx: DataFrame, max_rounds: int = 200) -> DataFrame:
+def device_sharing_rings(tx: DataFrame) -> DataFrame:
     """Per customer in the graph: ring_id, customers and devices in its ring."""
-    customers, devices = customer_device_components(tx, "customer_id", "device_id", max_rounds)
+    customers, devices = customer_device_components(tx, "customer_id", "device_id")
     ring_customers = customers.groupBy("label").agg(F.count(F.lit(1)).alias("ring_customers"))
     ring_devices = devices.groupBy("label").agg(F.count(F.lit(1)).alias("ring_devices"))
     sizes = ring_customers.join(ring_devices, "label")
