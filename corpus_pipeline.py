@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.line_quality import clean_lines
 from riskloom.llm.phrase_index import contaminated, find_phrases
+from riskloom.llm.queries import archive_listing
+from riskloom.llm.source_mix import mixed_texts
 from riskloom.operators.lineage import materialize
 
 
@@ -35,10 +37,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.where(~contaminated()).select(docs.columns)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Bring the sources to their target weights: a document is there once for each time the mix takes it."""
+    return mixed_texts(docs)
+
+
+def archive_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Store the texts as token ids; list where each document lies in the archive."""
+    return archive_listing(spark, docs)
+
+
 STAGES = [
     ("quality rules", clean),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("source mix", mix_sources),
+    ("token archive", archive_tokens),
 ]
 
 

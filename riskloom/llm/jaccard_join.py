@@ -36,7 +36,7 @@ RUN = 5
 SIMILARITY = 75  #: percent
 #: So many of the most frequent runs are known to all tasks, to be put last.
 FREQUENT = 1 << 18
-#: Ids up to this number are broadcast to select texts; more are joined.
+#: Tables of up to so many ids are broadcast; larger ones are joined by shuffling both sides.
 BROADCAST_IDS = 1_000_000
 
 _PROFILE = "doc_id long, n long, content long, is_text boolean"
@@ -116,6 +116,18 @@ def _may_link(a: str, b: str):
     return (100 * small >= SIMILARITY * large) & ((100 + SIMILARITY) * left >= SIMILARITY * (small + large))
 
 
+def _fits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same for details of entries, arrays of size << 32 | position."""
+    (n, i), (m, j) = ((x >> 32, x & 0xFFFFFFFF) for x in (a, b))
+    enough = (100 + SIMILARITY) * np.minimum(n - i, m - j) >= SIMILARITY * (n + m)
+    return enough & (100 * np.minimum(n, m) >= SIMILARITY * np.maximum(n, m))
+
+
+def _bounded(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, to be broadcast if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     total = len(a) + len(b)
     enough = lambda common: (100 + SIMILARITY) * common >= SIMILARITY * total
@@ -146,8 +158,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts are similar."""
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    few = wanted.count() <= BROADCAST_IDS
-    sets = materialize(docs.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi").mapInArrow(_sets, _SETS), "sets")
+    sets = materialize(docs.join(_bounded(wanted), "doc_id", "left_semi").mapInArrow(_sets, _SETS), "sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
     return materialize(pairs.select("a", "b", "runs_a", "runs_b").mapInArrow(_verified, "a long, b long"), "similar")
@@ -171,8 +182,8 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         sizes.join(classes, ["n", "content"]).where("doc_id != same").groupBy("doc_id").agg(F.min("same").alias("same")), "copies"
     )
     parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + int(sizes.agg(F.sum("n")).first()[0] or 0) // (1 << 22))
-    entries = repeated_entries(filled, _prefixes(frequent[by_hash], rank), parts)
-    entries = entries.join(copies, "doc_id", "left_anti").select(
+    entries = repeated_entries(filled, _prefixes(frequent[by_hash], rank), parts, _fits)
+    entries = entries.join(_bounded(copies), "doc_id", "left_anti").select(
         "hash", "doc_id", F.shiftright("detail", 32).alias("n"), F.col("detail").bitwiseAND(0xFFFFFFFF).alias("position")
     )
     entries = materialize(entries, "prefixes")
@@ -185,7 +196,7 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     labels = connected_components(links)
     known = labels.select(F.col("node").alias("doc_id"), "label")
-    open_ = entries.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    open_ = entries.join(_bounded(known), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     mixed = open_.groupBy("hash").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     open_ = materialize(open_.join(mixed.select("hash"), "hash", "left_semi"), "open")
     rest = open_.alias("x").join(

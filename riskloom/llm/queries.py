@@ -6,12 +6,19 @@ parameters to the whole table, and returns one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.line_quality import clean_lines
 from riskloom.llm.phrase_index import contaminated, find_phrases
+from riskloom.llm.prefix_tokens import count_prefixes, token_budget
+from riskloom.llm.sentence_spans import remove_repeated_passages
+from riskloom.llm.source_mix import plan_mix, taken_parts
+from riskloom.llm.token_archive import read_archive, write_archive
+from riskloom.sources.files import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +48,46 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return similar_texts(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that an earlier one has."""
+    return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of each document, whether they exceed the limit, and how many characters fit it.
+
+    `tokenizer` defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_budget(count_prefixes(docs, tokenizer).drop("text"), limit)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fit_chars")
+
+
+def token_offsets(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Write the documents as a token archive and list where each one lies in it.
+
+    `tokenizer` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    return archive_listing(spark, _table(spark, folder, "documents"), tokenizer, end_id)
+
+
+def archive_listing(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """The same for any documents."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_folder(spark, "token-archive")
+    write_archive(docs, path, tokenizer, end_id)
+    return read_archive(spark, path)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources to their target weights takes."""
+    placed, slots = plan_mix(_table(spark, folder, "documents"))
+    words = (F.col("n_words") * F.col("times")).cast("long")
+    taken = taken_parts(placed, slots).groupBy("doc_id", "content").agg(F.sum(words).alias("taken"))
+    same = F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("p.content").eqNullSafe(F.col("t.content"))
+    return placed.alias("p").join(taken.alias("t"), same, "left").select(
+        "p.doc_id", "p.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )

@@ -4,10 +4,10 @@ Most hashes of word or sentence runs occur once.  Each task packs what it has
 by range of hash, one row for each range, so that a task of the next stage sees
 all hashes of its range and returns only the repeated ones with their entries.
 
-A hash that a batch holds more than once is known to be repeated already.  Its
-entries pass in rows of their own, dealt by batch, and its range learns of it
-from one entry.  So a hash that a large share of all texts has costs its range
-one entry for each batch of texts, not one for each text.
+A hash that one batch holds often is known to be repeated already.  Its entries
+pass in rows of their own, dealt by batch, and its range learns of it from one
+mark.  So a hash that a large share of all texts has costs its range a few
+entries for each batch of texts, not one for each text.
 """
 
 from __future__ import annotations
@@ -22,16 +22,41 @@ from pyspark.sql import types as T
 from riskloom.llm import words as W
 
 _PACKED = "part long, batch long, hashes binary, docs binary, details binary"
+OFTEN = 16  #: entries of a hash in one batch beyond which they pass on their own
+_LISTED = 64  #: entries of a hash in its range up to which they are compared with each other
 ENTRIES = T.StructType([T.StructField(c, T.LongType()) for c in ("hash", "doc_id", "detail")])
 
 
+def _partnered(hashes: np.ndarray, details: np.ndarray, fits) -> np.ndarray:
+    """Which entries, sorted by hash, have another one that they fit."""
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+    count = np.diff(np.append(starts, len(hashes)))
+    kept = np.repeat(count > 1, count)
+    if fits:
+        marked = np.add.reduceat(details < 0, starts) > 0 if len(starts) else count > 0
+        compared = np.repeat(~marked & (count <= _LISTED), count)
+        kept &= ~compared
+        left = np.flatnonzero(compared)
+        for k in range(1, _LISTED):
+            left = left[left + k < len(hashes)]
+            left = left[hashes[left] == hashes[left + k]]
+            if not len(left):
+                break
+            fit = left[fits(details[left], details[left + k])]
+            kept[fit] = kept[fit + k] = True
+    return kept & (details >= 0)
+
+
 def repeated_entries(
     docs: DataFrame,
     entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
     parts: int,
+    fits: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """(hash, doc_id, detail) of all entries whose hash occurs twice or more.
 
+    `fits` may say from two details whether their entries matter to each other.
+    An entry that fits no other one of its hash can then be left out.
     `entries` gives hashes (unsigned), doc_ids and details of a batch of texts.
     `parts` is the number of hash ranges.
     """
@@ -46,20 +71,22 @@ def repeated_entries(
                 continue
             order = np.argsort(hashes, kind="stable")
             hashes, ids, details = hashes[order], ids[order], details[order]
-            again, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-            later[1:] = hashes[1:] == hashes[:-1]
-            again[:-1] |= later[1:]
-            again |= later
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            count = np.diff(np.append(starts, len(hashes)))
+            often = np.repeat(count > OFTEN, count)
             number = int(W.mix(hashes[:1] ^ W.mix(ids[:1].astype(np.uint64)))[0] >> np.uint64(2))
             rows = []
             # Entries of hashes known to be repeated, in rows of a bounded size.
-            known = np.flatnonzero(again)
+            known = np.flatnonzero(often)
             for k in range(0, len(known), 1 << 17):
                 own = known[k : k + (1 << 17)]
                 rows.append((-1 - (number + k) % (1 << 40), number, hashes[own], ids[own], details[own]))
-            # For each range its single entries, and one mark (detail -1) for each known hash.
-            own = np.flatnonzero(~later)
-            h, i, d = hashes[own], ids[own], np.where(again[own], -1, details[own])
+            # For each range its other entries, and one mark (detail -1) for each known hash.
+            often[starts] = False
+            own = ~often
+            details = details.copy()
+            details[starts[count > OFTEN]] = -1
+            h, i, d = hashes[own], ids[own], details[own]
             width = (1 << 64) // parts + 1
             cuts = np.searchsorted(h, np.array([k * width for k in range(1, parts)], np.uint64))
             for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(h)])):
@@ -75,9 +102,9 @@ def repeated_entries(
     def unpack(key: tuple, table: pa.Table) -> pa.Table:
         columns = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("hashes", np.uint64), ("docs", np.int64), ("details", np.int64))]
         if key[0].as_py() >= 0:
-            again, _ = W.repeated(columns[0])
-            again &= columns[2] >= 0
-            columns = [c[again] for c in columns]
+            order = np.argsort(columns[0], kind="stable")
+            columns = [c[order] for c in columns]
+            columns = [c[_partnered(columns[0], columns[2], fits)] for c in columns]
         return pa.table([columns[0].view(np.int64), *columns[1:]], names=ENTRIES.names)
 
     return docs.mapInArrow(pack, _PACKED).groupBy("part").applyInArrow(unpack, ENTRIES)
