@@ -9,7 +9,7 @@ Groups of near copies would give pairs by the square of their size.  So the
 first pass pairs each text only with the one that has the shared run earliest,
 usually the original.  The second pass pairs only texts that are still in
 different components.  Texts with equal sets take part once.  Each pair is verified
-once, on the whole sets, after a suffix filter on their halves.  No pair that could join two
+once, on the whole sets, after a suffix filter on counts by range of hash.  No pair that could join two
 components is left out, so the components are exact.
 
 A text with under five words is one run; null, empty and blank texts have
@@ -40,7 +40,10 @@ FREQUENT = 1 << 18
 BROADCAST_IDS = 1_000_000
 
 _PROFILE = "doc_id long, n long, content long, is_text boolean"
-_SETS = "doc_id long, runs binary"
+_SETS = "doc_id long, n long, runs binary, spread binary"
+#: Parts of the range of hashes in which the suffix filter compares two sets.
+SPREAD = 512
+_SHIFT = np.uint64(64 - 9)
 
 
 def _runs(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,40 +131,57 @@ def _bounded(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    total = len(a) + len(b)
-    enough = lambda common: (100 + SIMILARITY) * common >= SIMILARITY * total
-    # Suffix filter: what lies below the median of one set can't match what lies above it.
-    middle = len(a) // 2
-    cut = int(np.searchsorted(b, a[middle]))
-    if not enough(min(middle, cut) + min(len(a) - middle, len(b) - cut)):
-        return False
-    return enough(len(np.intersect1d(a, b, assume_unique=True)))
+def _enough(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether sets of `total` runs together are similar if they have `common` ones in common."""
+    return (100 + SIMILARITY) * common >= SIMILARITY * total
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text, sorted, and how many of them lie in each part of the range of hashes."""
     for batch in batches:
         for part in W.pieces(batch):
             runs, owner = _runs(part.column("text"))
             cuts = np.searchsorted(owner, np.arange(len(part) + 1))
-            own = pa.array([runs[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), own], names=["doc_id", "runs"])
+            own = [runs[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+            spread = [np.minimum(np.bincount((x >> _SHIFT).astype(np.int64), minlength=SPREAD), 255).astype(np.uint8) for x in own]
+            columns = [pa.array([x.tobytes() for x in c], pa.binary()) for c in (own, spread)]
+            n = pa.array(np.diff(cuts), pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), n, *columns], names=["doc_id", "n", "runs", "spread"])
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffix filter: runs that one text has more of in a part of the range than the other can't all match."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SPREAD).astype(np.int64) for c in ("spread_a", "spread_b"))
+        total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array(_enough((total - np.abs(a - b).sum(axis=1)) // 2, total)))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column("runs_a"), batch.column("runs_b"))
-        keep = [_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair)) for pair in pairs]
+        keep = []
+        for pair in zip(batch.column("runs_a"), batch.column("runs_b")):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in pair)
+            keep.append(bool(_enough(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b))))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    return _bounded(materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids"))
+
+
 def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ids whose texts are similar."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    sets = materialize(docs.join(_bounded(wanted), "doc_id", "left_semi").mapInArrow(_sets, _SETS), "sets")
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
-    return materialize(pairs.select("a", "b", "runs_a", "runs_b").mapInArrow(_verified, "a long, b long"), "similar")
+    sets = materialize(docs.join(_ids(pairs), "doc_id", "left_semi").mapInArrow(_sets, _SETS), "sets")
+
+    def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs
+
+    near = materialize(with_both(pairs, sets, "n", "spread").mapInArrow(_near, "a long, b long"), "near")
+    sets = sets.join(_ids(near), "doc_id", "left_semi")
+    return materialize(with_both(near, sets, "runs").mapInArrow(_verified, "a long, b long"), "similar")
 
 
 def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

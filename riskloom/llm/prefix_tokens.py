@@ -56,7 +56,7 @@ class PrefixCounter(dict):
         self.special = [t["content"] for t in file["added_tokens"]]
         self.adjacent: dict[tuple[bytes, bytes], bool] = {}
         self.before, self.last, self.count = b"", [b""], [0]
-        self.short: dict[str, list[int]] = {}  # counts of pieces of one or two characters
+        self.short: dict[str, list[int]] = {}  # counts of pieces of up to three characters
 
     def merge(self, text: bytes) -> list[bytes]:
         """The tokens of a short text, by the merges in their order."""
@@ -106,23 +106,28 @@ class PrefixCounter(dict):
             return count[1:]
         return [count[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
 
+    def piece(self, text: str) -> list[int]:
+        """`counts`, with those of short pieces, mostly marks, kept beside."""
+        if len(text) > 3:
+            return self.counts(text)
+        if not (own := self.short.get(text)):
+            own = self.short[text] = self.counts(text)
+        return own
+
     def unit(self, text: str) -> bytes:
         body = text.lstrip(_WHITE)
         blank = text[: len(text) - len(body)]
-        out = self.counts(blank) if blank else []
+        out = list(self.piece(blank)) if blank else []
         if body:
             # White space before a word: all but its last character is one piece; a last space joins the word.
             base = out[-2] if len(blank) > 1 else 0
             joined = blank.endswith(" ")
             if blank and not joined:
-                base += self.counts(blank[-1])[-1]
+                base += self.piece(blank[-1])[-1]
             for k, piece in enumerate(_SPLIT.findall(" " * joined + body)):
-                if len(piece) > 2:
-                    own = self.counts(piece)
-                elif not (own := self.short.get(piece)):
-                    own = self.short[piece] = self.counts(piece)
+                own = self.piece(piece)
                 if piece in _PAIRED:  # cut after its second character, it is a quote and a letter
-                    own[1] = 2
+                    own = [own[0], 2, own[2]]
                 out += [base + x for x in own[joined and k == 0 :]]
                 base += own[-1]
         return bytes([(b - a) & 255 for a, b in zip([0, *out], out)])
@@ -141,9 +146,13 @@ class PrefixCounter(dict):
         units = [[] if any(s in (x or "") for s in self.special) else _UNIT.findall(x or "") for x in texts]
         if len(self) > _CACHED:
             self.clear()
-        for new in sorted({u for own in units for u in own if u not in self}):
-            self[new]  # computes and keeps it
-        return [b"".join(map(self.__getitem__, own)) if own else self.steps(x) for own, x in zip(units, texts)]
+        steps = [list(map(self.get, own)) for own in units]
+        for new in sorted({u for own, x in zip(units, steps) if None in x for u, y in zip(own, x) if y is None}):
+            self[new] = self.unit(new)
+        for own, x in zip(units, steps):
+            if None in x:
+                x[:] = [self[u] if y is None else y for u, y in zip(own, x)]
+        return [b"".join(x) if x else self.steps(text) for x, text in zip(steps, texts)]
 
     def steps(self, text: str | None) -> bytes:
         """The tokens that each character of a text adds. A special token's string counts as that token once it is whole."""

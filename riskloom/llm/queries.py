@@ -7,14 +7,18 @@ parameters to the whole table, and returns one row per document.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.hidden_markov import score_texts
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.line_quality import clean_lines
 from riskloom.llm.phrase_index import contaminated, find_phrases
 from riskloom.llm.prefix_tokens import count_prefixes, token_budget
+from riskloom.llm.pseudonyms import pseudonymise
+from riskloom.llm.secret_guess import find_secrets
 from riskloom.llm.sentence_spans import remove_repeated_passages
 from riskloom.llm.source_mix import plan_mix, taken_parts
 from riskloom.llm.token_archive import read_archive, write_archive
@@ -91,3 +95,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return placed.alias("p").join(taken.alias("t"), same, "left").select(
         "p.doc_id", "p.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms and the places of all."""
+    docs = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["kind"] != "guess")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return docs.select(
+        "doc_id", count("assign"), count("access"), count("hex"), count("guess"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def pseudonyms(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Each document with personal numbers, dates and addresses replaced.
+
+    `key` defaults to the environment variable PSEUDONYM_KEY. Without either, a
+    new key is drawn, which no later run can repeat.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a hidden Markov model that nine tenths of them train."""
+    docs = _table(spark, folder, "documents").withColumn("train", F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+    scored = score_texts(docs, "train")
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -23,8 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm import words as W
+
 SEGMENT_IDS = 1 << 21
-_CACHED = 300_000  #: words that a task remembers
+_CACHED = 800_000  #: words that a task remembers, about 150 MB
 _SAMPLE = 64  #: every so many boundaries the select structure keeps a place
 
 _SEGMENTS = "part int, segment int, n_ids long, width int, doc_ids array<long>, ids binary, ends binary"
@@ -91,18 +93,48 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(x or "").encode().split() for x in texts]
+        self.known: dict[int, bytes] = {}
+        self.between_id, self.between = max((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items())
+
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """Encode new words in one go, with a special token between them."""
+        plain = [w for w in words if b"<|" not in w]
+        text = self.between.join(w.decode() for w in plain)
+        ids = self.ids(text)
+        cuts = np.flatnonzero(ids == self.between_id).tolist()
+        done = dict(zip(plain, (ids[a:b].tobytes() for a, b in zip([0, *(x + 1 for x in cuts)], [*cuts, len(ids)]))))
+        return [done[w] if w in done else self.ids(w.decode()).tobytes() for w in words]
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a word that the texts have often is looked up once."""
+        data, bounds = W.utf8(texts)
+        # The vocabulary is of lower case. Only special tokens tell the case, and they begin with "<|".
+        if b"<|" not in data.tobytes():
+            data = W.lower(data)
+        found = W.find_words(data, bounds)
+        if not len(found.starts):
+            return [np.zeros(0, self.kind)] * len(texts)
+        words, first, number = np.unique(W.span_hashes(data, found.starts, W.SPACE), return_index=True, return_inverse=True)
         if len(self.known) > _CACHED:
             self.known.clear()
-        new = list({w for own in words for w in own if w not in self.known})
+        words = words.tolist()
+        ids = list(map(self.known.get, words))
+        new = [k for k, x in enumerate(ids) if x is None]
         for k in range(0, len(new), 10_000):
             own = new[k : k + 10_000]
-            for word, x in zip(own, self.tokenizer.encode_batch_fast([w.decode() for w in own], add_special_tokens=False)):
-                self.known[word] = np.array(x.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+            spans = zip(found.starts[first[own]].tolist(), found.ends[first[own]].tolist())
+            for i, x in zip(own, self.learn([data[a:b].tobytes() for a, b in spans])):
+                ids[i] = self.known[words[i]] = x
+        size = np.array([len(x) for x in ids]) // self.kind.itemsize
+        flat = np.frombuffer(b"".join(ids), self.kind)
+        count = size[number]
+        total = np.append(0, np.cumsum(count))
+        out = flat[np.repeat((np.cumsum(size) - size)[number] - total[:-1], count) + np.arange(total[-1])]
+        cuts = total[found.first].tolist()
+        return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 _encoders: dict[str, _Encoder] = {}
@@ -111,7 +143,7 @@ _encoders: dict[str, _Encoder] = {}
 def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode the texts in ascending order of their ids, each closed by `end_id`, into a new archive.
 
-    `tokenizer` is the path of a vocabulary file whose tokens never hold white space.
+    `tokenizer` is the path of a lower-case vocabulary file whose tokens never hold white space.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +163,11 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_i
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
         for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                piece = batch.slice(k, 200)
-                for owner, own in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
-                    ids.append(own + end)
+            for piece in W.pieces(batch):
+                for owner, own in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
+                    ids.append(own.tobytes() + end)
                     owners.append(owner)
-                    size += len(own) // encoder.kind.itemsize + 1
+                    size += len(own) + 1
                     if size >= SEGMENT_IDS:
                         yield row()
                         ids, owners, size, segment = [], [], 0, segment + 1
