@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import words as W
 
 SEGMENT_IDS = 1 << 21
-_CACHED = 800_000  #: words that a task remembers, about 150 MB
+_CACHED = 1_200_000  #: words that a task remembers, about 160 MB
 _SAMPLE = 64  #: every so many boundaries the select structure keeps a place
 
 _SEGMENTS = "part int, segment int, n_ids long, width int, doc_ids array<long>, ids binary, ends binary"
@@ -128,11 +128,12 @@ class _Encoder:
             spans = zip(found.starts[first[own]].tolist(), found.ends[first[own]].tolist())
             for i, x in zip(own, self.learn([data[a:b].tobytes() for a, b in spans])):
                 ids[i] = self.known[words[i]] = x
-        size = np.array([len(x) for x in ids]) // self.kind.itemsize
+        size = np.array(list(map(len, ids)), np.int32) // self.kind.itemsize
         flat = np.frombuffer(b"".join(ids), self.kind)
         count = size[number]
         total = np.append(0, np.cumsum(count))
-        out = flat[np.repeat((np.cumsum(size) - size)[number] - total[:-1], count) + np.arange(total[-1])]
+        place = ((np.cumsum(size) - size)[number] - total[:-1]).astype(np.int32)
+        out = flat[np.repeat(place, count) + np.arange(total[-1], dtype=np.int32)]
         cuts = total[found.first].tolist()
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step works on; a longer text is a step of its own.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 _CHUNK = 1 << 20
 
 #: True for the bytes that part words: space, tab, line feed, \v, \f, \r.
