@@ -42,8 +42,18 @@ BLOCK_BYTES = 3 << 20
 _ADDED = 0.1  #: to each count
 
 _END = np.uint64(0xE2D)  # stands for the closing token among hashes of words
-_BLOCK = "block string, doc_ids binary, missing binary, sizes binary, train binary, words binary, hashes binary, counts binary, endings binary"
-_WORDS = "block string, place int, hash long, n long, ending int"
+_BLOCK = "block long, doc_ids binary, missing binary, sizes binary, train binary, words binary, hashes binary, counts binary, endings binary"
+_WORDS = "block long, place long, hash long, n long, ending int"
+
+
+def _pack(x: np.ndarray) -> bytes:
+    """Numbers by byte: all lowest ones first. Small numbers leave runs of zeros, which compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,20 +75,26 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(np.diff(found.first) + 1)
             sizes = np.concatenate(sizes)
             distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            # Frequent words come first, so that most places are small numbers.
+            order = np.argsort(-np.bincount(place), kind="stable")
+            distinct, first = distinct[order], first[order]
+            rank = np.empty(len(order), np.int32)
+            rank[order] = np.arange(len(order))
+            place = rank[place]
             train = part.column("train").to_numpy(zero_copy_only=False).astype(bool)
             counts = np.bincount(place, np.repeat(train, sizes), minlength=len(distinct)).astype(np.int32)
             ids = part.column("doc_id")
-            key = f"{TaskContext.get().partitionId()}-{number}"
+            key = (TaskContext.get().partitionId() << 32) + number
             number += 1
-            values = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sizes, train, place.astype(np.int32), distinct, counts, np.concatenate(endings)[first]]
-            yield pa.RecordBatch.from_arrays([pa.array([key]), *(pa.array([np.ascontiguousarray(v).tobytes()], pa.binary()) for v in values)], names=names)
+            values = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sizes, train, None, distinct, counts, np.concatenate(endings)[first]]
+            yield pa.RecordBatch.from_arrays([pa.array([key]), *(pa.array([_pack(place) if v is None else np.ascontiguousarray(v).tobytes()], pa.binary()) for v in values)], names=names)
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, hashes, counts, endings in zip(*(batch.column(c).to_pylist() for c in ("block", "hashes", "counts", "endings"))):
             hashes = np.frombuffer(hashes, np.int64)
-            columns = [pa.array([key] * len(hashes)), pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes)]
+            columns = [pa.array(np.full(len(hashes), key)), pa.array(np.arange(len(hashes))), pa.array(hashes)]
             columns += [pa.array(np.frombuffer(counts, np.int32).astype(np.int64)), pa.array(np.frombuffer(endings, np.int32))]
             yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in _WORDS.split(", ")])
 
@@ -175,7 +191,7 @@ def log_likelihoods(model: Model, classes: np.ndarray, sizes: np.ndarray) -> np.
 def _trained(blocks: DataFrame, classes: int, seed: int) -> Model:
     """Baum-Welch over all training texts, from parameters that a small sample gives."""
     rows = blocks.where("sample is not null").orderBy(F.xxhash64("block")).limit(64).select("sample", "sample_sizes").collect()
-    sample, sizes = (np.concatenate([np.frombuffer(r[k], np.int32) for r in rows] or [np.zeros(0, np.int32)]) for k in (0, 1))
+    sample, sizes = (np.concatenate([np.frombuffer(r[k], kind) for r in rows] or [np.zeros(0, kind)]) for k, kind in enumerate((np.int16, np.int32)))
     rng = np.random.default_rng(seed)
     share = np.bincount(sample, minlength=classes) + 0.01
     # States begin as different mixtures of the words that texts of the sample have.
@@ -191,7 +207,7 @@ def _trained(blocks: DataFrame, classes: int, seed: int) -> Model:
             total = np.zeros((classes + STATES + 2, STATES))
             for batch in batches:
                 for own, sizes, train in zip(*(batch.column(c).to_pylist() for c in ("classes", "sizes", "train"))):
-                    own, sizes, train = np.frombuffer(own, np.int32), np.frombuffer(sizes, np.int64), np.frombuffer(train, bool)
+                    own, sizes, train = _unpack(own, np.int16), np.frombuffer(sizes, np.int64), np.frombuffer(train, bool)
                     if train.any():
                         start, middle, moves, emitted, _ = expected_counts(model, own[np.repeat(train, sizes)], sizes[train])
                         total += np.vstack([emitted, moves, start, middle])
@@ -220,27 +236,37 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     counts = materialize(words.groupBy("hash").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).where("n > 0"), "counts")
 
     end = int(_END)
-    often = [r[0] for r in counts.where(F.col("hash") != end).orderBy(F.desc("n"), "hash").limit(FREQUENT).select("hash").collect()]
-    own = docs.sparkSession.createDataFrame([(end, 0), *((h, k + 1) for k, h in enumerate(often))], "hash long, own int")
-    shared = F.col("ending") + 1 + FREQUENT
+    often = counts.where(F.col("hash") != end).orderBy(F.desc("n"), "hash").limit(FREQUENT).unionByName(counts.where(F.col("hash") == end)).toPandas()
+    often = often.assign(own=np.where(often["hash"] == end, 0, np.arange(len(often)) + 1)).sort_values("hash")
+    frequent, frequent_n, frequent_class = (often[c].to_numpy(np.int64) for c in ("hash", "n", "own"))
     classes = FREQUENT + ENDINGS + 2
-    classed = counts.join(F.broadcast(own), "hash", "left").withColumn("class", F.coalesce("own", shared))
-    sums = classed.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
+    known = docs.sparkSession.createDataFrame([(h,) for h in frequent.tolist()], "hash long")
+    others = counts.join(F.broadcast(known), "hash", "left_anti")
+    sums = others.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
     size, distinct = np.zeros(classes), np.zeros(classes)
-    size[sums["class"]], distinct[sums["class"]] = sums["n"], sums["v"]
+    size[frequent_class], distinct[frequent_class] = frequent_n, 1
+    size[sums["ending"] + 1 + FREQUENT], distinct[sums["ending"] + 1 + FREQUENT] = sums["n"], sums["v"]
     total, vocabulary = int(size.sum()), int(distinct.sum())
 
-    # Each block gets back the counts of its words, in their order.
-    found = words.drop("n").join(classed.select("hash", "n", "own"), "hash", "left")
-    found = found.select("block", F.struct("place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("own", shared).alias("class")).alias("w"))
-    found = found.groupBy("block").agg(F.sort_array(F.collect_list("w")).alias("w")).select("block", F.col("w.n").alias("n"), F.col("w.class").alias("class"))
+    # Each block gets back the counts of its other words, with their places above the lowest 36 bits.
+    # A word beyond the most frequent ones has less than 1/4096 of all words, so its count has room.
+    found = words.select("block", "place", "hash").join(others.select("hash", "n"), "hash")
+    found = found.select("block", (F.shiftleft("place", 36) + F.col("n")).alias("w")).groupBy("block").agg(F.collect_list("w").alias("w"))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                n, of = (row[c].values.to_numpy() for c in ("n", "class"))
-                place = np.frombuffer(row["words"].as_buffer(), np.int32)
+            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                row = {name: row.column(name)[0] for name in row.schema.names}
+                hashes, ending = (np.frombuffer(row[c].as_buffer(), k) for c, k in (("hashes", np.int64), ("endings", np.int32)))
+                n, of = np.zeros(len(hashes), np.int64), ending + 1 + FREQUENT
+                if row["w"].is_valid:
+                    w = row["w"].values.to_numpy()
+                    n[w >> 36] = w & ((1 << 36) - 1)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+                    same = frequent[at] == hashes
+                    n[same], of[same] = frequent_n[at[same]], frequent_class[at[same]]
+                place = _unpack(row["words"].as_py(), np.int32)
                 sizes, train = np.frombuffer(row["sizes"].as_buffer(), np.int64), np.frombuffer(row["train"].as_buffer(), bool)
                 first = np.cumsum(sizes) - sizes
                 base = np.log10((n + _ADDED) / (total + _ADDED * (vocabulary + 1)))
@@ -248,13 +274,13 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
                 sums = [np.add.reduceat(x[place], first) for x in (base, inner, (n > 0).astype(np.int64))]
                 # A bounded part of each block may serve as a sample of whole training texts.
                 some = train & (np.cumsum(sizes * train) <= SEED_WORDS // 64)
-                own = of[place].astype(np.int32)
-                values = [own, *sums, own[np.repeat(some, sizes)], sizes[some].astype(np.int32)]
-                out = [row["block"].as_py(), *(row[c].as_py() for c in ("doc_ids", "missing", "sizes", "train")), *(v.tobytes() for v in values)]
+                own = of.astype(np.int16)[place]
+                values = [_pack(own), *(v.tobytes() for v in (*sums, own[np.repeat(some, sizes)], sizes[some].astype(np.int32)))]
+                out = [row["block"].as_py(), *(row[c].as_py() for c in ("doc_ids", "missing", "sizes", "train")), *values]
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in out], names=_CLASSED)
 
-    schema = ", ".join(f"{c} {'string' if c == 'block' else 'binary'}" for c in _CLASSED)
-    joined = stored.drop("hashes", "counts", "endings").join(found, "block")
+    schema = ", ".join(f"{c} {'long' if c == 'block' else 'binary'}" for c in _CLASSED)
+    joined = stored.drop("counts").join(found, "block", "left")
     ready = materialize(joined.mapInArrow(classify, schema), "classed-blocks")
     model = _trained(ready, classes, seed)
 
@@ -263,7 +289,7 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
             for row in batch.to_pylist():
                 read = lambda c, kind: np.frombuffer(row[c], kind)
                 sizes = read("sizes", np.int64)
-                whole = log_likelihoods(model, read("classes", np.int32), sizes) / np.log(10) + read("inner", float)
+                whole = log_likelihoods(model, _unpack(row["classes"], np.int16), sizes) / np.log(10) + read("inner", float)
                 ids = pa.array(read("doc_ids", np.int64), mask=read("missing", bool))
                 columns = [read("train", bool), sizes, read("known", np.int64), np.full(len(sizes), total), read("base", float), whole]
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=_SCORED)
