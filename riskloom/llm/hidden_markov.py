@@ -38,7 +38,7 @@ ENDINGS = 2048  #: classes of the other words
 STRETCH = 64
 SEED_WORDS = 400_000  #: words of the sample that gives the first parameters, in about so many rounds
 SEED_ROUNDS = 25
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 6 << 20
 _ADDED = 0.1  #: to each count
 
 _END = np.uint64(0xE2D)  # stands for the closing token among hashes of words
@@ -47,12 +47,14 @@ _WORDS = "block long, place long, hash long, n long, ending int"
 
 
 def _pack(x: np.ndarray) -> bytes:
-    """Numbers by byte: all lowest ones first. Small numbers leave runs of zeros, which compress well."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
+    """Numbers by byte, all lowest ones first, compressed: small numbers leave runs of zeros."""
+    data = np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 

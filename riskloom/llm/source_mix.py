@@ -169,7 +169,7 @@ def taken_parts(placed: DataFrame, slots: DataFrame) -> DataFrame:
     last = F.least(F.col("size"), (F.col("k") + 1) * BLOCK_WORDS - F.col("offset"))
     parts = parts.select("doc_id", "content", "source_no", (F.col("first_block") + F.col("k")).alias("block"), first.alias("first_word"), (last - first).alias("n_words"))
     times = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    return parts.join(times, ["source_no", "block"])
+    return parts.join(times.hint("merge"), ["source_no", "block"])
 
 
 def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
