@@ -38,7 +38,7 @@ ENDINGS = 2048  #: classes of the other words
 STRETCH = 64
 SEED_WORDS = 400_000  #: words of the sample that gives the first parameters, in about so many rounds
 SEED_ROUNDS = 25
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 _ADDED = 0.1  #: to each count
 
 _END = np.uint64(0xE2D)  # stands for the closing token among hashes of words

@@ -183,7 +183,8 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     docs_ = docs.withColumn("_hash", F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc_id, "_hash"])
     joined = docs_.join(taken, F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")))
     joined = joined.select(*(f"`{c}`" for c in docs.columns), "_taken")
-    at = docs.columns.index(text)
+    schema, names = docs.schema, docs.columns
+    at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,15 +192,15 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                 data, bounds = W.utf8(part.column(at))
                 found = W.find_words(data, bounds)
                 rows, texts = [], []
-                for i, own in enumerate(part.column(len(docs.columns)).to_pylist()):
+                for i, own in enumerate(part.column(len(names)).to_pylist()):
                     starts = np.append(found.starts[found.first[i] : found.first[i + 1]], bounds[i + 1])
                     for turn in range(1, 1 + max(x["times"] for x in own)):
                         cut = [(x["first_word"], x["first_word"] + x["n_words"]) for x in own if x["times"] >= turn]
                         rows.append(i)
                         texts.append(b"".join(data[starts[a] : starts[b]].tobytes() for a, b in cut).decode())
                 kept = part.take(pa.array(rows, pa.int64()))
-                columns = kept.columns[: len(docs.columns)]
+                columns = kept.columns[: len(names)]
                 columns[at] = pa.array(texts, pa.string())
-                yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(run, docs.schema)
+    return joined.mapInArrow(run, schema)
