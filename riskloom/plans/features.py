@@ -82,8 +82,11 @@ def customer_features(
     """One row per staged customer with its risk features.
 
     `window_start` fixes the activity window when `tx` holds only some
-    customers' rows (an incremental refresh); by default it follows `tx`.
+    customers' rows (an incremental refresh); by default it follows the latest
+    time in `tx`, also if that row has no customer.
     """
+    if window_start is None:
+        window_start = activity_window_start(tx, rules)
     aggs = customer_transaction_aggregates(tx.where(F.col("customer_id").isNotNull()), rules, window_start)
     j = customers.join(aggs, "customer_id", "left")
     recent = zero_fill("total_transactions_30d").cast("long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.plans import features as fe
 from riskloom.plans import staging as stg
-from riskloom.schemas import LAYERS, TABLE_LAYER
+from riskloom.schemas import RAW_KEYS, LAYERS, TABLE_LAYER
 from riskloom.sources.raw import RawTables
 
 TABLE_INPUTS: dict[str, tuple[str, ...]] = {
@@ -77,7 +77,7 @@ class RiskLayers:
         self.raw = raw
         self.as_of = as_of
         self.rules = rules
-        self._tables: dict[str, DataFrame] = dict(raw.by_name())
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_source(
@@ -87,6 +87,8 @@ class RiskLayers:
         return cls(RawTables.load(spark, source, fmt), as_of, rules)
 
     def table(self, name: str) -> DataFrame:
+        if name in RAW_KEYS:
+            return self.raw.table(name)
         if name not in self._tables:
             inputs = {n: self.table(n) for n in TABLE_INPUTS[name]}
             self._tables[name] = build_table(name, inputs, self.as_of, self.rules)

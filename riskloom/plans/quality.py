@@ -152,7 +152,7 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
             df.limit(n).select(
                 F.lit(name).alias("table_name"),
                 key_as_text(key).alias("entity_key"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+                F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
             )
         )
     return _union_all(frames)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
-from riskloom.functions import epoch_micros, safe_ratio
+from riskloom.functions import hour_start, epoch_micros, safe_ratio
 from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features
 
 
@@ -134,7 +134,7 @@ def merchant_failure_spikes(tx: DataFrame, min_failures: int = 3, z_threshold: f
     Two aggregations and a join on one row per merchant.
     """
     hours = tx.where(F.col("merchant_id").isNotNull() & F.col("txn_timestamp").isNotNull()).groupBy(
-        "merchant_id", F.date_trunc("hour", "txn_timestamp").cast("timestamp_ntz").alias("window_start")
+        "merchant_id", hour_start("txn_timestamp").alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("is_failed") == 1).alias("failed_transactions"),

@@ -146,10 +146,9 @@ class Warehouse:
     # -- building ----------------------------------------------------------
     def _inputs(self, table: str, raw: RawTables, versions: dict) -> tuple[dict, dict]:
         frames, used = {}, {}
-        raw_frames = raw.by_name()
         for name in TABLE_INPUTS[table]:
-            if name in raw_frames:
-                frames[name] = raw_frames[name]
+            if name in RAW_KEYS:
+                frames[name] = raw.table(name)
                 used[name] = "raw"
             else:
                 frames[name] = self.read(name)
@@ -170,22 +169,27 @@ class Warehouse:
         strict: bool = False,
         tables: tuple[str, ...] = BUILD_ORDER,
     ) -> DataFrame:
-        """Build `tables` (and what they need) from raw; fail if any exists."""
+        """Build `tables` from raw; fail if any of them exists.
+
+        What they need is built too, unless it is already finished.  Only a
+        build of all tables keeps the raw rows, from which a refresh re-stages keys.
+        """
         as_of = _run_date(self.spark, as_of)
         if strict:
             check_raw_keys_strict(raw)
         if not overwrite:
-            existing = [t for t in BUILD_ORDER if self.commit_of(t) is not None]
+            existing = [t for t in tables if self.commit_of(t) is not None]
             if existing:
                 raise WarehouseExists(f"{self.root} already holds {', '.join(existing)}; pass overwrite=True")
         needed = _closure(tables)
-        # Keep the raw rows the build reads: a refresh re-stages keys from them.
-        self._store_raw_rows(raw, as_of, base=True)
-        stored = RawTables(*[self.read_raw_all(t) for t in RAW_KEYS])
+        if set(tables) == set(BUILD_ORDER):
+            self._store_raw_rows(raw, as_of, base=True)
+            raw = RawTables(*[self.read_raw_all(t) for t in RAW_KEYS])
         versions: dict[str, str] = {}
         for t in BUILD_ORDER:
             if t in needed:
-                versions[t] = self._build(t, stored, as_of, versions).version
+                done = None if overwrite or t in tables else self.commit_of(t)
+                versions[t] = (done or self._build(t, raw, as_of, versions)).version
         return self.summary(tuple(t for t in BUILD_ORDER if t in needed))
 
     # -- incremental refresh ---------------------------------------------------
@@ -296,6 +300,8 @@ class Warehouse:
         """Complete a stopped build: keep finished tables whose inputs are
         current, redo partial, missing and stale ones, then check keys."""
         as_of = _run_date(self.spark, as_of)
+        if any(self.commit_of(t) is None for t in RAW_KEYS):
+            self._store_raw_rows(raw, as_of, base=True)  # a refresh re-stages keys from them
         versions: dict[str, str] = {}
         redone: set[str] = set()
         for t in BUILD_ORDER:

@@ -10,7 +10,8 @@ fails the job in both cases.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from riskloom.schemas import RAW_KEYS, RAW_SCHEMAS
 from riskloom.sources import files
 
 
+#: Quotes inside quoted text are doubled, and an empty text is no NULL.
+CSV_TEXT = {"escape": '"', "nullValue": "\u0000", "emptyValue": ""}
+
+
 def _resolve(spark: SparkSession, source: str, table: str, fmt: str | None) -> tuple[str, str]:
     root = source.rstrip("/")
     candidates = [fmt] if fmt else ["parquet", "csv", "json", "orc"]
@@ -57,6 +62,7 @@ def read_raw(
             # Names may hold line breaks inside quoted values; such files are
             # read whole, one task per file, so land CSV as many files.
             .option("multiLine", True)
+            .options(**CSV_TEXT)
             .csv(path)
         )
     elif f == "json":
@@ -67,28 +73,20 @@ def read_raw(
     return with_key_check(df, RAW_KEYS[table], table) if check_key else df
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The four raw tables of one load."""
+    """The four raw tables of one load, each opened when it is first used."""
 
-    customers: DataFrame
-    devices: DataFrame
-    merchants: DataFrame
-    transactions: DataFrame
+    def __init__(self, *tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = dict(zip(RAW_KEYS, tables, strict=True))
 
     @classmethod
-    def load(cls, spark: SparkSession, source: str, fmt: str | None = None, check_key: bool = True) -> "RawTables":
-        return cls(
-            customers=read_raw(spark, source, "raw_customers", fmt, check_key),
-            devices=read_raw(spark, source, "raw_devices", fmt, check_key),
-            merchants=read_raw(spark, source, "raw_merchants", fmt, check_key),
-            transactions=read_raw(spark, source, "raw_transactions", fmt, check_key),
-        )
+    def load(cls, spark: SparkSession, source: str, fmt: str | None = None, check_key: bool = True) -> RawTables:
+        return cls(*(partial(read_raw, spark, source, name, fmt, check_key) for name in RAW_KEYS))
+
+    def table(self, name: str) -> DataFrame:
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "raw_customers": self.customers,
-            "raw_devices": self.devices,
-            "raw_merchants": self.merchants,
-            "raw_transactions": self.transactions,
-        }
+        return {name: self.table(name) for name in self._tables}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import RAW_KEYS, RAW_SCHEMAS
 from riskloom.sources import files
-from riskloom.sources.raw import with_key_check
+from riskloom.sources.raw import CSV_TEXT, with_key_check
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -28,7 +28,7 @@ def raw_stream(
     root = source.rstrip("/")
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST").option("multiLine", True)
+        reader = reader.option("header", True).option("mode", "FAILFAST").option("multiLine", True).options(**CSV_TEXT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for folder in (f"{root}/{table}", f"{root}/{table}.{fmt}"):

@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
 
 from riskloom import jobs
 from riskloom.operators.keys import KeyViolation, check_primary_key, key_summary
@@ -34,24 +33,32 @@ def test_csv_source_gives_the_same_staging_as_parquet(spark, small):
     for table in RAW_SCHEMAS:
         (
             read_raw(spark, small, table).write.option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("escape", '"')
             .csv(f"{landing}/{table}.csv")
         )
-    # CSV cannot tell an empty text from a missing one; compare with a
-    # Parquet copy in which empty texts are already NULL.
-    carried = _folder()
-    for table, schema in RAW_SCHEMAS.items():
-        df = read_raw(spark, small, table)
-        texts = [f.name for f in schema if f.dataType.typeName() == "string"]
-        df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in df.columns]).write.parquet(
-            f"{carried}/{table}.parquet"
-        )
     for name in ("stg_transactions", "stg_customers", "stg_devices", "stg_merchants"):
         csv = getattr(jobs.layers(spark, landing), name)
-        parquet = getattr(jobs.layers(spark, carried), name)
+        parquet = getattr(jobs.layers(spark, small), name)
         assert csv.exceptAll(parquet).count() == 0 and parquet.exceptAll(csv).count() == 0, name
 
 
+def test_csv_text_is_kept_as_given(spark):
+    landing = _folder()
+    with open(f"{landing}/raw_merchants.csv", "w") as f:
+        f.write("merchant_id,merchant_name,category,state,risk_category\n")
+        f.write('1,"The ""Old"" Shop","",,High\n')
+    row = read_raw(spark, landing, "raw_merchants").first()
+    assert (row.merchant_name, row.category, row.state) == ('The "Old" Shop', "", None)
+
+
+def test_staging_reads_only_its_own_raw_table(spark, small, target):
+    landing = _folder()
+    for table in ("raw_merchants", "raw_devices"):
+        read_raw(spark, small, table).write.parquet(f"{landing}/{table}.parquet")
+    assert jobs.stage_merchants(spark, landing, target=target).count() > 0
+    assert jobs.stage_devices(spark, landing, target=target).count() > 0  # a second table into the same target
+
+
 def test_malformed_csv_value_fails_the_read(spark):
     landing = _folder()
     with open(f"{landing}/raw_merchants.csv", "w") as f:
@@ -74,7 +81,7 @@ def test_null_key_fails_the_read(spark):
 
 def test_missing_table_is_reported(spark):
     with pytest.raises(FileNotFoundError):
-        RawTables.load(spark, _folder())
+        RawTables.load(spark, _folder()).table("raw_customers")
 
 
 def test_primary_key_check(spark):

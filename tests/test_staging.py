@@ -35,10 +35,10 @@ def test_person_names_collapse_inner_whitespace_only(spark):
 def test_one_row_per_raw_key(spark, request, folder):
     lay = jobs.layers(spark, request.getfixturevalue(folder))
     pairs = [
-        (lay.raw.customers, lay.stg_customers, "customer_id"),
-        (lay.raw.devices, lay.stg_devices, "device_id"),
-        (lay.raw.merchants, lay.stg_merchants, "merchant_id"),
-        (lay.raw.transactions, lay.stg_transactions, "transaction_id"),
+        (lay.raw.table("raw_customers"), lay.stg_customers, "customer_id"),
+        (lay.raw.table("raw_devices"), lay.stg_devices, "device_id"),
+        (lay.raw.table("raw_merchants"), lay.stg_merchants, "merchant_id"),
+        (lay.raw.table("raw_transactions"), lay.stg_transactions, "transaction_id"),
     ]
     for raw, staged, key in pairs:
         assert staged.count() == raw.select(key).distinct().count()
@@ -49,7 +49,7 @@ def test_one_row_per_raw_key(spark, request, folder):
 def test_transactions_keep_latest_time_with_null_first(spark, request, folder):
     src = request.getfixturevalue(folder)
     lay = jobs.layers(spark, src)
-    raw = lay.raw.transactions.groupBy("transaction_id").agg(
+    raw = lay.raw.table("raw_transactions").groupBy("transaction_id").agg(
         F.max(F.col("txn_timestamp").isNull().cast("int")).alias("has_null"),
         F.max("txn_timestamp").alias("latest"),
         F.count(F.lit(1)).alias("n"),
@@ -74,7 +74,7 @@ def test_staged_transaction_fields(spark, small):
 
 def test_amounts_round_half_away_from_zero(spark, small):
     tx = jobs.layers(spark, small)
-    raw = tx.raw.transactions.select("transaction_id", F.col("amount").alias("raw_amount"))
+    raw = tx.raw.table("raw_transactions").select("transaction_id", F.col("amount").alias("raw_amount"))
     got = raw.join(tx.stg_transactions.select("transaction_id", "amount"), "transaction_id").toPandas()
     from decimal import ROUND_HALF_UP, Decimal
 

@@ -19,8 +19,8 @@ def test_build_stores_twelve_checked_tables(spark, small, target):
     raw = RawTables.load(spark, small)
     summary = {r.table_name: r.row_count for r in Warehouse(spark, target).build(raw, as_of=AS_OF).collect()}
     assert len(summary) == 12
-    n_tx = raw.transactions.select("transaction_id").distinct().count()
-    n_cust = raw.customers.select("customer_id").distinct().count()
+    n_tx = raw.table("raw_transactions").select("transaction_id").distinct().count()
+    n_cust = raw.table("raw_customers").select("customer_id").distinct().count()
     assert summary["stg_transactions"] == summary["fact_transactions"] == n_tx
     assert summary["stg_customers"] == summary["dim_customers"] == n_cust
     wh = Warehouse(spark, target)
@@ -44,7 +44,7 @@ def test_resume_after_stop_equals_clean_build(spark, small, target):
     # its data folder exists but was never committed.
     stopped.build(raw, as_of=AS_OF, tables=("stg_transactions", "stg_customers"))
     half = f"{target}/features/fe_transactions/00000000T000000000000-partial"
-    raw.transactions.limit(3).write.parquet(half)
+    raw.table("raw_transactions").limit(3).write.parquet(half)
     assert stopped.status("fe_transactions") == "partial"
     assert stopped.status("fact_transactions") == "missing"
     stopped.resume(raw, as_of=AS_OF)
