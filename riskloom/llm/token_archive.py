@@ -79,6 +79,8 @@ class EliasFano:
         return (high << self.low_bits) | int((low.astype(np.int64) << np.arange(self.low_bits)).sum())
 
     def all(self) -> np.ndarray:
+        if not self.count:
+            return np.zeros(0, np.int64)
         high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
         low = np.unpackbits(self.low, bitorder="little")[: self.count * self.low_bits].reshape(self.count, -1).astype(np.int64)
         return (high << self.low_bits) + (low << np.arange(self.low_bits)).sum(axis=1)
