@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_CACHED = 1_000_000  #: units that a task remembers, about 200 MB
+_CACHED = 1_800_000  #: units that a task remembers, about 350 MB
 
 #: White space as Unicode has it.
 _WHITE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import words as W
 
 SEGMENT_IDS = 1 << 21
+PIECE_BYTES = 4 << 20  #: texts whose words are looked up together
 _CACHED = 1_200_000  #: words that a task remembers, about 160 MB
 _SAMPLE = 64  #: every so many boundaries the select structure keeps a place
 
@@ -166,7 +167,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_i
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=names)
 
         for batch in batches:
-            for piece in W.pieces(batch):
+            for piece in W.pieces(batch, size=PIECE_BYTES):
                 for owner, own in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1))):
                     ids.append(own.tobytes() + end)
                     owners.append(owner)
