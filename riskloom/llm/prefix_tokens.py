@@ -32,6 +32,10 @@ _UNIT = regex.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: How byte-level encoding splits what isn't white space, with one space before it at most.
 _SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+")
 _PAIRED = {"'re", "'ve", "'ll"}
+_WORD = regex.compile(r" ?\p{L}++")
+_LONG = 40  #: bytes from which a word is counted by itself
+_HASH = np.uint64(0x9E3779B97F4A7C15)
+_BYTE = (-1, b"", b"")  #: single bytes are there before any merge
 
 
 def _byte_of() -> dict[str, int]:
@@ -51,13 +55,28 @@ class PrefixCounter(dict):
         raw = lambda token: bytes(byte[c] for c in token)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): k for k, (a, b) in enumerate(pairs)}
-        self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in self.ranks}
+        self.built = {a + b: (rank, a, b) for (a, b), rank in self.ranks.items()}
+        if len(self.built) < len(self.ranks):
+            raise ValueError(f"{path}: two merges give the same token")
+        self.tokens = {bytes([b]) for b in range(256)} | set(self.built)
         self.longest = max(map(len, self.tokens))
         self.special = [t["content"] for t in file["added_tokens"]]
+        self.names = [b"", *self.tokens]
+        hashes = np.array([self.hash(x) for x in self.names[1:]], np.uint64)
+        self.number = np.argsort(hashes) + 1  # of each token in `names`, in the order of the hashes
+        self.hashes = hashes[self.number - 1]
+        self.pairs: dict[int, bool] = {}  # `adjacent` by numbers
         self.adjacent: dict[tuple[bytes, bytes], bool] = {}
         self.before, self.last, self.count = b"", [b""], [0]
         self.short: dict[str, list[int]] = {}  # counts of pieces of up to three characters
 
+    @staticmethod
+    def hash(token: bytes) -> int:
+        value = 0
+        for byte in token:
+            value = (value * int(_HASH) + byte + 1) % (1 << 64)
+        return value
+
     def merge(self, text: bytes) -> list[bytes]:
         """The tokens of a short text, by the merges in their order."""
         parts = [text[i : i + 1] for i in range(len(text))]
@@ -79,10 +98,27 @@ class PrefixCounter(dict):
         if (known := self.adjacent.get((a, b))) is None:
             if len(self.adjacent) > 1_000_000:
                 self.adjacent.clear()
-            known = (a, b) not in self.ranks and self.merge(a + b) == ([a, b] if a else [b])
+            known = self.stay(b"", b) and self.apart(a, b) if a else self.merge(b) == [b]
             self.adjacent[a, b] = known
         return known
 
+    def apart(self, a: bytes, b: bytes) -> bool:
+        """Whether no merge joins the end of a with the start of b while both are being built.
+
+        Undoes the merges that built the two, the latest first.  What then stands
+        at the border must not merge before the step that was undone.
+        """
+        until = len(self.ranks)
+        while self.ranks.get((a, b), until) >= until:
+            (rank_a, _, end), (rank_b, start, _) = self.built.get(a, _BYTE), self.built.get(b, _BYTE)
+            if rank_a == rank_b == -1:
+                return True
+            if rank_a > rank_b:
+                until, a = rank_a, end
+            else:  # of equal merges the left one comes first
+                until, b = rank_b + 1, start
+        return False
+
     def counts(self, text: str) -> list[int]:
         """Tokens of each prefix of a text that is encoded as a whole.
 
@@ -106,6 +142,51 @@ class PrefixCounter(dict):
             return count[1:]
         return [count[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
 
+    def learn(self, words: list[str]) -> None:
+        """Remember many words of fewer than `_LONG` bytes, counting the prefixes of one length in all of them at once."""
+        words = sorted(words, key=lambda x: -len(x.encode()))
+        data = [x.encode() for x in words]
+        size = np.array(list(map(len, data)))
+        width = int(size[0])
+        grid = np.frombuffer(b"".join(x.ljust(width, b"\0") for x in data), np.uint8).reshape(-1, width)
+        spans = np.zeros((len(words), width), np.uint64)  # hash of what lies between each place and the current one
+        last, count = np.zeros((2, len(words), width + 1), np.int32)
+        for i in range(1, width + 1):
+            n, low = int(np.searchsorted(-size, -i, "right")), max(0, i - self.longest)
+            spans[:n, low:i] = spans[:n, low:i] * _HASH + (grid[:n, i - 1 : i] + np.uint64(1))
+            own = spans[:n, low:i]
+            at = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+            token = np.where(self.hashes[at] == own, self.number[at], 0)
+            left = np.arange(n)
+            while len(left):  # the longest token that can follow what is before it
+                j = (token[left] > 0).argmax(axis=1)
+                b, a = token[left, j], last[left, j + low]
+                fits = np.array(self.follow(a, b), bool)
+                done = left[fits]
+                last[done, i], count[done, i] = b[fits], count[done, j[fits] + low] + 1
+                token[left, j] = 0
+                left = left[~fits]
+        # A character ends where the next byte doesn't continue it.
+        ends = np.zeros((len(words), width + 1), bool)
+        ends[:, 1:width] = grid[:, 1:] & 0xC0 != 0x80
+        ends[:, 0] = ends[np.arange(len(words)), size] = True
+        ends &= np.arange(width + 1) <= size[:, None]
+        steps = np.diff(count[ends], prepend=0).astype(np.int8).tobytes()
+        stop = np.cumsum(ends.sum(axis=1)).tolist()
+        self.update((x, steps[a + 1 : b]) for x, a, b in zip(words, [0, *stop], stop))
+
+    def follow(self, before: np.ndarray, token: np.ndarray) -> list[bool]:
+        """`stay` for tokens by their numbers."""
+        keys = (before.astype(np.int64) << 32 | token).tolist()
+        found = list(map(self.pairs.get, keys))
+        if None in found:
+            if len(self.pairs) > 1_000_000:
+                self.pairs.clear()
+            for k, x in enumerate(found):
+                if x is None:
+                    found[k] = self.pairs[keys[k]] = self.stay(self.names[keys[k] >> 32], self.names[keys[k] & 0xFFFFFFFF])
+        return found
+
     def piece(self, text: str) -> list[int]:
         """`counts`, with those of short pieces, mostly marks, kept beside."""
         if len(text) > 3:
@@ -115,6 +196,8 @@ class PrefixCounter(dict):
         return own
 
     def unit(self, text: str) -> bytes:
+        if (word := _WORD.match(text)) and word.end() < len(text):  # what follows a word is encoded on its own
+            return self[word[0]] + self[text[word.end() :]]
         body = text.lstrip(_WHITE)
         blank = text[: len(text) - len(body)]
         out = list(self.piece(blank)) if blank else []
@@ -142,13 +225,15 @@ class PrefixCounter(dict):
         return b"".join(map(self.__getitem__, _UNIT.findall(text)))
 
     def all_steps(self, texts: list[str | None]) -> list[bytes]:
-        """`steps` of each text; new units are taken in order, as neighbours have most in common."""
+        """`steps` of each text; the words that new units begin with are counted together."""
         units = [[] if any(s in (x or "") for s in self.special) else _UNIT.findall(x or "") for x in texts]
         if len(self) > _CACHED:
             self.clear()
         steps = [list(map(self.get, own)) for own in units]
-        for new in sorted({u for own, x in zip(units, steps) if None in x for u, y in zip(own, x) if y is None}):
-            self[new] = self.unit(new)
+        new = sorted({u for own, x in zip(units, steps) if None in x for u, y in zip(own, x) if y is None})
+        words = {word[0] for u in new if (word := _WORD.match(u))}
+        if words := [x for x in words if x not in self and len(x.encode()) < _LONG]:
+            self.learn(words)
         for own, x in zip(units, steps):
             if None in x:
                 x[:] = [self[u] if y is None else y for u, y in zip(own, x)]
