@@ -14,6 +14,7 @@ with equal ids stand next to each other.  An empty table gives an archive withou
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,11 @@ PIECE_BYTES = 4 << 20  #: texts whose words are looked up together
 _CACHED = 1_200_000  #: words that a task remembers, about 160 MB
 _SAMPLE = 64  #: every so many boundaries the select structure keeps a place
 
+#: Letters up to U+00FF, then ASCII marks. Normalising changes only the case of such a word, and it is cut where the marks begin.
+_PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: A byte-level vocabulary writes the second bytes of these letters, 0x80 to 0xA0, as the characters from U+0122 on.
+_WRITTEN = {b: 0x122 + b - 0x80 for b in range(0x80, 0xA1)} | {0xAD: 0x143}
+
 _SEGMENTS = "part int, segment int, n_ids long, width int, doc_ids array<long>, ids binary, ends binary"
 
 
@@ -95,18 +101,37 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[int, bytes] = {}
         self.between_id, self.between = max((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items())
 
     def learn(self, words: list[bytes]) -> list[bytes]:
-        """Encode new words in one go, with a special token between them."""
-        plain = [w for w in words if b"<|" not in w]
-        text = self.between.join(w.decode() for w in plain)
-        ids = self.ids(text)
-        cuts = np.flatnonzero(ids == self.between_id).tolist()
-        done = dict(zip(plain, (ids[a:b].tobytes() for a, b in zip([0, *(x + 1 for x in cuts)], [*cuts, len(ids)]))))
-        return [done[w] if w in done else self.ids(w.decode()).tobytes() for w in words]
+        """Encode new words: plain ones by the vocabulary's model alone, the others in one go, with a special token between them."""
+        texts = b"\n".join(words).decode().split("\n")
+        plain = [_PLAIN.fullmatch(x) for x in texts]
+        parts = dict.fromkeys(part for x in plain if x for part in x.groups())
+        ids, stops = [], []
+        for part in parts:
+            written = part.lower()
+            if not written.isascii():
+                written = written.encode().decode("latin-1").translate(_WRITTEN)
+            ids += [t.id for t in self.model.tokenize(written)]
+            stops.append(len(ids))
+        parts = dict(zip(parts, self.cut(np.array(ids, self.kind), stops)))
+
+        others = [x for x, known in zip(texts, plain) if not known and "<|" not in x]
+        ids = self.ids("".join(x + self.between for x in others))
+        between = np.flatnonzero(ids == self.between_id)
+        rest = dict(zip(others, self.cut(np.delete(ids, between), (between - np.arange(len(between))).tolist())))
+        return [
+            parts[x[1]] + parts[x[2]] if x else rest[text] if text in rest else self.ids(text).tobytes()
+            for x, text in zip(plain, texts)
+        ]
+
+    def cut(self, ids: np.ndarray, stops: list[int]) -> list[bytes]:
+        data, width = ids.tobytes(), self.kind.itemsize
+        return [data[a * width : b * width] for a, b in zip([0, *stops], stops)]
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
