@@ -232,8 +232,9 @@ class PrefixCounter(dict):
         steps = [list(map(self.get, own)) for own in units]
         new = sorted({u for own, x in zip(units, steps) if None in x for u, y in zip(own, x) if y is None})
         words = {word[0] for u in new if (word := _WORD.match(u))}
-        if words := [x for x in words if x not in self and len(x.encode()) < _LONG]:
-            self.learn(words)
+        words = [x for x in words if x not in self and len(x.encode()) < _LONG]
+        for k in range(0, len(words), 20_000):
+            self.learn(words[k : k + 20_000])
         for own, x in zip(units, steps):
             if None in x:
                 x[:] = [self[u] if y is None else y for u, y in zip(own, x)]
