@@ -7,7 +7,6 @@ from riskloom.functions.calendar import (
     hour_start,
     midnight,
     minus_days,
-    minus_hours,
     txn_hour,
 )
 from riskloom.functions.numeric import fixed_decimal, safe_ratio, share, zero_fill
@@ -39,7 +38,7 @@ __all__ = [
     "age_group", "amount_bucket", "calendar_date", "clean_person_name", "clean_text",
     "collapse_whitespace", "day_of_week_sunday0", "device_activity_bucket", "epoch_micros",
     "fixed_decimal", "flag_equals", "hour_start", "is_blank", "is_high_value", "is_night",
-    "is_weekend", "midnight", "minus_days", "minus_hours", "repair_last_seen",
+    "is_weekend", "midnight", "minus_days", "repair_last_seen",
     "reused_device_flag", "safe_ratio", "share", "state_region", "title_case", "trim_spaces",
     "txn_frequency_bucket", "txn_hour", "valid_age", "validated_risk_category", "zero_fill",
 ]

@@ -35,10 +35,6 @@ def minus_days(ts: Column | str, days: int) -> Column:
     return _col(ts) - F.make_dt_interval(F.lit(days))
 
 
-def minus_hours(ts: Column | str, hours: int) -> Column:
-    return _col(ts) - F.make_dt_interval(F.lit(0), F.lit(hours))
-
-
 def hour_start(ts: Column | str) -> Column:
     """The time truncated to the start of its clock hour (wall-clock)."""
     c = _col(ts)

@@ -17,8 +17,8 @@ from riskloom.functions import amount_bucket, state_region, validated_risk_categ
 from riskloom.operators import graph
 from riskloom.operators.keys import KeyViolation
 from riskloom.operators.lineage import materialize
-from riskloom.plans import approx, quality, reports, signals
-from riskloom.plans.layers import RiskLayers
+from riskloom.plans import approx, fraud, quality, reports, signals
+from riskloom.plans.layers import BUILD_ORDER, RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
 from riskloom.plans.warehouse import Warehouse
 from riskloom.sources import files
@@ -262,6 +262,52 @@ def customer_high_risk_exposure(spark, source, as_of: DateLike = None, rules=DEF
     return reports.customer_high_risk_exposure(tx, rules)
 
 
+def monthly_activity_migration(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """How customers move between activity buckets from month to month."""
+    lay = layers(spark, source, rules=rules)
+    return reports.monthly_activity_migration(lay.stg_customers, lay.stg_transactions, rules)
+
+
+def build_dashboards(spark, source, as_of: DateLike = None, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
+    """Every figure of the three dashboards, from the analytics tables stored in `target`.
+
+    They are built from `source` if they aren't there yet.  The figures are stored beside them.
+    """
+    wh = _warehouse(spark, target, rules)
+    stored = _analytics_tables(spark, source, wh, as_of)
+    figures = reports.dashboard_figures(
+        stored["fact_transactions"], stored["dim_customers"], stored["dim_devices"], stored["dim_merchants"], rules
+    )
+    return wh.store_single("dashboard_figures", figures, overwrite)
+
+
+# -- confirmed fraud ------------------------------------------------------------------
+def stage_fraud_labels(spark, source, target=None, overwrite=False) -> DataFrame:
+    """One label per disputed transaction; stored as stg_fraud_labels."""
+    labels = fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports"))
+    return _warehouse(spark, target, DEFAULT_RULES).store_single("stg_fraud_labels", labels, overwrite)
+
+
+def fraud_rate_by_signal(spark, source, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Confirmed fraud per value of each behaviour signal and per stated merchant risk class."""
+    lay = layers(spark, source, as_of, rules)
+    fact = (
+        transactions_with_merchant(lay, rules)
+        .withColumn("amount_bucket", amount_bucket("amount", rules))
+        .join(lay.fe_customers.select("customer_id", "txn_frequency_bucket"), "customer_id", "left")
+        .join(lay.fe_devices.select("device_id", "reused_device_flag"), "device_id", "left")
+    )
+    return fraud.fraud_rate_by_signal(fact, fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports")), rules)
+
+
+def unified_risk_view(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
+    """Activity, failures and confirmed fraud of every customer, device and merchant; stored as unified_risk."""
+    lay = layers(spark, source, rules=rules)
+    labels = fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports"))
+    entities = {"customer": lay.stg_customers, "device": lay.stg_devices, "merchant": lay.stg_merchants}
+    view = fraud.unified_risk_view(lay.stg_transactions, labels, entities, rules)
+    return _warehouse(spark, target, rules).store_single("unified_risk", view, overwrite)
+
 
 # -- behavioural signals ------------------------------------------------------------
 def customer_peak_burst(spark, source, rules=DEFAULT_RULES) -> DataFrame:
@@ -311,6 +357,22 @@ def new_device_transactions(spark, source) -> DataFrame:
     return signals.new_device_transactions(layers(spark, source).stg_transactions)
 
 
+def customer_point_in_time_features(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Per transaction: its customer's activity, devices and failures just before it."""
+    return signals.customer_point_in_time_features(layers(spark, source).stg_transactions, rules)
+
+
+def card_testing_sessions(spark, source, gap_minutes: int = 10, min_attempts: int = 5, rules=DEFAULT_RULES) -> DataFrame:
+    """Runs of rapid low payments with failures by one customer."""
+    tx = layers(spark, source, rules=rules).stg_transactions.withColumn("amount_bucket", amount_bucket("amount", rules))
+    return signals.card_testing_sessions(tx, gap_minutes, min_attempts)
+
+
+def impossible_travel_transactions(spark, source, speed_kmh: float = 900) -> DataFrame:
+    """Transactions too far from the customer's previous one for the time between."""
+    return signals.impossible_travel_transactions(layers(spark, source).stg_transactions, speed_kmh)
+
+
 # -- data quality ---------------------------------------------------------------------
 def check_raw_keys(spark, source, strict: bool = False) -> DataFrame:
     """NULL and repeated keys of the four raw tables; strict mode fails on any."""
@@ -340,8 +402,7 @@ def check_orphan_references(spark, source) -> DataFrame:
     return quality.orphan_references(lay.stg_transactions, lay.stg_customers, lay.stg_devices, lay.stg_merchants)
 
 
-def _analytics_tables(spark, source, target, as_of, rules) -> dict[str, DataFrame]:
-    wh = _warehouse(spark, target, rules)
+def _analytics_tables(spark, source, wh: Warehouse, as_of) -> dict[str, DataFrame]:
     if wh.commit_of("fact_transactions") is None:
         wh.build(RawTables.load(spark, source), as_of=as_of, tables=ANALYTICS_TABLES)
     return {t: wh.read(t) for t in ANALYTICS_TABLES}
@@ -353,7 +414,7 @@ def check_analytics_keys(spark, source, as_of: DateLike = None, target=None, rul
     Builds the analytics layer into `target` unless it is already there.  The
     report has one row per table, so collecting it is bounded.
     """
-    report = quality.analytics_key_report(_analytics_tables(spark, source, target, as_of, rules))
+    report = quality.analytics_key_report(_analytics_tables(spark, source, _warehouse(spark, target, rules), as_of))
     rows = report.collect()
     bad = [r for r in rows if r.null_keys or r.repeated_keys]
     if bad:
@@ -363,7 +424,21 @@ def check_analytics_keys(spark, source, as_of: DateLike = None, target=None, rul
 
 def preview_analytics_tables(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
     """Up to five rows of each stored analytics table, rendered as JSON."""
-    return quality.preview_rows(_analytics_tables(spark, source, target, as_of, rules))
+    return quality.preview_rows(_analytics_tables(spark, source, _warehouse(spark, target, rules), as_of))
+
+
+def preview_layer_tables(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
+    """Up to five rows of each raw entity, staging and feature table, rendered as JSON.
+
+    Staging and feature tables that `target` lacks are built.
+    """
+    wh = _warehouse(spark, target, rules)
+    tables = [t for t in BUILD_ORDER if t not in ANALYTICS_TABLES]
+    missing = tuple(t for t in tables if wh.commit_of(t) is None)
+    if missing:
+        wh.build(RawTables.load(spark, source), as_of=as_of, tables=missing)
+    raw = {t: read_raw(spark, source, t) for t in ("raw_customers", "raw_devices", "raw_merchants")}
+    return quality.preview_layers(raw | {t: wh.read(t) for t in tables})
 
 
 def preview_raw_transactions(spark, source, n: int = 5) -> DataFrame:

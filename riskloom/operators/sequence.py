@@ -162,31 +162,23 @@ def sequence_features(
     return rows.select(*out)
 
 
-def trailing_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    id_col: str,
-    window_micros: int,
-    out_col: str = "trailing_count",
-    bucket_micros: int = HOUR_MICROS,
+def totals_before(
+    moments: DataFrame, key: str, ts_col: str, values: Sequence[str], bucket_micros: int = HOUR_MICROS
 ) -> DataFrame:
-    """`df` plus, per row, its key's rows timed within [t - window, t]."""
-    return sequence_features(
-        df, keys, ts_col, id_col, window_micros=window_micros, count_col=out_col, bucket_micros=bucket_micros
-    )
+    """Sum each of `values` over the earlier times of the same key.
+
+    `moments` has one row per key and time, neither of them NULL.  The first
+    time of a key gets zeros.  Columns: `key`, `ts_col` and `values`.
+    """
+    rows = moments.select(key, ts_col, *values, _floor_div(epoch_micros(ts_col), bucket_micros).alias("_b"))
+    buckets = rows.groupBy(key, "_b").agg(*[F.sum(v).alias(v) for v in values])
+    past = (Window.unboundedPreceding, -1)
 
+    def sums(w: Window, prefix: str) -> list[Column]:
+        return [F.coalesce(F.sum(v).over(w), F.lit(0)).alias(prefix + v) for v in values]
 
-def previous_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts_col: str,
-    id_col: str,
-    value_col: str,
-    out_col: str = "previous_value",
-    bucket_micros: int = HOUR_MICROS,
-) -> DataFrame:
-    """`df` plus, per row, `value_col` of its key's previous row in time order."""
-    return sequence_features(
-        df, keys, ts_col, id_col, prev_col=value_col, prev_out=out_col, bucket_micros=bucket_micros
+    carried = buckets.select(key, "_b", *sums(Window.partitionBy(key).orderBy("_b").rowsBetween(*past), "_carried_"))
+    within = rows.select(key, ts_col, "_b", *sums(Window.partitionBy(key, "_b").orderBy(ts_col).rowsBetween(*past), ""))
+    return within.join(carried, [key, "_b"]).select(
+        key, ts_col, *[(F.col(v) + F.col("_carried_" + v)).alias(v) for v in values]
     )

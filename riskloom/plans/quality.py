@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions import is_blank
 from riskloom.operators.keys import key_summary
-from riskloom.schemas import RAW_KEYS, RAW_SCHEMAS, TABLE_KEYS
+from riskloom.schemas import RAW_KEYS, RAW_SCHEMAS, TABLE_KEYS, TABLE_LAYER
 
 
 def _count():
@@ -143,6 +143,18 @@ def orphan_references(
     return _union_all(frames)
 
 
+def _as_json(df: DataFrame) -> F.Column:
+    return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json")
+
+
+def preview_layers(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
+    """Up to `n` rows of each table as (layer, table_name, row_json); raw tables are of the layer 'public'."""
+    return _union_all([
+        df.limit(n).select(F.lit(TABLE_LAYER.get(name, "public")).alias("layer"), F.lit(name).alias("table_name"), _as_json(df))
+        for name, df in tables.items()
+    ])
+
+
 def preview_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
     """Up to `n` rows of each table as (table_name, entity_key, row_json)."""
     frames = []
@@ -152,7 +164,7 @@ def preview_rows(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
             df.limit(n).select(
                 F.lit(name).alias("table_name"),
                 key_as_text(key).alias("entity_key"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
+                _as_json(df),
             )
         )
     return _union_all(frames)

@@ -8,11 +8,13 @@ by a scalar subquery, never by a value collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
-from riskloom.functions import is_high_value, safe_ratio, share, validated_risk_category
+from riskloom.functions import is_high_value, safe_ratio, share, txn_frequency_bucket, validated_risk_category
 
 
 def _count():
@@ -336,3 +338,59 @@ def customer_high_risk_exposure(fact: DataFrame, rules: RiskRules = DEFAULT_RULE
         "txn_frequency_bucket",
     )
 
+
+def monthly_activity_migration(customers: DataFrame, tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Customers per month, activity bucket in the month before and bucket in the month itself.
+
+    An active month counts towards itself and towards the month after it, up
+    to the month of the latest transaction.  Customers idle in both months aren't counted.
+    """
+    month = F.trunc("txn_date", "month")
+    active = tx.where(F.col("txn_date").isNotNull()).groupBy("customer_id", month.alias("month")).agg(_count().alias("n"))
+    active = active.join(customers.select("customer_id"), "customer_id", "left_semi")
+    last = tx.agg(F.max(month)).scalar()
+    steps = F.array(
+        F.struct("month", F.lit(0).cast("long").alias("before"), F.col("n").alias("now")),
+        F.struct(F.add_months("month", 1).alias("month"), F.col("n").alias("before"), F.lit(0).cast("long").alias("now")),
+    )
+    moved = active.select("customer_id", F.inline(steps)).where(F.col("month") <= last).groupBy("customer_id", "month").agg(
+        F.sum("before").alias("before"), F.sum("now").alias("now")
+    )
+    return moved.groupBy(
+        "month", txn_frequency_bucket("before", rules).alias("from_bucket"), txn_frequency_bucket("now", rules).alias("to_bucket")
+    ).agg(_count().alias("customers"))
+
+
+# -- dashboards ------------------------------------------------------------------
+def _figures(dashboard: str, name: str, report: DataFrame, key: str | None) -> DataFrame:
+    """The report as one row per figure."""
+    measures = [c for c in report.columns if c != key]
+    figures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    segment = F.col(key).cast("string") if key else F.lit("All")
+    return report.select(
+        F.lit(dashboard).alias("dashboard"), F.lit(name).alias("report"), segment.alias("segment"), F.inline(figures)
+    )
+
+
+def dashboard_figures(
+    fact: DataFrame, customers: DataFrame, devices: DataFrame, merchants: DataFrame, rules: RiskRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every figure of the three dashboards, from the analytics tables alone."""
+    classes = merchants.select(F.col("risk_bucket").alias("risk_category"))
+    reports = [
+        ("executive", "executive_summary", executive_summary(fact), None),
+        ("executive", "customer_concentration", customer_concentration(fact), "customer_id"),
+        ("executive", "device_concentration", device_concentration(fact), "device_id"),
+        ("executive", "device_reuse_rate", device_reuse_rate(devices), None),
+        ("executive", "hourly_profile", hourly_profile(fact), "txn_hour"),
+        ("executive", "weekday_profile", weekday_profile(fact), "txn_day_of_week"),
+        ("customer_device", "multi_device_customers", multi_device_customers(customers), "txn_frequency_bucket"),
+        ("customer_device", "off_hours_usage", off_hours_usage(devices), None),
+        ("customer_device", "customer_activity_segments", customer_activity_segments(customers), "txn_frequency_bucket"),
+        ("customer_device", "device_activity_segments", device_activity_segments(devices), "device_activity_bucket"),
+        ("merchant_risk", "merchant_risk_distribution", merchant_risk_distribution(classes, rules), "risk_bucket"),
+        ("merchant_risk", "amount_distribution", amount_distribution(fact), "amount_bucket"),
+        ("merchant_risk", "high_value_exposure", high_value_exposure(merchants), "risk_bucket"),
+        ("merchant_risk", "failure_rate_by_risk", failure_rate_by_risk(merchants), "risk_bucket"),
+    ]
+    return reduce(DataFrame.unionByName, [_figures(*r) for r in reports])

@@ -8,12 +8,14 @@ plain `groupBy`s whose partial aggregation collapses hot keys map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.functions import hour_start, epoch_micros, safe_ratio
-from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features
+from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features, totals_before
+
+EARTH_RADIUS_KM = 6371
 
 
 def customer_peak_burst(fe_tx: DataFrame) -> DataFrame:
@@ -151,3 +153,100 @@ def merchant_failure_spikes(tx: DataFrame, min_failures: int = 3, z_threshold: f
         "merchant_id", "window_start", "transactions", "failed_transactions",
         "mean_hourly_failures", "std_hourly_failures", z.alias("z_score"),
     )
+
+
+def customer_point_in_time_features(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Per transaction: what its customer's strictly earlier transactions tell.
+
+    A device counts at its first time with the customer, so the devices used
+    before a time are a running total, as are transactions and failures.  Rows
+    without customer or time have no earlier rows.
+    """
+    moment = ["customer_id", "txn_timestamp"]
+    timed = tx.where(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull())
+    counts = timed.select(
+        *moment, F.lit(1).alias("n"), (F.col("is_failed") == 1).cast("int").alias("failed"), F.lit(0).alias("devices")
+    )
+    first_use = timed.where(F.col("device_id").isNotNull()).groupBy("customer_id", "device_id").agg(
+        F.min("txn_timestamp").alias("txn_timestamp")
+    ).select(*moment, F.lit(0).alias("n"), F.lit(0).alias("failed"), F.lit(1).alias("devices"))
+    totals = ("n", "failed", "devices")
+    moments = counts.unionByName(first_use).groupBy(*moment).agg(*[F.sum(c).alias(c) for c in totals])
+    before = totals_before(moments, *moment, totals, rules.time_bucket_hours * HOUR_MICROS)
+    # The trailing count holds the row itself and those at its time.
+    before = before.join(moments.select(*moment, F.col("n").alias("_same_time")), moment)
+    j = rolling_30d_customer_counts(tx, rules).join(before, moment, "left")
+    return j.select(
+        "transaction_id", *moment,
+        F.coalesce(F.col("customer_txn_count_30d") - F.col("_same_time"), F.lit(0)).alias("prior_txn_count_30d"),
+        F.coalesce("devices", F.lit(0)).cast("long").alias("prior_device_diversity"),
+        safe_ratio("failed", "n").alias("prior_failure_share"),
+    )
+
+
+def card_testing_sessions(fe_tx: DataFrame, gap_minutes: int = 10, min_attempts: int = 5) -> DataFrame:
+    """Runs of at least `min_attempts` low payments of one customer, each at most the gap after the last, with a failure.
+
+    A row that follows its predecessor too late starts a session.  Every other
+    row belongs to the latest start, which may lie in an earlier hour: hours
+    are split over tasks, and each knows the latest start before it.
+    """
+    low = fe_tx.where(
+        F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull() & (F.col("amount_bucket") == "Low")
+    ).select("transaction_id", "customer_id", "txn_timestamp", "is_failed", "merchant_id", "device_id", "amount")
+    rows = sequence_features(
+        low, ["customer_id"], "txn_timestamp", "transaction_id", prev_col="txn_timestamp", prev_out="_previous"
+    )
+    late = epoch_micros("txn_timestamp") - epoch_micros("_previous") > gap_minutes * 60_000_000
+    start = F.when(F.col("_previous").isNull() | late, F.col("txn_timestamp"))
+    rows = rows.select("*", start.alias("_start"), hour_start("txn_timestamp").alias("_hour"))
+    hours = Window.partitionBy("customer_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("customer_id", "_hour").agg(F.max("_start").alias("_start")).select(
+        "customer_id", "_hour", F.max("_start").over(hours).alias("_carried")
+    )
+    within = Window.partitionBy("customer_id", "_hour").orderBy("txn_timestamp")  # rows at the same time included
+    rows = rows.withColumn("_start", F.max("_start").over(within)).join(carried, ["customer_id", "_hour"])
+    sessions = rows.groupBy("customer_id", F.coalesce("_start", "_carried").alias("session_start")).agg(
+        F.max("txn_timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("is_failed") == 1).alias("failed_attempts"),
+        F.count_distinct("merchant_id").alias("merchants"),
+        F.count_distinct("device_id").alias("devices"),
+        F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
+    )
+    return sessions.where((F.col("attempts") >= min_attempts) & (F.col("failed_attempts") > 0))
+
+
+def _distance_km(a: Column, b: Column) -> Column:
+    """Great-circle distance of two places (structs of lat and long in degrees), by the haversine formula."""
+    lat_a, lat_b = F.radians(a["lat"]), F.radians(b["lat"])
+    turn = F.radians(b["long"]) - F.radians(a["long"])
+    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(turn / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def impossible_travel_transactions(tx: DataFrame, speed_kmh: float = 900) -> DataFrame:
+    """Transactions farther from the customer's previous one than `speed_kmh` covers in between, plus 1 km.
+
+    Only transactions with a customer, a time and a place on Earth are compared.
+    """
+    placed = tx.where(
+        F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull()
+        & F.col("location_lat").between(-90, 90) & F.col("location_long").between(-180, 180)
+    ).select(
+        "transaction_id", "customer_id", "txn_timestamp",
+        F.struct(
+            "transaction_id", epoch_micros("txn_timestamp").alias("us"),
+            F.col("location_lat").cast("double").alias("lat"), F.col("location_long").cast("double").alias("long"),
+        ).alias("_here"),
+    )
+    rows = sequence_features(
+        placed, ["customer_id"], "txn_timestamp", "transaction_id", prev_col="_here", prev_out="_previous"
+    )
+    here, previous = F.col("_here"), F.col("_previous")
+    return rows.where(previous.isNotNull()).select(
+        "transaction_id", "customer_id", "txn_timestamp",
+        previous["transaction_id"].alias("previous_transaction_id"),
+        ((here["us"] - previous["us"]) / 1_000_000).alias("elapsed_seconds"),
+        _distance_km(previous, here).alias("distance_km"),
+    ).where(F.col("distance_km") > 1 + F.col("elapsed_seconds") * (speed_kmh / 3600))

@@ -110,6 +110,10 @@ class Warehouse:
         """Store a raw table as read (no cleaning, repeats kept); return it."""
         if table not in RAW_KEYS:
             raise KeyError(f"unknown raw table {table}")
+        return self.store_single(table, df, overwrite)
+
+    def store_single(self, table: str, df: DataFrame, overwrite: bool = False) -> DataFrame:
+        """Store a table that isn't part of the build; return it."""
         if not overwrite and self.commit_of(table) is not None:
             raise WarehouseExists(f"{self.root} already holds {table}; pass overwrite=True")
         self.store(table, df, {"source": "files"}, _run_date(self.spark, None), check_key=False)

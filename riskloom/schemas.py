@@ -65,6 +65,16 @@ RAW_KEYS: dict[str, str] = {
     "raw_transactions": "transaction_id",
 }
 
+# Reports of disputed transactions. They arrive beside the four tables that the warehouse is built from.
+RAW_FRAUD_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType(), False),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 # Column orders of the derived tables.
 STG_CUSTOMERS_COLUMNS = [
     "customer_id", "full_name", "gender", "age", "state", "join_date",
@@ -145,3 +155,5 @@ TABLE_KEYS: dict[str, str] = {
 }
 
 TABLE_LAYER: dict[str, str] = {t: layer for layer, ts in LAYERS.items() for t in ts}
+# Tables that jobs of their own store beside those of the build.
+TABLE_LAYER |= {"stg_fraud_labels": "staging", "unified_risk": "analytics", "dashboard_figures": "analytics"}

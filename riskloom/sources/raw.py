@@ -16,10 +16,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.schemas import RAW_KEYS, RAW_SCHEMAS
+from riskloom.schemas import RAW_FRAUD_REPORTS, RAW_KEYS, RAW_SCHEMAS
 from riskloom.sources import files
 
 
+_SCHEMAS = {**RAW_SCHEMAS, "raw_fraud_reports": RAW_FRAUD_REPORTS}
+_KEYS = {**RAW_KEYS, "raw_fraud_reports": "report_id"}
+
 #: Quotes inside quoted text are doubled, and an empty text is no NULL.
 CSV_TEXT = {"escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
@@ -51,7 +54,7 @@ def read_raw(
 
     Audits that report NULL keys read with `check_key=False`.
     """
-    schema = RAW_SCHEMAS[table]
+    schema = _SCHEMAS[table]
     path, f = _resolve(spark, source, table, fmt)
     if f == "csv":
         df = (
@@ -70,7 +73,7 @@ def read_raw(
     else:
         df = spark.read.format(f).load(path)
         df = df.select(*[F.col(fld.name).cast(fld.dataType).alias(fld.name) for fld in schema.fields])
-    return with_key_check(df, RAW_KEYS[table], table) if check_key else df
+    return with_key_check(df, _KEYS[table], table) if check_key else df
 
 
 class RawTables:
