@@ -2,24 +2,26 @@
 
 Layout below a target folder::
 
-    <target>/<layer>/<table>/<version>/          Parquet files of one build
-    <target>/<layer>/<table>/<version>.commit    commit record (JSON)
-
-A table version becomes visible only when its commit record exists, and the
-record is written after the data is complete and its key has been checked.
-Readers always take the newest committed version, so a build stopped at any
-point leaves either a finished table or an invisible partial folder, never a
-half-written table.  Nothing is ever deleted: an overwrite or a redo writes a
-new version next to the old ones.
-
-Each commit record names the versions of the tables it was built from, which
-lets `resume` redo exactly the partial and missing tables and everything that
-reads them.
+    <target>/<layer>/<table>/<version>/          Parquet files of one version
+    <target>/<layer>/<table>/<version>.commit    what it was built from (JSON)
+    <target>/builds/<run>.json                   written when a full build starts
+    <target>/releases/<run>.json                 the versions that readers see
+
+A commit record is written after a table's data is complete and its key has
+been checked.  The release is written last, when every table of a build or
+refresh is there, so readers see all of its tables or none.  Nothing is ever
+deleted: an overwrite or a redo writes new versions next to the old ones.
+
+Commit records name the versions that a table was built from, down to the raw
+rows.  So `resume` can redo exactly what is partial, missing or of an earlier
+build, and a refresh that was stopped starts again from the last release.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,19 +67,44 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = rules
+        self._own: dict[str, list[str]] = {}  # versions of the run in progress
 
     # -- storage -----------------------------------------------------------
     def _dir(self, table: str) -> str:
         return f"{self.root}/{TABLE_LAYER.get(table, RAW_LAYER)}/{table}"
 
-    def commit_of(self, table: str) -> Commit | None:
-        names = files.list_names(self.spark, self._dir(table))
-        commits = sorted(n[: -len(".commit")] for n in names if n.endswith(".commit"))
-        if not commits:
-            return None
-        rec = files.read_json(self.spark, f"{self._dir(table)}/{commits[-1]}.commit")
+    def released(self) -> dict[str, list[str]]:
+        """The versions that make up each table, as of the last release."""
+        names = files.list_names(self.spark, f"{self.root}/releases")
+        return files.read_json(self.spark, f"{self.root}/releases/{names[-1]}") if names else {}
+
+    @contextmanager
+    def _release(self) -> Iterator[None]:
+        """Release the tables stored inside together, unless it fails."""
+        self._own = {}
+        try:
+            yield
+            files.write_json(self.spark, f"{self.root}/releases/{files.new_run_id()}.json", self.released() | self._own)
+        finally:
+            self._own = {}
+
+    def _versions(self, table: str) -> list[str]:
+        return self._own.get(table) or self.released().get(table, [])
+
+    def _commit(self, table: str, version: str) -> Commit:
+        rec = files.read_json(self.spark, f"{self._dir(table)}/{version}.commit")
         return Commit(rec["table"], rec["version"], int(rec["rows"]), rec["inputs"], rec["as_of"])
 
+    def commit_of(self, table: str) -> Commit | None:
+        """The record of the version that readers see."""
+        versions = self._versions(table)
+        return self._commit(table, versions[-1]) if versions else None
+
+    def newest(self, table: str) -> Commit | None:
+        """The record of the last finished version, released or not."""
+        names = [n for n in files.list_names(self.spark, self._dir(table)) if n.endswith(".commit")]
+        return self._commit(table, names[-1].removesuffix(".commit")) if names else None
+
     def status(self, table: str) -> str:
         """'finished', 'partial' (uncommitted data only) or 'missing'."""
         names = files.list_names(self.spark, self._dir(table))
@@ -86,14 +113,12 @@ class Warehouse:
         return "partial" if names else "missing"
 
     def read(self, table: str) -> DataFrame:
-        c = self.commit_of(table)
-        if c is None:
-            raise FileNotFoundError(f"{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self._dir(table)}/{c.version}")
-
-    def store(
-        self, table: str, df: DataFrame, inputs: dict, as_of: _dt.date, check_key: bool, extra: dict | None = None
-    ) -> Commit:
+        versions = self._versions(table)
+        if not versions:
+            raise FileNotFoundError(f"{table} has no released version under {self.root}")
+        return self.spark.read.parquet(*(f"{self._dir(table)}/{v}" for v in versions))
+
+    def store(self, table: str, df: DataFrame, inputs: dict, as_of: _dt.date, check_key: bool) -> Commit:
         """Write a new version, check its key, then commit it."""
         version = files.new_run_id()
         path = f"{self._dir(table)}/{version}"
@@ -102,8 +127,9 @@ class Warehouse:
         if check_key:
             check_primary_key(stored, TABLE_KEYS[table], table)
         rows = stored.count()
-        rec = {"table": table, "version": version, "rows": rows, "inputs": inputs, "as_of": str(as_of), **(extra or {})}
+        rec = {"table": table, "version": version, "rows": rows, "inputs": inputs, "as_of": str(as_of)}
         files.write_json(self.spark, f"{path}.commit", rec)
+        self._own[table] = [version]
         return Commit(table, version, rows, inputs, str(as_of))
 
     def store_raw(self, table: str, df: DataFrame, overwrite: bool = False) -> DataFrame:
@@ -116,28 +142,29 @@ class Warehouse:
         """Store a table that isn't part of the build; return it."""
         if not overwrite and self.commit_of(table) is not None:
             raise WarehouseExists(f"{self.root} already holds {table}; pass overwrite=True")
-        self.store(table, df, {"source": "files"}, _run_date(self.spark, None), check_key=False)
+        with self._release():
+            self.store(table, df, {"source": "files"}, _run_date(self.spark, None), check_key=False)
         return self.read(table)
 
     # -- raw rows kept for refreshes ------------------------------------------
-    def _raw_records(self, table: str) -> list[dict]:
-        names = files.list_names(self.spark, self._dir(table))
-        commits = sorted(n for n in names if n.endswith(".commit"))
-        return [files.read_json(self.spark, f"{self._dir(table)}/{c}") for c in commits]
-
-    def read_raw_all(self, table: str) -> DataFrame:
-        """Every raw row the warehouse holds: the newest base snapshot plus
-        every batch appended after it."""
-        recs = self._raw_records(table)
-        bases = [i for i, r in enumerate(recs) if r.get("base")]
-        if not bases:
-            raise FileNotFoundError(f"{self.root} keeps no raw rows of {table}; rebuild it")
-        paths = [f"{self._dir(table)}/{r['version']}" for r in recs[bases[-1]:]]
-        return self.spark.read.parquet(*paths)
-
-    def _store_raw_rows(self, raw: RawTables, as_of: _dt.date, base: bool) -> None:
+    def _start(self, raw: RawTables, as_of: _dt.date) -> None:
+        """Begin a full build: keep the raw rows it is made from."""
+        run = files.new_run_id()
+        files.write_json(self.spark, f"{self.root}/builds/{run}.json", {"as_of": as_of})
         for name, df in raw.by_name().items():
-            self.store(name, df, {"source": "raw"}, as_of, check_key=False, extra={"base": base})
+            self.store(name, df, {"build": run}, as_of, check_key=False)
+
+    def _continue(self) -> bool:
+        """Take up the raw rows of the last full build, if it stored them all and nothing landed since."""
+        builds = files.list_names(self.spark, f"{self.root}/builds")
+        kept = {t: self.newest(t) for t in RAW_KEYS}
+        if not builds or any(c is None or f"{c.inputs.get('build')}.json" != builds[-1] for c in kept.values()):
+            return False
+        self._own |= {t: [c.version] for t, c in kept.items()}
+        return True
+
+    def _stored_raw(self) -> tuple[RawTables, dict[str, str]]:
+        return RawTables(*map(self.read, RAW_KEYS)), {t: self._versions(t)[-1] for t in RAW_KEYS}
 
     def summary(self, tables: tuple[str, ...] = BUILD_ORDER) -> DataFrame:
         rows = []
@@ -153,7 +180,7 @@ class Warehouse:
         for name in TABLE_INPUTS[table]:
             if name in RAW_KEYS:
                 frames[name] = raw.table(name)
-                used[name] = "raw"
+                used[name] = versions.get(name, "raw")
             else:
                 frames[name] = self.read(name)
                 used[name] = versions[name]
@@ -182,18 +209,19 @@ class Warehouse:
         if strict:
             check_raw_keys_strict(raw)
         if not overwrite:
-            existing = [t for t in tables if self.commit_of(t) is not None]
+            existing = [t for t in tables if self.newest(t) is not None]
             if existing:
                 raise WarehouseExists(f"{self.root} already holds {', '.join(existing)}; pass overwrite=True")
         needed = _closure(tables)
-        if set(tables) == set(BUILD_ORDER):
-            self._store_raw_rows(raw, as_of, base=True)
-            raw = RawTables(*[self.read_raw_all(t) for t in RAW_KEYS])
         versions: dict[str, str] = {}
-        for t in BUILD_ORDER:
-            if t in needed:
-                done = None if overwrite or t in tables else self.commit_of(t)
-                versions[t] = (done or self._build(t, raw, as_of, versions)).version
+        with self._release():
+            if set(tables) == set(BUILD_ORDER):
+                self._start(raw, as_of)
+                raw, versions = self._stored_raw()
+            for t in BUILD_ORDER:
+                if t in needed:
+                    done = None if overwrite or t in tables else self.commit_of(t)
+                    versions[t] = (done or self._build(t, raw, as_of, versions)).version
         return self.summary(tuple(t for t in BUILD_ORDER if t in needed))
 
     # -- incremental refresh ---------------------------------------------------
@@ -205,14 +233,22 @@ class Warehouse:
         re-derived for the customers, devices, merchants and transactions the
         batch touches, and for every customer when the activity window's
         anchor or the run date moves; the fact is rewritten for the affected
-        transactions.  Each table is stored as a new checked version, so the
-        result equals a full build over all raw rows.
+        transactions.  Each table is stored as a new checked version, and all
+        are released together, so the result equals a full build over all raw
+        rows.  A refresh that was stopped is simply run again.
         """
-        as_of = _run_date(self.spark, as_of)
+        with self._release():
+            self._refresh(batch, _run_date(self.spark, as_of))
+        return self.summary()
+
+    def _refresh(self, batch: RawTables, as_of: _dt.date) -> None:
         old = {t: self.read(t) for t in BUILD_ORDER}
         old_as_of = self.commit_of("fe_customers").as_of
-        self._store_raw_rows(batch, as_of, base=False)
-        raw_all = {t: self.read_raw_all(t) for t in RAW_KEYS}
+        for t, df in batch.by_name().items():
+            before = self._versions(t)
+            self.store(t, df, {"batch": True}, as_of, check_key=False)
+            self._own[t] = before + self._own[t]
+        raw_all = {t: self.read(t) for t in RAW_KEYS}
         r = self.rules
         new: dict[str, DataFrame] = {}
 
@@ -295,34 +331,36 @@ class Warehouse:
             rows = build_table("fact_transactions", inputs, as_of, r)
             fact = _replace(old["fact_transactions"], rows, "transaction_id", hit)
         self._store_version("fact_transactions", fact, as_of)
-        return self.summary()
 
     def _store_version(self, table: str, df: DataFrame, as_of: _dt.date) -> None:
         self.store(table, df, {"refresh": True}, as_of, check_key=TABLE_LAYER[table] == "analytics")
 
     def resume(self, raw: RawTables, as_of: _dt.date | str | None = None) -> DataFrame:
-        """Complete a stopped build: keep finished tables whose inputs are
-        current, redo partial, missing and stale ones, then check keys."""
+        """Complete a stopped build: keep its finished tables, redo partial,
+        missing and stale ones, then check keys.
+
+        It goes on with the raw rows that the build stored.  `raw` is used if
+        it was stopped before it had them all.
+        """
         as_of = _run_date(self.spark, as_of)
-        if any(self.commit_of(t) is None for t in RAW_KEYS):
-            self._store_raw_rows(raw, as_of, base=True)  # a refresh re-stages keys from them
-        versions: dict[str, str] = {}
-        redone: set[str] = set()
-        for t in BUILD_ORDER:
-            c = self.commit_of(t)
-            keep = (
-                c is not None
-                and not any(i in redone for i in TABLE_INPUTS[t])
-                and all(c.inputs.get(i) == versions.get(i, "raw") for i in TABLE_INPUTS[t])
-                and (t not in AS_OF_TABLES or c.as_of == str(as_of))
-            )
-            if keep:
+        with self._release():
+            if not self._continue():
+                self._start(raw, as_of)
+            raw, versions = self._stored_raw()
+            for t in BUILD_ORDER:
+                c = self.newest(t)
+                keep = (
+                    c is not None
+                    and all(c.inputs.get(i) == versions[i] for i in TABLE_INPUTS[t])
+                    and (t not in AS_OF_TABLES or c.as_of == str(as_of))
+                )
+                if keep:
+                    self._own[t] = [c.version]
+                else:
+                    c = self._build(t, raw, as_of, versions)
                 versions[t] = c.version
-            else:
-                versions[t] = self._build(t, raw, as_of, versions).version
-                redone.add(t)
-        for t in LAYER_ANALYTICS:
-            check_primary_key(self.read(t), TABLE_KEYS[t], t)
+            for t in LAYER_ANALYTICS:
+                check_primary_key(self.read(t), TABLE_KEYS[t], t)
         return self.summary()
 
 
