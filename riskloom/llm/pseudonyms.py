@@ -21,10 +21,15 @@ _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-
 _IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 _YMD = r"(?<!\d)(?:19|20)\d\d[-/.](?:0[1-9]|1[0-2])[-/.](?:0[1-9]|[12]\d|3[01])(?!\d)"
 _DMY = r"(?<!\d)(?:0[1-9]|[12]\d|3[01])[-/.](?:0[1-9]|1[0-2])[-/.](?:19|20)\d\d(?!\d)"
+_MDY = r"(?<!\d)(?:0[1-9]|1[0-2])[-/.](?:1[3-9]|2\d|3[01])[-/.](?:19|20)\d\d(?!\d)"  # the day can't be a month
 _SSN = r"(?<!\d)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d)"
 _PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{11,13}(?!\d)"
-_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-_ANY = "|".join((_EMAIL, _IPV4, _YMD, _DMY, _SSN, _PHONE, _CARD))
+#: Usual layouts of cards.  Three digits after four groups of four are the end of a long card or a security code.
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+_USUAL = rf"(?:{_FOURS}(?:[ -]\d{{1,3}}(?![\w@%+-]|\.\w|[ /]\d))?|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{6}}[ -]\d{{13}}|\d{{13,19}})(?!\d)"
+#: Other layouts end before a usual one begins.
+_CARD = rf"(?<!\d)(?:{_USUAL}|\d(?:(?![ -]{_USUAL})[ -]?\d){{12,18}}(?!\d))"
+_ANY = "|".join((_EMAIL, _IPV4, _YMD, _DMY, _MDY, _SSN, _PHONE, _CARD))
 
 _DAY_0 = "DATE '1900-01-01'"
 _DAYS = (271, 270)  #: their product covers the days of 1900 to 2099
@@ -135,16 +140,25 @@ def _pseudonym(value: Column, key: str) -> Column:
 
     own = F.length(digits) - 10
     phone = F.concat(F.substr(digits, F.lit(1), own), _digits(F.substr(digits, own + 1), "phone", key))
-    body = _digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
-    card = F.transform(F.array(body), lambda x: F.concat(x, ((10 - _check_sum(x, True) % 10) % 10).cast("string")))[0]
+
+    def card(own: Column) -> Column:
+        digits = F.regexp_replace(own, "[^0-9]", "")
+        body = _digits(F.substr(digits, F.lit(1), F.length(digits) - 1), "card", key)
+        new = F.transform(F.array(body), lambda x: F.concat(x, ((10 - _check_sum(x, True) % 10) % 10).cast("string")))[0]
+        return F.replace(value, own, _filled(own, new))
+
+    # Numbers beside a card may look like a part of it; the check digit tells.
+    parts = F.array(F.regexp_extract(value, f"^{_FOURS}", 0), value, F.regexp_extract(value, r"(?<=^\d{6}[ -])\d{13}$", 0))
+    cards = F.filter(parts, lambda x: (x != "") & (_check_sum(F.regexp_replace(x, "[^0-9]", ""), False) % 10 == 0))
     return (
         F.when(value.contains("@"), _email(value, key))
         .when(whole(_IPV4), address)
         .when(whole(_YMD), date(join((1, 4), (5, 2), (7, 2)), "yyyyMMdd"))
         .when(whole(_DMY), date(join((5, 4), (3, 2), (1, 2)), "ddMMyyyy"))
+        .when(whole(_MDY), date(join((5, 4), (1, 2), (3, 2)), "MMddyyyy"))
         .when(whole(_SSN), _filled(value, F.transform(F.array(ssn), ssn_text)[0]))
         .when(whole(_PHONE), _filled(value, phone))
-        .when(_check_sum(digits, False) % 10 == 0, _filled(value, card))
+        .otherwise(F.get(F.transform(F.slice(cards, 1, 1), card), F.lit(0)))
     )
 
 
