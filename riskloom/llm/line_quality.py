@@ -4,7 +4,7 @@ A line fails as
 
 * punctuation: marks other than those of plain prose come more than once in two words,
 * navigation: one word in five or more is a separator, as in menus and breadcrumbs,
-* boilerplate: it has a phrase of legal, cookie or sharing notices, or repeats an earlier line.
+* boilerplate: one word in ten or more is in a phrase of legal, cookie or sharing notices, or it repeats an earlier line.
 
 A text is rejected if under half of its characters in words are left, or if its
 measures fail: under 50 words, or over half of them in repeated three-word runs.
@@ -77,10 +77,14 @@ def _judge(text: pa.Array) -> list[pa.Array]:
 
     single = found.starts[found.ends - found.starts == 1]
     separators = single[np.isin(data[single], list(_SEPARATORS))]
-    notices = [m.start() for m in BOILERPLATE.finditer(W.lower(data).tobytes())]
+    notices = np.array([m.span() for m in BOILERPLATE.finditer(W.lower(data).tobytes())], np.int64).reshape(-1, 2)
+    opens = np.searchsorted(found.starts, notices[:, 0], "right") - 1
+    closes = np.searchsorted(found.starts, notices[:, 1])
+    depth = np.bincount(opens, minlength=len(of) + 1) - np.bincount(closes, minlength=len(of) + 1)
+    noticed = found.starts[np.cumsum(depth)[:-1] > 0]
     bad = earlier | (2 * per_line(np.flatnonzero(_MARKS[data])) > line_words + 2)
     bad |= 5 * per_line(separators) >= np.maximum(line_words, 5)
-    bad[np.searchsorted(starts, np.array(notices, np.int64), "right") - 1] = True
+    bad |= 10 * per_line(noticed) >= np.maximum(line_words, 1)
     bad &= line_words > 0
 
     line_chars = per_line(chars)
