@@ -27,7 +27,7 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CONTEXT = re.compile(
-    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?\x20{0,4}[:=]\x20{0,4}["']?([^\s"'<>,;]{6,})""", re.A
+    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?)["']?[\x20\t]*+[:=][\x20\t]*+["']?([^\s"'<>,;]{6,})""", re.A
 )
 
 #: Words that passwords often use, most frequent first.
