@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_COST = 10.0
-_LONGEST = 128  #: characters of a value that are costed; each further one costs brute force
 
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -38,7 +37,7 @@ killer george charlie andrew michelle love jessica pepper daniel joshua maggie g
 company server database system manager office london orange purple silver golden yellow flower angel lucky happy money
 """.split()
 _RANK = {w: math.log10(k + 2) for k, w in enumerate(COMMON)}
-_LONGEST_WORD = max(map(len, COMMON))
+_REACH = max(12, *map(len, COMMON))  #: characters of the longest pattern, other than runs of one character
 #: Rows of a keyboard, the alphabet and the digits: a walk along one is easy to guess.
 _ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789"]
 _NEXT = {a + b for row in _ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
@@ -66,29 +65,31 @@ def _span_cost(value: str, plain: str, i: int, j: int) -> float | None:
 
 
 def guess_cost(value: str) -> float:
-    """The least number of guesses that find a value, as a power of ten."""
+    """The least number of guesses that find a value, as a power of ten; from MIN_COST on, a lower bound of it."""
     each = math.log10(sum(n for kind, n in _SETS if kind.search(value)) or 1)
-    rest, value = max(0, len(value) - _LONGEST), value[:_LONGEST]
     plain = value.lower()
-    best = [0.0]
+    best, run = [0.0], 0
     for j in range(1, len(value) + 1):
+        if plain[j - 1] != plain[run]:
+            run = j - 1
         least = best[j - 1] + each
-        for i in range(max(0, j - max(12, _LONGEST_WORD)), j - 2):
-            if (cost := _span_cost(value, plain, i, j)) is not None:
-                least = min(least, best[i] + cost)
-        # A run of one character may be longer than other patterns.
-        i = j - 1
-        while i and plain[i - 1] == plain[j - 1]:
-            i -= 1
-        if j - i > 12:
+        # A run of one character may be longer than other patterns, and one of those may take its first characters.
+        for i in range(run, min(run + _REACH, j - _REACH)):
             least = min(least, best[i] + 1.5 + math.log10(j - i))
+        if j - run <= 2 * _REACH:  # further inside a run, nothing is cheaper than the run
+            for i in range(max(0, j - _REACH), j - 2):
+                if (cost := _span_cost(value, plain, i, j)) is not None:
+                    least = min(least, best[i] + cost)
         best.append(least)
+        # Every longer cut goes on from one of these places.
+        if (bound := min(best[-_REACH:] + best[run : run + _REACH])) >= MIN_COST:
+            best[-1] = bound
+            break
     # The same block again costs only the number of times.
-    for size in range(2, len(value) // 2 + 1):
+    for size in range(2, min(len(value) // 2, len(best) - 1) + 1):
         if len(value) % size == 0 and value == value[:size] * (len(value) // size):
-            best[-1] = min(best[-1], best[size] + math.log10(len(value) // size))
-            break
-    return best[-1] + each * rest
+            return min(best[-1], best[size] + math.log10(len(value) // size))
+    return best[-1]
 
 
 def secret_spans(text: str | None) -> list[tuple[int, str, int]]:
