@@ -2,15 +2,17 @@
 
 Latent states emit word classes, and a class emits its words by their counts:
 
-    P(text) = sum over state paths of  product of P(state | last state) * P(class | state) * P(word | class)
+    P(text) = sum over state paths of  product of P(state | last state) * P(class | state) * P(word | class, state)
 
 The most frequent words are classes of their own; the others share a class if they end alike.
+Every word of the training texts has expected counts by state, so the model grows with the vocabulary.
 One class closes each text.  Unknown words take the share that each class keeps for them.
 
 Texts are stored in blocks of a few megabytes.  Words are counted over the corpus
 by joining each block's distinct words, not every word, and each block gets its counts back the same way.
 Each Baum-Welch round is one pass: tasks return expected counts for their blocks,
-which are summed by class.  Training cuts texts into stretches of 64 words, so
+which are summed by class, and by word in shards of the vocabulary.  Each block then gets back
+the shares of the states in its own words, in half precision.  Training cuts texts into stretches of 64 words, so
 that thousands run side by side; scoring is exact over whole texts: each stretch gives the scaled matrix that leads from
 any state before it to any state after it, and the matrices of a text are multiplied in order.
 
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import words as W
-from riskloom.operators.lineage import materialize
+from riskloom.sources import files
 
 STATES = 6
 ROUNDS = 4
@@ -39,23 +41,26 @@ STRETCH = 64
 SEED_WORDS = 400_000  #: words of the sample that gives the first parameters, in about so many rounds
 SEED_ROUNDS = 25
 BLOCK_BYTES = 4 << 20
+SHARD_WORDS = 2_000_000  #: distinct words of blocks that one shard of the vocabulary sums, about
 _ADDED = 0.1  #: to each count
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _END = np.uint64(0xE2D)  # stands for the closing token among hashes of words
 _BLOCK = "block long, doc_ids binary, missing binary, sizes binary, train binary, words binary, hashes binary, counts binary, endings binary"
+_PACKED = ("words", "counts", "endings")
 _WORDS = "block long, place long, hash long, n long, ending int"
 
 
 def _pack(x: np.ndarray) -> bytes:
     """Numbers by byte, all lowest ones first, compressed: small numbers leave runs of zeros."""
-    data = np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T.tobytes()
+    data = np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.dtype.itemsize).T.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,8 +93,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = part.column("doc_id")
             key = (TaskContext.get().partitionId() << 32) + number
             number += 1
-            values = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sizes, train, None, distinct, counts, np.concatenate(endings)[first]]
-            yield pa.RecordBatch.from_arrays([pa.array([key]), *(pa.array([_pack(place) if v is None else np.ascontiguousarray(v).tobytes()], pa.binary()) for v in values)], names=names)
+            values = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), sizes, train, place, distinct, counts, np.concatenate(endings)[first]]
+            yield pa.RecordBatch.from_arrays([pa.array([key]), *(pa.array([_pack(v) if name in _PACKED else np.ascontiguousarray(v).tobytes()], pa.binary()) for name, v in zip(names[1:], values))], names=names)
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,22 +102,48 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, hashes, counts, endings in zip(*(batch.column(c).to_pylist() for c in ("block", "hashes", "counts", "endings"))):
             hashes = np.frombuffer(hashes, np.int64)
             columns = [pa.array(np.full(len(hashes), key)), pa.array(np.arange(len(hashes))), pa.array(hashes)]
-            columns += [pa.array(np.frombuffer(counts, np.int32).astype(np.int64)), pa.array(np.frombuffer(endings, np.int32))]
+            columns += [pa.array(_unpack(counts, np.int32).astype(np.int64)), pa.array(_unpack(endings, np.int32))]
             yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in _WORDS.split(", ")])
 
 
+def _store(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """The table, stored in a new folder, and that folder.  Its shuffle files go at once, as every round has some."""
+    spark, path = df.sparkSession, files.fresh_folder(df.sparkSession, purpose)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.parquet(path), path
+
+
 class Model:
     """Start, transition and emission probabilities of the states."""
 
-    def __init__(self, start: np.ndarray, middle: np.ndarray, step: np.ndarray, emit: np.ndarray):
+    def __init__(self, start: np.ndarray, middle: np.ndarray, step: np.ndarray, emit: np.ndarray, mix: np.ndarray | None = None, kept: float = 1.0):
         self.start, self.middle, self.step, self.emit = start, middle, step, emit  # emit: class by state
+        self.mix, self.kept = mix, kept  # P(state | class), and the part of it that counts give
 
     @classmethod
     def from_counts(cls, start: np.ndarray, middle: np.ndarray, step: np.ndarray, emit: np.ndarray) -> Model:
         total = emit.sum(axis=1, keepdims=True) + 1e-3
         emit = emit + total / total.sum()  # each state keeps about one count for what the whole corpus has
         norm = lambda x: (x + 1e-3) / (x + 1e-3).sum(axis=-1, keepdims=True)
-        return cls(norm(start), norm(middle), norm(step), emit / emit.sum(axis=0))
+        return cls(norm(start), norm(middle), norm(step), emit / emit.sum(axis=0), emit / emit.sum(axis=1, keepdims=True), total.sum() / (total.sum() + emit.shape[1]))
+
+    def with_words(self, own: np.ndarray, n: np.ndarray, shares: np.ndarray | None) -> Model:
+        """The model with a row more for each word of a block: its class, its count, and the shares of the states in that.
+
+        A row is P(class | state) * P(word | class, state) / P(word | class).  Each word's counts are smoothed
+        as those of its class are, and take _ADDED from the class, so the words of a class sum to one in every state.
+        """
+        emit = self.emit[own]
+        if shares is not None:
+            n, mix = n[:, None], self.mix[own]
+            smooth = self.kept * shares + (1 - self.kept) / shares.shape[1]
+            emit = emit * (n * smooth + _ADDED * mix) / ((n + _ADDED) * mix)
+        return Model(self.start, self.middle, self.step, np.vstack([self.emit, emit]))
 
 
 def _stretches(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,7 +174,6 @@ def expected_counts(model: Model, classes: np.ndarray, sizes: np.ndarray) -> tup
         x = (first if t == 0 else forward[-1][:n] @ step) * emit[rows[t, :n]]
         scale.append(x.sum(axis=1, keepdims=True))
         forward.append(x / scale[-1])
-    counts = np.zeros((len(emit), states))
     moves = np.zeros((states, states))
     after = np.ones((0, states), np.float32)
     for t in range(len(forward) - 1, -1, -1):
@@ -153,10 +183,11 @@ def expected_counts(model: Model, classes: np.ndarray, sizes: np.ndarray) -> tup
             back[:m] = after @ step.T
             moves += forward[t][:m].T @ after
         here = forward[t] * back
-        for k in range(states):
-            counts[:, k] += np.bincount(rows[t, :n], here[:, k], minlength=len(emit))
+        forward[t] = here
         after = emit[rows[t, :n]] * back / scale[t]
     begin = nth == 0
+    at, every = rows[rows >= 0], np.concatenate(forward)
+    counts = np.stack([np.bincount(at, x, minlength=len(emit)) for x in every.T], axis=1)
     return here[begin].sum(axis=0), here[~begin].sum(axis=0), moves * model.step, counts, sum(float(np.log(x).sum()) for x in scale)
 
 
@@ -190,8 +221,35 @@ def log_likelihoods(model: Model, classes: np.ndarray, sizes: np.ndarray) -> np.
     return out
 
 
-def _trained(blocks: DataFrame, classes: int, seed: int) -> Model:
-    """Baum-Welch over all training texts, from parameters that a small sample gives."""
+def _sum_words(table: pa.Table) -> pa.Table:
+    """For each block, the shares of the states in its words of one shard, over all blocks."""
+    parts = [[_unpack(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("hashes", np.int64), ("counts", np.int32), ("shares", np.float16))]
+    hashes, n, shares = map(np.concatenate, parts)
+    _, word = np.unique(hashes, return_inverse=True)
+    total = np.bincount(word, n)
+    shares = shares.reshape(-1, STATES)
+    mean = np.stack([np.bincount(word, n * shares[:, k]) / total for k in range(STATES)], axis=1)
+    mean = (mean / mean.sum(axis=1, keepdims=True)).astype(np.float16)
+    out = [_pack(mean[w].ravel()) for w in np.split(word, np.cumsum([len(x) for x in parts[0]])[:-1])]
+    return pa.table({"block": table.column("block"), "part": pa.array([{"shard": k, "shares": x} for k, x in zip(table.column("shard").to_pylist(), out)], _PART)})
+
+
+def _block_model(model: Model, row: dict) -> Model:
+    """The model with the words of a block, whose shares come in shards by ascending hash."""
+    own, n = _unpack(row["word_classes"], np.int16), _unpack(row["word_counts"], np.int64)
+    parts = sorted(row.get("parts") or [], key=lambda x: x["shard"])
+    shares = np.concatenate([_unpack(x["shares"], np.float16) for x in parts]).reshape(-1, STATES).astype(float) if parts else None
+    return model.with_words(own, n, shares)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _trained(blocks: DataFrame, classes: int, seed: int) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all training texts, from parameters that a small sample gives; and the blocks with their words' shares."""
     rows = blocks.where("sample is not null").orderBy(F.xxhash64("block")).limit(64).select("sample", "sample_sizes").collect()
     sample, sizes = (np.concatenate([np.frombuffer(r[k], kind) for r in rows] or [np.zeros(0, kind)]) for k, kind in enumerate((np.int16, np.int32)))
     rng = np.random.default_rng(seed)
@@ -202,28 +260,53 @@ def _trained(blocks: DataFrame, classes: int, seed: int) -> Model:
     for _ in range(SEED_ROUNDS if len(sample) else 0):
         model = Model.from_counts(*expected_counts(model, sample, sizes)[:4])
 
-    columns = ", ".join(f"s{k} double" for k in range(STATES))
+    shards = int((blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARD_WORDS) + 1
+    edges = np.array([(k << 64) // shards - (1 << 63) for k in range(1, shards)], np.int64)
+    states = [f"s{k}" for k in range(STATES)]
+    schema = "shard int, block long, hashes binary, counts binary, shares binary, row long, " + ", ".join(f"{c} double" for c in states)
+    names = [x.split()[0] for x in schema.split(", ")]
+    blocks = blocks.drop("sample", "sample_sizes", "distinct")
+    ready, last = blocks, None
     for _ in range(ROUNDS):
 
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros((classes + STATES + 2, STATES))
-            for batch in batches:
-                for own, sizes, train in zip(*(batch.column(c).to_pylist() for c in ("classes", "sizes", "train"))):
-                    own, sizes, train = _unpack(own, np.int16), np.frombuffer(sizes, np.int64), np.frombuffer(train, bool)
-                    if train.any():
-                        start, middle, moves, emitted, _ = expected_counts(model, own[np.repeat(train, sizes)], sizes[train])
-                        total += np.vstack([emitted, moves, start, middle])
+            for row in _rows(batches):
+                units, sizes, train = _unpack(row["units"], np.int32), np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["train"], bool)
+                hashes, own = _unpack(row["word_hashes"], np.int64), _unpack(row["word_classes"], np.int16)
+                emitted = np.zeros((classes + len(own), STATES))
+                if train.any():
+                    start, middle, moves, emitted, _ = expected_counts(_block_model(model, row), units[np.repeat(train, sizes)], sizes[train])
+                    by_class = emitted[:classes] + np.stack([np.bincount(own, x, minlength=classes) for x in emitted[classes:].T], axis=1)
+                    total += np.vstack([by_class, moves, start, middle])
+                if not len(own):
+                    continue
+                words = emitted[classes:]
+                n = words.sum(axis=1)
+                shares = (words / np.maximum(n, 1e-9)[:, None]).astype(np.float16)
+                bounds = [0, *np.searchsorted(hashes, edges), len(hashes)]
+                cuts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+                columns = [[k for k, _ in cuts], [row["block"]] * len(cuts), *([_pack(x[c].ravel()) for _, c in cuts] for x in (hashes, np.rint(n).astype(np.int32), shares))]
+                arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 3))]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(cuts), pa.int64()), *[pa.nulls(len(cuts), pa.float64())] * STATES], names=names)
             used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x) for x in total[used].T)], names=["row", *(f"s{k}" for k in range(STATES))])
+            empty = [pa.nulls(len(used), kind) for kind in (pa.int32(), pa.int64(), *[pa.binary()] * 3)]
+            yield pa.RecordBatch.from_arrays([*empty, pa.array(used), *(pa.array(x) for x in total[used].T)], names=names)
 
-        parts = blocks.select("classes", "sizes", "train").mapInArrow(count, f"row long, {columns}")
-        sums = parts.groupBy("row").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES))).toPandas()
+        counted, folder = _store(ready.mapInArrow(count, schema), "expected-counts")
+        if last:
+            files.remove_folder(blocks.sparkSession, last)
+        sums = counted.where("row is not null").groupBy("row").agg(*(F.sum(c).alias(c) for c in states)).toPandas()
         if not len(sums):
-            break
+            return model, blocks
         total = np.zeros((classes + STATES + 2, STATES))
         total[sums["row"]] = sums.drop(columns="row").to_numpy()
         model = Model.from_counts(total[-2], total[-1], total[classes:-2], total[:classes])
-    return model
+        parts = counted.where("shard is not null").select("shard", "block", "hashes", "counts", "shares")
+        parts, last = _store(parts.groupBy("shard").applyInArrow(_sum_words, "block long, part struct<shard: int, shares: binary>"), "word-shares")
+        files.remove_folder(blocks.sparkSession, folder)
+        ready = blocks.join(parts.groupBy("block").agg(F.collect_list("part").alias("parts")), "block", "left")
+    return model, ready
 
 
 def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", seed: int = 1) -> DataFrame:
@@ -233,9 +316,9 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     are log10 probabilities: `score` the model's, `base_score` that of words drawn by their counts alone.
     """
     docs = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{train}`"), F.lit(False)).alias("train"))
-    stored = materialize(docs.mapInArrow(_blocks, _BLOCK), "blocks")
+    stored, blocks_folder = _store(docs.mapInArrow(_blocks, _BLOCK), "blocks")
     words = stored.select("block", "hashes", "counts", "endings").mapInArrow(_vocabulary, _WORDS)
-    counts = materialize(words.groupBy("hash").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).where("n > 0"), "counts")
+    counts, counts_folder = _store(words.groupBy("hash").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).where("n > 0"), "counts")
 
     end = int(_END)
     often = counts.where(F.col("hash") != end).orderBy(F.desc("n"), "hash").limit(FREQUENT).unionByName(counts.where(F.col("hash") == end)).toPandas()
@@ -259,7 +342,7 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
         for batch in batches:
             for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
                 row = {name: row.column(name)[0] for name in row.schema.names}
-                hashes, ending = (np.frombuffer(row[c].as_buffer(), k) for c, k in (("hashes", np.int64), ("endings", np.int32)))
+                hashes, ending = np.frombuffer(row["hashes"].as_buffer(), np.int64), _unpack(row["endings"].as_py(), np.int32)
                 n, of = np.zeros(len(hashes), np.int64), ending + 1 + FREQUENT
                 if row["w"].is_valid:
                     w = row["w"].values.to_numpy()
@@ -276,30 +359,38 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
                 sums = [np.add.reduceat(x[place], first) for x in (base, inner, (n > 0).astype(np.int64))]
                 # A bounded part of each block may serve as a sample of whole training texts.
                 some = train & (np.cumsum(sizes * train) <= SEED_WORDS // 64)
-                own = of.astype(np.int16)[place]
-                values = [_pack(own), *(v.tobytes() for v in (*sums, own[np.repeat(some, sizes)], sizes[some].astype(np.int32)))]
+                # Known words outside the frequent ones have rows of their own behind the classes, by ascending hash.
+                words = np.flatnonzero((n > 0) & (of > FREQUENT))
+                words = words[np.argsort(hashes[words])]
+                unit = of.astype(np.int32)
+                unit[words] = classes + np.arange(len(words))
+                own = of.astype(np.int16)[place[np.repeat(some, sizes)]]
+                values = [_pack(x) for x in (unit[place], hashes[words], of[words].astype(np.int16), n[words])]
+                values += [len(words), *(v.tobytes() for v in (*sums, own, sizes[some].astype(np.int32)))]
                 out = [row["block"].as_py(), *(row[c].as_py() for c in ("doc_ids", "missing", "sizes", "train")), *values]
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in out], names=_CLASSED)
 
-    schema = ", ".join(f"{c} {'long' if c == 'block' else 'binary'}" for c in _CLASSED)
+    schema = ", ".join(f"{c} {'long' if c in ('block', 'distinct') else 'binary'}" for c in _CLASSED)
     joined = stored.drop("counts").join(found, "block", "left")
-    ready = materialize(joined.mapInArrow(classify, schema), "classed-blocks")
-    model = _trained(ready, classes, seed)
+    ready, _ = _store(joined.mapInArrow(classify, schema), "classed-blocks")
+    for folder in (blocks_folder, counts_folder):
+        files.remove_folder(docs.sparkSession, folder)
+    model, ready = _trained(ready, classes, seed)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                read = lambda c, kind: np.frombuffer(row[c], kind)
-                sizes = read("sizes", np.int64)
-                whole = log_likelihoods(model, _unpack(row["classes"], np.int16), sizes) / np.log(10) + read("inner", float)
-                ids = pa.array(read("doc_ids", np.int64), mask=read("missing", bool))
-                columns = [read("train", bool), sizes, read("known", np.int64), np.full(len(sizes), total), read("base", float), whole]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=_SCORED)
-
-    return ready.drop("sample", "sample_sizes").mapInArrow(
+        for row in _rows(batches):
+            read = lambda c, kind: np.frombuffer(row[c], kind)
+            sizes = read("sizes", np.int64)
+            whole = log_likelihoods(_block_model(model, row), _unpack(row["units"], np.int32), sizes) / np.log(10) + read("inner", float)
+            ids = pa.array(read("doc_ids", np.int64), mask=read("missing", bool))
+            columns = [read("train", bool), sizes, read("known", np.int64), np.full(len(sizes), total), read("base", float), whole]
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=_SCORED)
+
+    return ready.mapInArrow(
         score, "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 
-_CLASSED = ["block", "doc_ids", "missing", "sizes", "train", "classes", "base", "inner", "known", "sample", "sample_sizes"]
+_CLASSED = ["block", "doc_ids", "missing", "sizes", "train", "units", "word_hashes", "word_classes", "word_counts", "distinct", "base", "inner", "known", "sample", "sample_sizes"]
+_PART = pa.struct([("shard", pa.int32()), ("shares", pa.binary())])
 _SCORED = ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

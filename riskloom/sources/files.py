@@ -95,3 +95,9 @@ def shared_scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the shared checkpoint folder."""
     return f"{shared_scratch_root(spark)}/riskloom/{purpose}-{new_run_id()}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run got from `fresh_folder` and filled."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

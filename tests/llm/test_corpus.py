@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskloom.llm.hidden_markov import STRETCH, Model, log_likelihoods, score_texts
+from riskloom.llm.hidden_markov import FREQUENT, STRETCH, Model, log_likelihoods, score_texts
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.prefix_tokens import PrefixCounter, count_prefixes, token_budget
 from riskloom.llm.source_mix import mixed_texts, permuted, plan_mix, taken_parts, targets
@@ -116,6 +116,31 @@ def test_forward_recursion_sums_all_paths():
     assert got == pytest.approx([np.log(total), log + np.log(x.sum())])
 
 
+def test_states_know_rare_words(spark):
+    # Made-up texts on two subjects.  Their rare words end alike; only the common ones beside them tell the subjects apart.
+    rng = random.Random(4)
+    rare = [[f"{side}{k}ing" for k in range(400)] for side in "pq"]
+    rows = []
+    for k in range(200):
+        words = rng.choices(rare[k % 2], k=30) + rng.choices("abcdefgh" if k % 2 else "stuvwxyz", k=30)
+        rows.append((k, " ".join(rng.sample(words, 60)), True))
+    rows += [(1000 + k, " ".join(f"other{w}" for w in range(FREQUENT - 16)), True) for k in range(30)]
+    rows += [(2000 + k, " ".join(rng.choices(rare[k % 2], k=60)), False) for k in range(20)]
+    rows += [(3000 + k, " ".join(rng.choice(rare[w % 2]) for w in range(60)), False) for k in range(20)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "train").where("not train")
+    gain = {r.mixed: r.gain for r in scored.groupBy((F.col("doc_id") >= 3000).alias("mixed")).agg(F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens")).alias("gain")).collect()}
+    assert gain[False] > gain[True] + 0.1
+
+
+def test_words_of_a_class_sum_to_one_in_every_state():
+    rng = np.random.default_rng(3)
+    n, shares = np.array([1, 5, 20]), rng.dirichlet(np.ones(2), 3)
+    emitted = np.stack([n @ shares, [7.0, 2.0]])  # the words' class, and another one
+    model = Model.from_counts(np.ones(2), np.ones(2), np.ones((2, 2)), emitted)
+    words = model.with_words(np.zeros(3, int), n, shares).emit[2:] * ((n + 0.1) / (n.sum() + 0.4))[:, None]
+    assert words.sum(axis=0) + model.emit[0] * 0.1 / (n.sum() + 0.4) == pytest.approx(model.emit[0], rel=1e-3)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, odd_docs, no_docs):
     # Made-up texts in two vocabularies, which latent states should tell apart.
     rng = random.Random(1)
