@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.hidden_markov import score_texts
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.line_quality import clean_lines
+from riskloom.llm.periodic_runs import collapse_runs
 from riskloom.llm.phrase_index import contaminated, find_phrases
 from riskloom.llm.prefix_tokens import count_prefixes, token_budget
 from riskloom.llm.pseudonyms import pseudonymise
@@ -124,3 +125,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").withColumn("train", F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
     scored = score_texts(docs, "train")
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The repeating stretches of each document: their number, the longest, and digests of all and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = collapse_runs(docs).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
