@@ -22,6 +22,7 @@ from riskloom.llm.pseudonyms import pseudonymise
 from riskloom.llm.secret_guess import find_secrets
 from riskloom.llm.sentence_spans import remove_repeated_passages
 from riskloom.llm.source_mix import plan_mix, taken_parts
+from riskloom.llm.token_alignment import align_tokens, vocabulary_size, weigh_links
 from riskloom.llm.token_archive import read_archive, write_archive
 from riskloom.sources.files import fresh_folder
 
@@ -138,3 +139,16 @@ def run_summary(docs: DataFrame) -> DataFrame:
         period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str, byte_bpe: str | None = None, piece_model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its matches are in all.
+
+    They default to byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    byte_bpe = byte_bpe or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    piece_model = piece_model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, folder, "documents"), byte_bpe, piece_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = weigh_links(aligned.select("*", digest).drop("groups"), vocabulary_size(piece_model))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
