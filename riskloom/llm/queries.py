@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.hidden_markov import score_texts
 from riskloom.llm.jaccard_join import similar_texts
+from riskloom.llm.language_codes import identify_languages
 from riskloom.llm.line_quality import clean_lines
 from riskloom.llm.periodic_runs import collapse_runs
 from riskloom.llm.phrase_index import contaminated, find_phrases
@@ -152,3 +153,10 @@ def token_alignment(spark: SparkSession, folder: str, byte_bpe: str | None = Non
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     found = weigh_links(aligned.select("*", digest).drop("groups"), vocabulary_size(piece_model))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of the labelled ones."""
+    train = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    found = identify_languages(_table(spark, folder, "documents"), train)
+    return found.select("doc_id", (~F.col("train")).alias("held_out"), F.col("language").alias("lang_pred"), "score", "second", "ambiguous")
