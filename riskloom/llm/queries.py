@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     taken = taken_parts(placed, slots).groupBy("doc_id", "content").agg(F.sum(words).alias("taken"))
     same = F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("p.content").eqNullSafe(F.col("t.content"))
     return placed.alias("p").join(taken.alias("t"), same, "left").select(
-        "p.doc_id", "p.source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "p.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "p.source"
     )
 
 
@@ -107,8 +107,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return docs.select(
-        "doc_id", count("assign"), count("access"), count("hex"), count("guess"),
-        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), count("guess"),
     )
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, compress
 from operator import itemgetter
 
@@ -36,8 +37,8 @@ from tokenizers import Tokenizer
 from riskloom.llm import words as W
 from riskloom.operators.lineage import materialize
 
-BLOCK_BYTES = 4 << 20  #: text of one block; a longer text is a block of its own
-MOST_CHUNKS = 500_000  #: distinct chunks that a task remembers
+BLOCK_BYTES = 2 << 20  #: text of one block; a longer text is a block of its own
+MOST_CHUNKS = 250_000  #: distinct chunks that a task remembers
 _JOINED = 1 << 16  #: characters of chunks encoded in one call
 
 # A chunk begins at a space after a character that isn't white space to either library. B writes a space as U+2581.
@@ -179,6 +180,12 @@ class Aligner:
         return counts, groups, np.repeat(text_of, n), self.links[np.repeat(self.first[flat], n) + nth]
 
 
+@lru_cache(1)
+def _aligner(byte_bpe: str, piece_model: str) -> Aligner:
+    """One for each worker process, so that its tasks share what it has learnt."""
+    return Aligner(byte_bpe, piece_model)
+
+
 def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
@@ -192,7 +199,7 @@ def align_tokens(docs: DataFrame, byte_bpe: str, piece_model: str, key: str = "d
     schema = T.StructType([docs.schema[key], *counts, T.StructField("groups", T.StringType()), *_PRIVATE])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_bpe, piece_model)
+        aligner = _aligner(byte_bpe, piece_model)
         n_pairs = len(aligner.sizes[0]) * len(aligner.sizes[1])
         for batch in batches:
             for piece in W.pieces(batch, text, BLOCK_BYTES):
