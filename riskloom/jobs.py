@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder of raw tables.
 
 A job reads the four raw tables (see `riskloom.sources.raw`), builds what it
-needs and returns a DataFrame.  Jobs that publish tables write them to
+needs and returns a DataFrame.  Jobs that only report also take a stored
+`Warehouse` in place of the folder, and then read its tables instead.  Jobs that publish tables write them to
 `target` (by default a new folder below the cluster's spark.checkpoint.dir)
 through the commit-marked `Warehouse` and return what was stored.
 """
@@ -21,14 +22,23 @@ from riskloom.plans import approx, fraud, quality, reports, signals
 from riskloom.plans.layers import BUILD_ORDER, RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
 from riskloom.plans.warehouse import Warehouse
+from riskloom.schemas import RAW_KEYS
 from riskloom.sources import files
 from riskloom.sources.raw import RawTables, read_raw
 
 DateLike = _dt.date | str | None
 
 
-def layers(spark: SparkSession, source: str, as_of: DateLike = None, rules: RiskRules = DEFAULT_RULES) -> RiskLayers:
-    """All derived tables of the raw tables under `source`, as lazy plans."""
+def layers(
+    spark: SparkSession, source: str | Warehouse, as_of: DateLike = None, rules: RiskRules = DEFAULT_RULES
+) -> RiskLayers:
+    """All derived tables of the raw tables under `source`, as lazy plans.
+
+    From a `Warehouse` they are its stored tables; what it lacks is derived from
+    those.  Features that depend on a run date keep the stored one unless `as_of` differs.
+    """
+    if isinstance(source, Warehouse):
+        return source.layers(resolve_as_of(as_of))
     return RiskLayers.from_source(spark, source, resolve_as_of(as_of), rules)
 
 
@@ -45,8 +55,11 @@ def transactions_with_merchant(lay: RiskLayers, rules: RiskRules = DEFAULT_RULES
     """Staged transactions with their merchant's fact columns (NULL if unknown).
 
     Equal, column for column, to the same columns of fact_transactions, without
-    computing customer, device or burst features the caller does not use.
+    computing customer, device or burst features the caller does not use.  A
+    stored fact is read as it is.
     """
+    if "fact_transactions" in lay.stored:
+        return lay.fact_transactions
     return lay.stg_transactions.join(merchant_labels(lay.stg_merchants, rules), "merchant_id", "left")
 
 
@@ -54,57 +67,58 @@ def _warehouse(spark: SparkSession, target: str | None, rules: RiskRules) -> War
     return Warehouse(spark, target or files.fresh_folder(spark, "warehouse"), rules)
 
 
-def _publish(spark, source, tables, target, as_of, rules, read) -> DataFrame:
+def _publish(spark, source, tables, target, as_of, rules, overwrite) -> DataFrame:
+    """Build and store `tables`; return the last of them."""
     wh = _warehouse(spark, target, rules)
-    wh.build(RawTables.load(spark, source), as_of=as_of, tables=tables)
-    return wh.read(read)
+    wh.build(RawTables.load(spark, source), as_of=as_of, overwrite=overwrite, tables=tables)
+    return wh.read(tables[-1])
 
 
 # -- staging -------------------------------------------------------------------
-def stage_customers(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def stage_customers(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Deduplicated, cleaned customers; stored as stg_customers."""
-    return _publish(spark, source, ("stg_customers",), target, None, rules, "stg_customers")
+    return _publish(spark, source, ("stg_customers",), target, None, rules, overwrite)
 
 
-def stage_devices(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def stage_devices(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Deduplicated, cleaned devices with repaired sightings; stored as stg_devices."""
-    return _publish(spark, source, ("stg_devices",), target, None, rules, "stg_devices")
+    return _publish(spark, source, ("stg_devices",), target, None, rules, overwrite)
 
 
-def stage_merchants(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def stage_merchants(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Deduplicated, cleaned merchants with the high-risk flag; stored as stg_merchants."""
-    return _publish(spark, source, ("stg_merchants",), target, None, rules, "stg_merchants")
+    return _publish(spark, source, ("stg_merchants",), target, None, rules, overwrite)
 
 
-def stage_transactions(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def stage_transactions(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Deduplicated, typed and cleaned transactions; stored as stg_transactions."""
-    return _publish(spark, source, ("stg_transactions",), target, None, rules, "stg_transactions")
+    return _publish(spark, source, ("stg_transactions",), target, None, rules, overwrite)
 
 
 # -- features and star schema ----------------------------------------------------
-def customer_features(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def customer_features(spark, source, as_of: DateLike = None, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Per-customer risk features, stored as fe_customers and dim_customers."""
-    return _publish(spark, source, ("dim_customers",), target, as_of, rules, "dim_customers")
+    return _publish(spark, source, ("dim_customers",), target, as_of, rules, overwrite)
 
 
-def device_features(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def device_features(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Per-device usage features, stored as fe_devices and dim_devices."""
-    return _publish(spark, source, ("dim_devices",), target, None, rules, "dim_devices")
+    return _publish(spark, source, ("dim_devices",), target, None, rules, overwrite)
 
 
-def merchant_features(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def merchant_features(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Per-merchant risk class and outcomes, stored as fe_merchants and dim_merchants."""
-    return _publish(spark, source, ("dim_merchants",), target, None, rules, "dim_merchants")
+    return _publish(spark, source, ("dim_merchants",), target, None, rules, overwrite)
 
 
-def transaction_features(spark, source, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def transaction_features(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Per-transaction burst count, switch flag and amount bucket; stored as fe_transactions."""
-    return _publish(spark, source, ("fe_transactions",), target, None, rules, "fe_transactions")
+    return _publish(spark, source, ("fe_transactions",), target, None, rules, overwrite)
 
 
-def fact_transactions(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
+def fact_transactions(spark, source, as_of: DateLike = None, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """The wide transaction fact with every entity's features, key-checked and stored."""
-    return _publish(spark, source, ("fact_transactions",), target, as_of, rules, "fact_transactions")
+    return _publish(spark, source, ("fact_transactions",), target, as_of, rules, overwrite)
 
 
 def build_risk_warehouse(
@@ -123,6 +137,20 @@ def resume_risk_warehouse(spark, source, target=None, as_of: DateLike = None, ru
     return _warehouse(spark, target, rules).resume(RawTables.load(spark, source), as_of=as_of)
 
 
+def publish_sql_tables(spark, source, target=None, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:
+    """Let SQL read the raw tables and all built ones by name; returns (schema_name, table_name, row_count).
+
+    The schemas are public, staging, features and analytics.  A `target` that isn't
+    a whole warehouse yet is built first.  Rebuilds and refreshes carry the names on.
+    """
+    wh = _warehouse(spark, target, rules)
+    if any(wh.commit_of(t) is None for t in (*RAW_KEYS, *BUILD_ORDER)):
+        wh.resume(RawTables.load(spark, source), as_of=as_of)
+    names = [name.split(".") for name in wh.publish().values()]
+    counts = [f"SELECT '{schema}' AS schema_name, '{table}' AS table_name, count(*) AS row_count FROM {schema}.{table}" for schema, table in names]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 # -- reports over staged transactions -----------------------------------------------
 def executive_summary(spark, source) -> DataFrame:
     return reports.executive_summary(layers(spark, source).stg_transactions)
@@ -281,6 +309,12 @@ def build_dashboards(spark, source, as_of: DateLike = None, target=None, overwri
     return wh.store_single("dashboard_figures", figures, overwrite)
 
 
+def _fraud_labels(spark, source) -> DataFrame:
+    if isinstance(source, Warehouse):
+        return source.read("stg_fraud_labels")
+    return fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports"))
+
+
 # -- confirmed fraud ------------------------------------------------------------------
 def stage_fraud_labels(spark, source, target=None, overwrite=False) -> DataFrame:
     """One label per disputed transaction; stored as stg_fraud_labels."""
@@ -297,13 +331,13 @@ def fraud_rate_by_signal(spark, source, as_of: DateLike = None, rules=DEFAULT_RU
         .join(lay.fe_customers.select("customer_id", "txn_frequency_bucket"), "customer_id", "left")
         .join(lay.fe_devices.select("device_id", "reused_device_flag"), "device_id", "left")
     )
-    return fraud.fraud_rate_by_signal(fact, fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports")), rules)
+    return fraud.fraud_rate_by_signal(fact, _fraud_labels(spark, source), rules)
 
 
 def unified_risk_view(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Activity, failures and confirmed fraud of every customer, device and merchant; stored as unified_risk."""
     lay = layers(spark, source, rules=rules)
-    labels = fraud.fraud_labels(read_raw(spark, source, "raw_fraud_reports"))
+    labels = _fraud_labels(spark, source)
     entities = {"customer": lay.stg_customers, "device": lay.stg_devices, "merchant": lay.stg_merchants}
     view = fraud.unified_risk_view(lay.stg_transactions, labels, entities, rules)
     return _warehouse(spark, target, rules).store_single("unified_risk", view, overwrite)
@@ -402,10 +436,16 @@ def check_orphan_references(spark, source) -> DataFrame:
     return quality.orphan_references(lay.stg_transactions, lay.stg_customers, lay.stg_devices, lay.stg_merchants)
 
 
+def _stored_tables(spark, source, wh: Warehouse, as_of, tables) -> dict[str, DataFrame]:
+    """These tables of a warehouse; those that it lacks are built."""
+    missing = tuple(t for t in tables if wh.commit_of(t) is None)
+    if missing:
+        wh.build(RawTables.load(spark, source), as_of=as_of, tables=missing)
+    return {t: wh.read(t) for t in tables}
+
+
 def _analytics_tables(spark, source, wh: Warehouse, as_of) -> dict[str, DataFrame]:
-    if wh.commit_of("fact_transactions") is None:
-        wh.build(RawTables.load(spark, source), as_of=as_of, tables=ANALYTICS_TABLES)
-    return {t: wh.read(t) for t in ANALYTICS_TABLES}
+    return _stored_tables(spark, source, wh, as_of, ANALYTICS_TABLES)
 
 
 def check_analytics_keys(spark, source, as_of: DateLike = None, target=None, rules=DEFAULT_RULES) -> DataFrame:
@@ -433,12 +473,9 @@ def preview_layer_tables(spark, source, as_of: DateLike = None, target=None, rul
     Staging and feature tables that `target` lacks are built.
     """
     wh = _warehouse(spark, target, rules)
-    tables = [t for t in BUILD_ORDER if t not in ANALYTICS_TABLES]
-    missing = tuple(t for t in tables if wh.commit_of(t) is None)
-    if missing:
-        wh.build(RawTables.load(spark, source), as_of=as_of, tables=missing)
+    stored = _stored_tables(spark, source, wh, as_of, [t for t in BUILD_ORDER if t not in ANALYTICS_TABLES])
     raw = {t: read_raw(spark, source, t) for t in ("raw_customers", "raw_devices", "raw_merchants")}
-    return quality.preview_layers(raw | {t: wh.read(t) for t in tables})
+    return quality.preview_layers(raw | stored)
 
 
 def preview_raw_transactions(spark, source, n: int = 5) -> DataFrame:

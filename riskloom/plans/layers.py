@@ -71,13 +71,20 @@ def build_table(
 
 
 class RiskLayers:
-    """All derived tables of one raw load, built lazily as DataFrames."""
+    """All derived tables of one raw load, built lazily as DataFrames.
 
-    def __init__(self, raw: RawTables, as_of: _dt.date | None = None, rules: RiskRules = DEFAULT_RULES):
+    `stored` gives tables that exist already, by name; only the others are derived.
+    """
+
+    def __init__(
+        self, raw: RawTables, as_of: _dt.date | None = None, rules: RiskRules = DEFAULT_RULES,
+        stored: dict[str, DataFrame] | None = None,
+    ):
         self.raw = raw
         self.as_of = as_of
         self.rules = rules
-        self._tables: dict[str, DataFrame] = {}
+        self.stored = stored or {}
+        self._tables: dict[str, DataFrame] = dict(self.stored)
 
     @classmethod
     def from_source(

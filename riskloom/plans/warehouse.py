@@ -23,14 +23,16 @@ import datetime as _dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.config import DEFAULT_RULES, RiskRules, resolve_as_of
 from riskloom.operators.keys import KeyViolation, check_primary_key, key_violations
-from riskloom.plans.layers import AS_OF_TABLES, BUILD_ORDER, TABLE_INPUTS, build_table
+from riskloom.plans import features as fe
+from riskloom.plans.layers import AS_OF_TABLES, BUILD_ORDER, TABLE_INPUTS, RiskLayers, build_table
 from riskloom.schemas import RAW_KEYS, TABLE_KEYS, TABLE_LAYER
 from riskloom.sources import files
 from riskloom.sources.raw import RawTables
@@ -46,6 +48,10 @@ SUMMARY_SCHEMA = T.StructType(
 
 RAW_LAYER = "raw"
 
+#: Schemas that SQL finds the tables in, by layer.
+SQL_SCHEMAS = {RAW_LAYER: "public", "staging": "staging", "features": "features", "analytics": "analytics"}
+PUBLISHED = "published"  #: marks a warehouse whose tables SQL can name
+
 
 class WarehouseExists(RuntimeError):
     """The target already holds committed tables and overwrite was not asked."""
@@ -73,20 +79,32 @@ class Warehouse:
     def _dir(self, table: str) -> str:
         return f"{self.root}/{TABLE_LAYER.get(table, RAW_LAYER)}/{table}"
 
+    def _last_release(self) -> dict:
+        names = files.list_names(self.spark, f"{self.root}/releases")
+        return files.read_json(self.spark, f"{self.root}/releases/{names[-1]}") if names else {"tables": {}, "asked": []}
+
     def released(self) -> dict[str, list[str]]:
         """The versions that make up each table, as of the last release."""
-        names = files.list_names(self.spark, f"{self.root}/releases")
-        return files.read_json(self.spark, f"{self.root}/releases/{names[-1]}") if names else {}
+        return self._last_release()["tables"]
 
     @contextmanager
-    def _release(self) -> Iterator[None]:
-        """Release the tables stored inside together, unless it fails."""
+    def _release(self, asked: tuple[str, ...] | None = None) -> Iterator[None]:
+        """Release the tables stored inside together, unless it fails.
+
+        `asked` are those the run is for, by default all.  The others are
+        steps on the way: readers see them only if they had no such table.
+        """
         self._own = {}
         try:
             yield
-            files.write_json(self.spark, f"{self.root}/releases/{files.new_run_id()}.json", self.released() | self._own)
+            last, asked = self._last_release(), asked or tuple(self._own)
+            new = {t: v for t, v in self._own.items() if t in asked or t not in last["tables"]}
+            release = {"tables": last["tables"] | new, "asked": sorted({*last["asked"], *asked})}
+            files.write_json(self.spark, f"{self.root}/releases/{files.new_run_id()}.json", release)
         finally:
             self._own = {}
+        if files.exists(self.spark, f"{self.root}/{PUBLISHED}"):
+            self.publish()
 
     def _versions(self, table: str) -> list[str]:
         return self._own.get(table) or self.released().get(table, [])
@@ -118,6 +136,13 @@ class Warehouse:
             raise FileNotFoundError(f"{table} has no released version under {self.root}")
         return self.spark.read.parquet(*(f"{self._dir(table)}/{v}" for v in versions))
 
+    def layers(self, as_of: _dt.date | None = None) -> RiskLayers:
+        """The stored tables as `RiskLayers`, without those of another run date if one is given."""
+        commits = {t: self.commit_of(t) for t in BUILD_ORDER}
+        fits = [t for t, c in commits.items() if c and (as_of is None or t not in AS_OF_TABLES or c.as_of == str(as_of))]
+        raw = RawTables(*(partial(self.read, t) for t in RAW_KEYS))
+        return RiskLayers(raw, as_of, self.rules, {t: self.read(t) for t in fits})
+
     def store(self, table: str, df: DataFrame, inputs: dict, as_of: _dt.date, check_key: bool) -> Commit:
         """Write a new version, check its key, then commit it."""
         version = files.new_run_id()
@@ -152,7 +177,7 @@ class Warehouse:
         run = files.new_run_id()
         files.write_json(self.spark, f"{self.root}/builds/{run}.json", {"as_of": as_of})
         for name, df in raw.by_name().items():
-            self.store(name, df, {"build": run}, as_of, check_key=False)
+            self.store(name, df, {"build": run, "origin": raw.origin(name)}, as_of, check_key=False)
 
     def _continue(self) -> bool:
         """Take up the raw rows of the last full build, if it stored them all and nothing landed since."""
@@ -174,13 +199,33 @@ class Warehouse:
                 rows.append((TABLE_LAYER[t], t, c.rows))
         return self.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
+    # -- SQL -----------------------------------------------------------------
+    def publish(self) -> dict[str, str]:
+        """Let SQL read the raw and all built tables as schema.table; return these names by table.
+
+        They are views over the released versions.  Every later release of this
+        warehouse moves them on to its own.
+        """
+        missing = [t for t in (*RAW_KEYS, *BUILD_ORDER) if not self._versions(t)]
+        if missing:
+            raise FileNotFoundError(f"{self.root} has no {', '.join(missing)}; build the whole warehouse first")
+        names = {t: f"{SQL_SCHEMAS[TABLE_LAYER.get(t, RAW_LAYER)]}.{t}" for t in (*RAW_KEYS, *BUILD_ORDER)}
+        for schema in SQL_SCHEMAS.values():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for t, name in names.items():
+            parts = [f"SELECT * FROM parquet.`{self._dir(t)}/{v}`" for v in self._versions(t)]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+        if not files.exists(self.spark, f"{self.root}/{PUBLISHED}"):
+            files.write_text(self.spark, f"{self.root}/{PUBLISHED}", "")
+        return names
+
     # -- building ----------------------------------------------------------
     def _inputs(self, table: str, raw: RawTables, versions: dict) -> tuple[dict, dict]:
         frames, used = {}, {}
         for name in TABLE_INPUTS[table]:
             if name in RAW_KEYS:
                 frames[name] = raw.table(name)
-                used[name] = versions.get(name, "raw")
+                used[name] = versions[name]
             else:
                 frames[name] = self.read(name)
                 used[name] = versions[name]
@@ -200,30 +245,46 @@ class Warehouse:
         strict: bool = False,
         tables: tuple[str, ...] = BUILD_ORDER,
     ) -> DataFrame:
-        """Build `tables` from raw; fail if any of them exists.
+        """Build `tables` from raw; fail if an earlier run was for any of them and `overwrite` isn't set.
 
-        What they need is built too, unless it is already finished.  Only a
-        build of all tables keeps the raw rows, from which a refresh re-stages keys.
+        What they need is built too, unless the target has it from the same raw
+        rows and, where that matters, for the same run date.  A table that was not
+        asked for and has other rows stays as it is for readers.  Only a build of
+        all tables keeps the raw rows, from which a refresh re-stages keys.
         """
         as_of = _run_date(self.spark, as_of)
         if strict:
             check_raw_keys_strict(raw)
         if not overwrite:
-            existing = [t for t in tables if self.newest(t) is not None]
+            existing = [t for t in tables if t in self._last_release()["asked"]]
             if existing:
                 raise WarehouseExists(f"{self.root} already holds {', '.join(existing)}; pass overwrite=True")
         needed = _closure(tables)
-        versions: dict[str, str] = {}
-        with self._release():
-            if set(tables) == set(BUILD_ORDER):
+        whole = set(tables) == set(BUILD_ORDER)
+        with self._release((*tables, *RAW_KEYS) if whole else tables):
+            if whole:
                 self._start(raw, as_of)
                 raw, versions = self._stored_raw()
+            else:
+                versions = self._raw_versions(raw, needed)
             for t in BUILD_ORDER:
                 if t in needed:
-                    done = None if overwrite or t in tables else self.commit_of(t)
-                    versions[t] = (done or self._build(t, raw, as_of, versions)).version
+                    done = None if overwrite and t in tables else self.commit_of(t)
+                    if not _made_from(done, versions, as_of):
+                        done = self._build(t, raw, as_of, versions)
+                    self._own[t] = [done.version]
+                    versions[t] = done.version
         return self.summary(tuple(t for t in BUILD_ORDER if t in needed))
 
+    def _raw_versions(self, raw: RawTables, needed: set[str]) -> dict[str, str]:
+        """For each raw table in use: its stored version if that has the same rows, else what it was read from."""
+        versions = {}
+        for name in {i for t in needed for i in TABLE_INPUTS[t] if i in RAW_KEYS}:
+            kept, origin = self._versions(name), raw.origin(name)
+            same = len(kept) == 1 and self._commit(name, kept[0]).inputs.get("origin") == origin
+            versions[name] = kept[0] if same else origin
+        return versions
+
     # -- incremental refresh ---------------------------------------------------
     def refresh(self, batch: RawTables, as_of: _dt.date | str | None = None) -> DataFrame:
         """Merge newly landed raw rows into a built warehouse by key.
@@ -284,13 +345,12 @@ class Warehouse:
         redo_tx = fe_tx.select("transaction_id").unionByName(changed).distinct()
         self._store_version("fe_transactions", _replace(old["fe_transactions"], fe_tx, "transaction_id", redo_tx), as_of)
 
-        # Customer features: all of them when the window anchor or run date moved.
-        anchor_old = tx_old.agg(F.max("txn_timestamp")).first()[0]
-        anchor_new = tx_new.agg(F.max("txn_timestamp")).first()[0]
-        all_customers = anchor_old != anchor_new or old_as_of != str(as_of)
-        from riskloom.plans import features as fe
-
-        start = F.lit(anchor_new).cast("timestamp_ntz") - F.make_dt_interval(F.lit(r.activity_window_days))
+        # Customer features: all of them when the run date moved, else those with rows in the
+        # batch or between the starts of the old and the new activity window.
+        all_customers = old_as_of != str(as_of)
+        start_old, start = (_window_start(tx, r) for tx in (tx_old, tx_new))
+        moved = F.col("txn_timestamp").between(F.least(start_old, start), F.greatest(start_old, start))
+        customers = customers.unionByName(tx_new.where(moved).select("customer_id")).distinct()
         if all_customers:
             fe_c = fe.customer_features(new["stg_customers"], tx_new, as_of, r, start)
             self._store_version("fe_customers", fe_c, as_of)
@@ -349,12 +409,7 @@ class Warehouse:
             raw, versions = self._stored_raw()
             for t in BUILD_ORDER:
                 c = self.newest(t)
-                keep = (
-                    c is not None
-                    and all(c.inputs.get(i) == versions[i] for i in TABLE_INPUTS[t])
-                    and (t not in AS_OF_TABLES or c.as_of == str(as_of))
-                )
-                if keep:
+                if _made_from(c, versions, as_of):
                     self._own[t] = [c.version]
                 else:
                     c = self._build(t, raw, as_of, versions)
@@ -367,11 +422,24 @@ class Warehouse:
 LAYER_ANALYTICS = ("dim_customers", "dim_devices", "dim_merchants", "fact_transactions")
 
 
+def _made_from(commit: Commit | None, versions: dict[str, str], as_of: _dt.date) -> bool:
+    """Whether a stored table has these inputs and, if its rows depend on it, this run date."""
+    if commit is None or any(commit.inputs.get(i) != versions[i] for i in TABLE_INPUTS[commit.table]):
+        return False
+    return commit.table not in AS_OF_TABLES or commit.as_of == str(as_of)
+
+
 def _replace(old: DataFrame, rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """`old` with every row whose key is in `keys` replaced by `rows`."""
     return old.join(keys.select(key).distinct(), key, "left_anti").unionByName(rows.select(*old.columns))
 
 
+def _window_start(tx: DataFrame, rules: RiskRules) -> Column:
+    """The start of the activity window as a fixed value. It passes as text, which no time zone shifts."""
+    start = tx.select(fe.activity_window_start(tx, rules).cast("string")).limit(1).collect()
+    return F.lit(start[0][0] if start else None).cast("timestamp_ntz")
+
+
 def _null_safe_semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     k = keys.select(F.col(key).alias("_k")).distinct()
     return df.join(k, df[key].eqNullSafe(k["_k"]), "left_semi")

@@ -7,6 +7,7 @@ stores), so the warehouse never depends on a machine-local folder.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import uuid
 
@@ -33,6 +34,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file at or below `path` is added, removed or rewritten."""
+    fs, p = _fs_and_path(spark, path)
+    found, digest = fs.listFiles(p, True), hashlib.sha256()
+    listed = []
+    while found.hasNext():
+        f = found.next()
+        listed.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    for line in sorted(listed):
+        digest.update(line.encode())
+    return digest.hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
     fs, p = _fs_and_path(spark, path)

@@ -81,10 +81,20 @@ class RawTables:
 
     def __init__(self, *tables: DataFrame | Callable[[], DataFrame]):
         self._tables = dict(zip(RAW_KEYS, tables, strict=True))
+        self._origin: Callable[[str], str] | None = None
+        self._origins: dict[str, str] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, source: str, fmt: str | None = None, check_key: bool = True) -> RawTables:
-        return cls(*(partial(read_raw, spark, source, name, fmt, check_key) for name in RAW_KEYS))
+        tables = cls(*(partial(read_raw, spark, source, name, fmt, check_key) for name in RAW_KEYS))
+        tables._origin = lambda name: files.fingerprint(spark, _resolve(spark, source, name, fmt)[0])
+        return tables
+
+    def origin(self, name: str) -> str:
+        """What tells one table's rows from those of other loads: its files, or this load if it has none."""
+        if name not in self._origins:
+            self._origins[name] = self._origin(name) if self._origin else files.new_run_id()
+        return self._origins[name]
 
     def table(self, name: str) -> DataFrame:
         if not isinstance(self._tables[name], DataFrame):
