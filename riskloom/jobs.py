@@ -18,7 +18,7 @@ from riskloom.functions import amount_bucket, state_region, validated_risk_categ
 from riskloom.operators import graph
 from riskloom.operators.keys import KeyViolation
 from riskloom.operators.lineage import materialize
-from riskloom.plans import approx, fraud, quality, reports, signals
+from riskloom.plans import approx, features, fraud, quality, reports, signals, staging
 from riskloom.plans.layers import BUILD_ORDER, RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
 from riskloom.plans.warehouse import Warehouse
@@ -334,6 +334,12 @@ def fraud_rate_by_signal(spark, source, as_of: DateLike = None, rules=DEFAULT_RU
     return fraud.fraud_rate_by_signal(fact, _fraud_labels(spark, source), rules)
 
 
+def fraud_proximity_scores(spark, source, rounds: int = 20) -> DataFrame:
+    """Customers and devices by how close they are to confirmed fraud over shared devices."""
+    tx = materialize(layers(spark, source).stg_transactions.select("transaction_id", "customer_id", "device_id", "txn_timestamp"), "fraud-proximity-input")
+    return fraud.fraud_proximity_scores(signals.device_customer_links(tx), tx, _fraud_labels(spark, source), rounds)
+
+
 def unified_risk_view(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Activity, failures and confirmed fraud of every customer, device and merchant; stored as unified_risk."""
     lay = layers(spark, source, rules=rules)
@@ -396,6 +402,14 @@ def customer_point_in_time_features(spark, source, rules=DEFAULT_RULES) -> DataF
     return signals.customer_point_in_time_features(layers(spark, source).stg_transactions, rules)
 
 
+def customer_profile_at_transaction(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
+    """Each transaction with its customer's registration of that day; the history is stored as stg_customer_history."""
+    lay = layers(spark, source, rules=rules)
+    history = staging.customer_history(lay.raw.table("raw_customers"), rules)
+    history = _warehouse(spark, target, rules).store_single("stg_customer_history", history, overwrite)
+    return features.customer_profile_at_transaction(lay.stg_transactions, history)
+
+
 def card_testing_sessions(spark, source, gap_minutes: int = 10, min_attempts: int = 5, rules=DEFAULT_RULES) -> DataFrame:
     """Runs of rapid low payments with failures by one customer."""
     tx = layers(spark, source, rules=rules).stg_transactions.withColumn("amount_bucket", amount_bucket("amount", rules))
@@ -528,10 +542,10 @@ def _stream_target(spark, target) -> str:
     return target or files.fresh_folder(spark, "stream")
 
 
-def _transaction_stream(spark, source, target, output, rules, max_files_per_trigger) -> DataFrame:
+def _transaction_stream(spark, source, target, output, rules, max_files_per_trigger, **options) -> DataFrame:
     from riskloom.streaming.pipelines import TransactionStream
 
-    ts = TransactionStream(spark, _stream_target(spark, target), (output,) if output else (), rules)
+    ts = TransactionStream(spark, _stream_target(spark, target), (output,) if output else (), rules, **options)
     ts.run(source, max_files_per_trigger)
     return ts.log(output or "stg_transactions").read()
 
@@ -569,6 +583,15 @@ def stream_merchant_failure_windows(spark, source, target=None, rules=DEFAULT_RU
     return _transaction_stream(spark, source, target, MERCHANT_WINDOWS, rules, max_files_per_trigger)
 
 
+def stream_customer_burst_alerts(
+    spark, source, target=None, threshold: int = 10, rules=DEFAULT_RULES, max_files_per_trigger=None
+) -> DataFrame:
+    """One alert each time a customer's 24-hour count reaches the threshold, corrected as late rows arrive."""
+    from riskloom.streaming.pipelines import BURST_ALERTS
+
+    return _transaction_stream(spark, source, target, BURST_ALERTS, rules, max_files_per_trigger, burst_threshold=threshold)
+
+
 def stream_customer_upserts(spark, source, target=None, rules=DEFAULT_RULES, max_files_per_trigger=None) -> DataFrame:
     """Staged customers kept current by merging each arriving row on customer_id."""
     from riskloom.streaming.pipelines import stream_customer_upserts as run
@@ -585,6 +608,18 @@ def failure_prediction_scores(spark, source, as_of: DateLike = None, rules=DEFAU
     return models.failure_prediction_scores(fact)
 
 
+def fraud_prediction_scores(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Fraud score of each transaction in the latest activity window, learnt from what was known before it."""
+    from riskloom.plans import models
+
+    lay = layers(spark, source, rules=rules)
+    tx = materialize(lay.fe_transactions, "fraud-model-transactions")
+    start = materialize(reports.activity_window_bounds(tx, rules), "fraud-model-window").select("window_start").scalar()
+    merchants = merchant_labels(lay.stg_merchants, rules)
+    rows = models.fraud_model_rows(tx, signals.device_txn_count_24h(tx, rules), merchants, _fraud_labels(spark, source), start, rules)
+    return models.fraud_prediction_scores(materialize(rows, "fraud-model-input"))
+
+
 def merchant_risk_model(spark, source, rules=DEFAULT_RULES) -> DataFrame:
     """Cross-fitted high-risk probability per merchant, beside its stated class."""
     from riskloom.plans import models

@@ -104,6 +104,19 @@ def customer_features(
     )
 
 
+def customer_profile_at_transaction(tx: DataFrame, history: DataFrame) -> DataFrame:
+    """Each transaction with its customer's registration as it stood that day (see `customer_history`).
+
+    A day lies in at most one registration of a customer, so the join adds no rows.
+    """
+    h = history.withColumnRenamed("customer_id", "_customer")
+    day = F.col("txn_date")
+    valid = (F.col("customer_id") == F.col("_customer")) & (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    return tx.select("transaction_id", "customer_id", "txn_date").join(h, valid, "left").select(
+        "transaction_id", "customer_id", "txn_date", F.col("valid_from").alias("profile_since"), "age", "state", "kyc_level"
+    )
+
+
 def device_transaction_aggregates(tx: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Per device_id: customers, volume, night and weekend use, first/last use."""
     return tx.groupBy("device_id").agg(

@@ -184,6 +184,25 @@ def customer_point_in_time_features(tx: DataFrame, rules: RiskRules = DEFAULT_RU
     )
 
 
+def customer_burst_alerts(fe_tx: DataFrame, threshold: int = 10, window_hours: int = 24) -> DataFrame:
+    """One row each time a customer's trailing count reaches `threshold`.
+
+    That is at a time whose count does, unless the customer's time before it
+    lies within the window and had reached it too.
+    """
+    n = F.col("customer_txn_count_24h")
+    moments = fe_tx.where(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull()).groupBy(
+        "customer_id", F.col("txn_timestamp").alias("alert_at")
+    ).agg(F.min("transaction_id").alias("transaction_id"), F.max(n).alias("customer_txn_count_24h"))
+    moments = moments.withColumn("_state", F.struct(epoch_micros("alert_at").alias("us"), n.alias("n")))
+    rows = sequence_features(moments, ["customer_id"], "alert_at", "transaction_id", prev_col="_state", prev_out="_previous")
+    before = F.col("_previous")
+    apart = F.col("_state.us") - before["us"] > window_hours * HOUR_MICROS
+    return rows.where((n >= threshold) & (before.isNull() | (before["n"] < threshold) | apart)).select(
+        "customer_id", "alert_at", "transaction_id", "customer_txn_count_24h"
+    )
+
+
 def card_testing_sessions(fe_tx: DataFrame, gap_minutes: int = 10, min_attempts: int = 5) -> DataFrame:
     """Runs of at least `min_attempts` low payments of one customer, each at most the gap after the last, with a failure.
 

@@ -6,7 +6,7 @@ text expressions run once per surviving row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
@@ -42,6 +42,26 @@ def stage_customers(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFra
     )
 
 
+def customer_history(raw: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Each customer's dated registrations with the days that each was valid from and, exclusive, to.
+
+    Of a customer's rows with one date, the first by their values as stored
+    counts.  Undated rows are no registrations.
+    """
+    tied = Window.partitionBy("customer_id", "join_date").orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("full_name", "gender", "age", "state", "kyc_level")]
+    )
+    dated = raw.where("join_date IS NOT NULL").withColumn("_rank", F.row_number().over(tied)).where("_rank = 1")
+    later = Window.partitionBy("customer_id").orderBy("valid_from")
+    return dated.select(
+        F.col("customer_id").cast("long").alias("customer_id"),
+        F.col("join_date").cast("date").alias("valid_from"),
+        valid_age("age", rules).alias("age"),
+        title_case("state").alias("state"),
+        F.upper("kyc_level").alias("kyc_level"),
+    ).withColumn("valid_to", F.lead("valid_from").over(later))
+
+
 def stage_devices(raw: DataFrame) -> DataFrame:
     """Latest row per device by raw last sighting, cleaned and date-repaired."""
     latest = dedup_latest(raw, "device_id", "last_seen")

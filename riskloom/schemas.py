@@ -156,4 +156,4 @@ TABLE_KEYS: dict[str, str] = {
 
 TABLE_LAYER: dict[str, str] = {t: layer for layer, ts in LAYERS.items() for t in ts}
 # Tables that jobs of their own store beside those of the build.
-TABLE_LAYER |= {"stg_fraud_labels": "staging", "unified_risk": "analytics", "dashboard_figures": "analytics"}
+TABLE_LAYER |= {"stg_fraud_labels": "staging", "stg_customer_history": "staging", "unified_risk": "analytics", "dashboard_figures": "analytics"}

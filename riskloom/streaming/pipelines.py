@@ -13,6 +13,7 @@ micro-batch, re-derives only what the batch can change:
 * per-transaction signals for every customer with a new or replaced row
   (a late row changes its neighbours' 24-hour counts and switch flags);
 * per-device totals for every device with a new or replaced row;
+* burst alerts of every such customer from the earliest changed time on;
 * per-merchant hourly windows for every (merchant, hour) with a new or
   replaced row, however late the row is.
 
@@ -30,6 +31,7 @@ from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.functions import hour_start, is_night, is_weekend
 from riskloom.plans import features as fe
 from riskloom.plans import staging as stg
+from riskloom.plans.signals import customer_burst_alerts
 from riskloom.sources import files
 from riskloom.streaming.merge_log import BATCH_COL, DELETED_COL, MergeLog
 from riskloom.streaming.sources import raw_stream
@@ -38,6 +40,7 @@ STAGED_TRANSACTIONS = "stg_transactions"
 TRANSACTION_FEATURES = "fe_transactions"
 DEVICE_ACTIVITY = "device_activity"
 MERCHANT_WINDOWS = "merchant_failure_windows"
+BURST_ALERTS = "customer_burst_alerts"
 
 
 def _await(query) -> None:
@@ -75,6 +78,7 @@ class TransactionStream:
     outputs: tuple[str, ...] = ()
     rules: RiskRules = DEFAULT_RULES
     compact_every: int = 50
+    burst_threshold: int = 10
 
     def log(self, name: str) -> MergeLog:
         keys = {
@@ -82,6 +86,7 @@ class TransactionStream:
             TRANSACTION_FEATURES: ("transaction_id", BATCH_COL),
             DEVICE_ACTIVITY: ("device_id", BATCH_COL),
             MERCHANT_WINDOWS: (["merchant_id", "window_start"], BATCH_COL),
+            BURST_ALERTS: (["customer_id", "alert_at"], BATCH_COL),
         }
         key, order = keys[name]
         return MergeLog(self.spark, f"{self.target}/{name}", key, order, self.compact_every)
@@ -117,6 +122,8 @@ class TransactionStream:
                 self._device_activity(staged, touched, batch_id)
             if MERCHANT_WINDOWS in self.outputs:
                 self._merchant_windows(staged, touched, batch_id)
+            if BURST_ALERTS in self.outputs:
+                self._burst_alerts(staged, touched, batch_id)
         finally:
             touched.unpersist()
 
@@ -152,6 +159,30 @@ class TransactionStream:
         out = revised.join(emit, "transaction_id", "left_semi")
         self.log(TRANSACTION_FEATURES).merge(out.withColumn(DELETED_COL, F.lit(False)), batch_id)
 
+    def _burst_alerts(self, staged, touched, batch_id) -> None:
+        """Revise the alerts from each touched customer's earliest changed time on.
+
+        A count needs the rows of one window before it, and so does the count
+        just before the first revised one.  Alerts that no longer hold are withdrawn.
+        """
+        hours = self.rules.burst_window_hours
+        lo = touched.where("customer_id IS NOT NULL AND txn_timestamp IS NOT NULL").groupBy("customer_id").agg(
+            F.min("txn_timestamp").alias("_lo")
+        )
+        context = staged.current().drop(BATCH_COL).join(lo, "customer_id").where(
+            F.col("txn_timestamp") >= F.col("_lo") - F.make_dt_interval(F.lit(0), F.lit(2 * hours))
+        )
+        counted = fe.transaction_features(context.drop("_lo"), self.rules)
+        alerts = customer_burst_alerts(counted, self.burst_threshold, hours).join(lo, "customer_id").where("alert_at >= _lo").drop("_lo")
+        out = alerts.withColumn(DELETED_COL, F.lit(False))
+        log = self.log(BURST_ALERTS)
+        earlier = log.current(before=batch_id)
+        if earlier is not None:
+            over = earlier.drop(BATCH_COL).join(lo, "customer_id").where("alert_at >= _lo").drop("_lo")
+            over = over.join(alerts.select("customer_id", "alert_at"), ["customer_id", "alert_at"], "left_anti")
+            out = out.unionByName(over.withColumn(DELETED_COL, F.lit(True)))
+        log.merge(out, batch_id)
+
     def _device_activity(self, staged, touched, batch_id) -> None:
         devices = touched.where(F.col("device_id").isNotNull()).select("device_id").distinct()
         rows = self._rows_of(staged, devices, ["device_id"])
