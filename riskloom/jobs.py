@@ -19,6 +19,7 @@ from riskloom.operators import graph
 from riskloom.operators.keys import KeyViolation
 from riskloom.operators.lineage import materialize
 from riskloom.plans import approx, features, fraud, quality, reports, signals, staging
+from riskloom.plans.day_store import DayStore
 from riskloom.plans.layers import BUILD_ORDER, RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
 from riskloom.plans.warehouse import Warehouse
@@ -506,6 +507,16 @@ def approx_daily_active_entities(spark, source) -> DataFrame:
     return approx.approx_daily_active_entities(layers(spark, source).stg_transactions)
 
 
+def rolling_active_entities(spark, source, target=None, periods=(7, 30, 90), rules=DEFAULT_RULES) -> DataFrame:
+    """Active customers and devices over the periods up to each day, from the day summaries in `target`.
+
+    Transactions of `source` are merged in first, which renews the summaries of changed days only.
+    """
+    store = DayStore(spark, target or files.fresh_folder(spark, "days"), rules)
+    store.merge(read_raw(spark, source, "raw_transactions"))
+    return approx.rolling_active_entities(store.summaries(), periods)
+
+
 def approx_amount_percentiles(spark, source, rules=DEFAULT_RULES) -> DataFrame:
     return approx.approx_amount_percentiles(transactions_with_merchant(layers(spark, source), rules))
 
@@ -656,3 +667,10 @@ def incremental_warehouse_refresh(spark, target: str, batch, as_of: DateLike = N
     """
     rows = batch if isinstance(batch, RawTables) else RawTables.load(spark, batch)
     return Warehouse(spark, target, rules).refresh(rows, as_of=as_of)
+
+
+def store_transactions_by_day(spark, target: str, batch: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Merge raw transactions into the store by day in `target`; returns (txn_date, transactions) of every stored day."""
+    store = DayStore(spark, target, rules)
+    store.merge(batch)
+    return store.summaries().select("txn_date", "transactions")

@@ -8,13 +8,17 @@ Percentiles use Spark's mergeable quantile summaries (`percentile_approx`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches: 1%.
 DISTINCT_RSD = 0.01
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Mergeable sketches have 2**SKETCH_BITS registers: a relative standard deviation of 1.2%.
+SKETCH_BITS = 13
 
 
 def _count():
@@ -38,6 +42,34 @@ def approx_daily_active_entities(tx: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     )
 
 
+def daily_summaries(tx: DataFrame, *by: str) -> DataFrame:
+    """Per day: exact transactions, and sketches of its customers and devices that can be merged over days."""
+    return tx.groupBy("txn_date", *by).agg(
+        _count().alias("transactions"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+        F.hll_sketch_agg("device_id", SKETCH_BITS).alias("devices"),
+    )
+
+
+def rolling_active_entities(summaries: DataFrame, periods: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """For each day and period length: transactions and estimated distinct customers and devices up to that day.
+
+    Reads `daily_summaries` only.  Each counts for the days whose period holds it.
+    """
+    days = summaries.where("txn_date IS NOT NULL")
+    period = F.explode(F.array(*map(F.lit, periods))).alias("period_days")
+    spread = days.select("*", period).select("*", F.explode(F.sequence(F.lit(0), F.col("period_days") - 1)).alias("_later"))
+    spread = spread.withColumn("txn_date", F.date_add("txn_date", F.col("_later")))
+
+    def distinct(sketch: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0)).cast("long")
+
+    return spread.join(days.select("txn_date"), "txn_date", "left_semi").groupBy("txn_date", "period_days").agg(
+        F.sum("transactions").alias("transactions"),
+        distinct("customers").alias("approx_customers"), distinct("devices").alias("approx_devices"),
+    )
+
+
 def approx_amount_percentiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per merchant risk class: amount count and approximate p50, p90, p99."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
