@@ -261,26 +261,32 @@ def merchant_category_profile(spark, source) -> DataFrame:
     return reports.merchant_category_profile(lay.stg_merchants, lay.stg_transactions)
 
 
-# -- reports over the fact's merchant columns ---------------------------------------------
+# -- reports by merchant columns ---------------------------------------------------------
 def merchant_concentration(spark, source, k: int = 10, rules=DEFAULT_RULES) -> DataFrame:
-    return reports.merchant_concentration(transactions_with_merchant(layers(spark, source), rules), k)
+    lay = layers(spark, source)
+    return reports.merchant_concentration(lay.stg_transactions, merchant_labels(lay.stg_merchants, rules), k)
+
+
+def _counts_by_merchant(spark, source, *by: str, rules=DEFAULT_RULES) -> DataFrame:
+    lay = layers(spark, source)
+    tx = lay.stg_transactions.withColumn("amount_bucket", amount_bucket("amount", rules))
+    return reports.counts_by_merchant(tx, merchant_labels(lay.stg_merchants, rules), *by, rules=rules)
 
 
 def hourly_profile_by_risk(spark, source, rules=DEFAULT_RULES) -> DataFrame:
-    return reports.hourly_profile_by_risk(transactions_with_merchant(layers(spark, source), rules))
+    return reports.hourly_profile_by_risk(_counts_by_merchant(spark, source, "txn_hour", rules=rules))
 
 
 def amount_distribution_by_risk(spark, source, rules=DEFAULT_RULES) -> DataFrame:
-    tx = transactions_with_merchant(layers(spark, source), rules)
-    return reports.amount_distribution_by_risk(tx.withColumn("amount_bucket", amount_bucket("amount", rules)))
+    return reports.amount_distribution_by_risk(_counts_by_merchant(spark, source, "amount_bucket", rules=rules))
 
 
 def failure_rate_by_region(spark, source, rules=DEFAULT_RULES) -> DataFrame:
-    return reports.failure_rate_by_region(transactions_with_merchant(layers(spark, source), rules))
+    return reports.failure_rate_by_region(_counts_by_merchant(spark, source, rules=rules))
 
 
 def pooled_failure_rate_by_risk(spark, source, rules=DEFAULT_RULES) -> DataFrame:
-    return reports.pooled_failure_rate_by_risk(transactions_with_merchant(layers(spark, source), rules), rules)
+    return reports.pooled_failure_rate_by_risk(_counts_by_merchant(spark, source, rules=rules))
 
 
 def customer_high_risk_exposure(spark, source, as_of: DateLike = None, rules=DEFAULT_RULES) -> DataFrame:

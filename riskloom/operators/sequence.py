@@ -21,8 +21,8 @@ sort, so the cost is linear in the rows of a bucket, whatever the frame size.
 
 NULL keys form a group of their own (as SQL `PARTITION BY` does): keys are
 replaced by a non-NULL surrogate plus an is-NULL flag before partitioning, so
-joins stay plain equi-joins.  Rows with a NULL time go to a bucket of their
-own that sorts after every timed bucket.
+joins stay plain equi-joins.  Rows with a NULL time go to buckets by their id,
+which sort after every timed bucket.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ from riskloom.functions.calendar import epoch_micros
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
-_NULL_TIME_BUCKET = 1 << 62
+_NULL_TIME_BUCKET = 1 << 61
+#: Consecutive ids that rows without a time share a bucket by.
+UNDATED_IDS = 100_000
 
 
 def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
@@ -90,10 +92,13 @@ def sequence_features(
     kcols, knames = _surrogate_keys(df, keys)
     part = [*knames, "_b"]
 
+    undated = F.lit(_NULL_TIME_BUCKET)
+    if isinstance(df.schema[id_col].dataType, T.IntegralType):
+        undated = undated + _floor_div(F.col(id_col), UNDATED_IDS)
     home = df.select("*", *kcols, epoch_micros(ts_col).alias("_us"))
     home = home.select(
         "*",
-        F.when(F.col("_us").isNull(), F.lit(_NULL_TIME_BUCKET))
+        F.when(F.col("_us").isNull(), undated)
         .otherwise(_floor_div(F.col("_us"), bucket_micros)).alias("_b"),
         # Sort key: 2*us for own rows, 2*us + 1 for shifted context rows, so
         # that a context row never ties with an own row.
@@ -113,6 +118,8 @@ def sequence_features(
         carried.append(
             F.coalesce(F.sum("_tot").over(by_bucket.rangeBetween(-span, -1)), F.lit(0)).alias("_before")
         )
+        no_time = F.when(F.col("_b") >= _NULL_TIME_BUCKET >> 1, F.col("_tot"))
+        carried.append(F.sum(no_time).over(Window.partitionBy(*knames)).alias("_undated"))
     if prev_col is not None:
         carried.append(F.lag("_last").over(by_bucket).alias("_carry"))
     summary = summary.select(*carried)
@@ -153,7 +160,7 @@ def sequence_features(
     out = [F.col(c) for c in df.columns]
     if window_micros is not None:
         out.append(
-            F.when(F.col("_us").isNull(), F.col("_tot"))
+            F.when(F.col("_us").isNull(), F.col("_undated"))
             .otherwise(F.col("_own") + F.col("_before") - F.col("_ctx_before"))
             .cast("long").alias(count_col)
         )

@@ -75,14 +75,10 @@ def device_concentration(tx: DataFrame, k: int = 10) -> DataFrame:
     return top_k_share(tx, "device_id", k)
 
 
-def merchant_concentration(fact: DataFrame, k: int = 10) -> DataFrame:
-    extra = {
-        "merchant_name": F.first("merchant_name", ignorenulls=True),
-        "risk_bucket": F.first("risk_bucket", ignorenulls=True),
-        "failed": F.count_if(F.col("is_failed") == 1),
-    }
-    top = top_k_share(fact, "merchant_id", k, extra)
-    return top.select(
+def merchant_concentration(tx: DataFrame, merchants: DataFrame, k: int = 10) -> DataFrame:
+    """The k merchants with the most transactions; `merchants` gives their names and risk classes."""
+    top = top_k_share(tx, "merchant_id", k, {"failed": F.count_if(F.col("is_failed") == 1)})
+    return top.join(merchants, "merchant_id", "left").select(
         "rank", "merchant_id", "merchant_name", "risk_bucket", "transactions", "share",
         safe_ratio("failed", "transactions").alias("failure_rate"),
     )
@@ -220,41 +216,46 @@ def daily_transaction_trend(tx: DataFrame) -> DataFrame:
 
 
 # -- merchant risk against outcomes -------------------------------------------
-def hourly_profile_by_risk(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("risk_bucket", "txn_hour").agg(
-        _count().alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
+def counts_by_merchant(tx: DataFrame, merchants: DataFrame, *by: str, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Transactions (`n`), `failed` and `high_value` ones per merchant and `by`, with the merchant's columns.
+
+    Merchants are joined after the count, so the join has rows for groups, not for transactions.
+    """
+    counts = tx.groupBy("merchant_id", *by).agg(
+        _count().alias("n"),
+        F.count_if(F.col("is_failed") == 1).alias("failed"),
+        F.count_if(is_high_value("amount", rules)).alias("high_value"),
+    )
+    return counts.join(merchants, "merchant_id", "left")
+
+
+def hourly_profile_by_risk(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("risk_bucket", "txn_hour").agg(
+        F.sum("n").alias("transactions"), F.sum("failed").alias("failed_transactions")
     )
 
 
-def amount_distribution_by_risk(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("risk_bucket", "amount_bucket").agg(_count().alias("transactions"))
+def amount_distribution_by_risk(counts: DataFrame) -> DataFrame:
+    g = counts.groupBy("risk_bucket", "amount_bucket").agg(F.sum("n").alias("transactions"))
     return g.select(
         "risk_bucket", "amount_bucket", "transactions",
         _total_share("transactions", ["risk_bucket"]).alias("share_in_risk"),
     )
 
 
-def failure_rate_by_region(fact: DataFrame) -> DataFrame:
-    g = fact.groupBy("state_region").agg(
-        _count().alias("transactions"), F.count_if(F.col("is_failed") == 1).alias("failed_transactions")
-    )
+def failure_rate_by_region(counts: DataFrame) -> DataFrame:
+    g = counts.groupBy("state_region").agg(F.sum("n").alias("transactions"), F.sum("failed").alias("failed_transactions"))
     return g.select(
         "state_region", "transactions", "failed_transactions",
         safe_ratio("failed_transactions", "transactions").alias("failure_rate"),
     )
 
 
-def pooled_failure_rate_by_risk(fact: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    g = _rollup(
-        fact, "risk_bucket",
-        _count().alias("transactions"),
-        F.count_if(F.col("is_failed") == 1).alias("failed"),
-        F.count_if(is_high_value("amount", rules)).alias("high_value"),
-    )
+def pooled_failure_rate_by_risk(counts: DataFrame) -> DataFrame:
+    g = _rollup(counts, "risk_bucket", *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "failed", "high_value")])
     return g.select(
-        "risk_bucket", "transactions",
-        safe_ratio("failed", "transactions").alias("failure_rate"),
-        safe_ratio("high_value", "transactions").alias("high_value_rate"),
+        "risk_bucket", F.col("n").alias("transactions"),
+        safe_ratio("failed", "n").alias("failure_rate"), safe_ratio("high_value", "n").alias("high_value_rate"),
     )
 
 

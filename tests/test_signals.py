@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 
 
 def _brute_window_count(df: pd.DataFrame, key: str, hours: float) -> pd.Series:
@@ -146,3 +148,13 @@ def test_failure_spikes_match_hourly_statistics(spark, small):
     assert sorted(zip(got["merchant_id"], pd.to_datetime(got["window_start"]))) == sorted(
         zip(want["merchant_id"], want["window_start"])
     )
+
+
+def test_rows_without_time_may_lie_in_many_buckets(spark, monkeypatch):
+    rows = [(k, k % 2, None if k % 5 else f"2025-01-0{1 + k // 10} 00:00:00", f"d{k % 3}") for k in range(60)]
+    df = spark.createDataFrame(rows, "id long, who long, at string, device string").withColumn("at", F.expr("cast(at AS timestamp_ntz)"))
+    whole = sequence_features(df, ["who"], "at", "id", 24 * HOUR_MICROS, prev_col="device")
+    monkeypatch.setattr("riskloom.operators.sequence.UNDATED_IDS", 4)
+    parts = sequence_features(df, ["who"], "at", "id", 24 * HOUR_MICROS, prev_col="device")
+    assert sorted(parts.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert {r.trailing_count for r in parts.where("at IS NULL").collect()} == {24}
