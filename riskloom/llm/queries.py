@@ -100,9 +100,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: counts of the known forms and the places of all."""
-    docs = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+def secret_scan(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Secrets in each document: counts of the known forms and the places of all.
+
+    `vocabulary`, a list of words by frequency, defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = find_secrets(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary=vocabulary)
     known = F.filter("secrets", lambda s: s["kind"] != "guess")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
