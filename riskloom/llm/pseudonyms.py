@@ -167,8 +167,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     column = F.col(f"`{text}`")
     found = F.regexp_extract_all(column, F.lit(_ANY), F.lit(0))
     new = F.transform(found, lambda x: F.struct(x.alias("old"), _pseudonym(x, key).alias("new")))
-    docs = docs.withColumn("_new", F.when(column.rlike("[0-9@]"), new))
-    merged = F.zip_with(F.split(column, _ANY, -1), "_new", lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit(""))))
-    replaced = F.when(F.size("_new") > 0, F.array_join(merged, "")).otherwise(column)
-    number = F.coalesce(F.size(F.filter("_new", lambda x: x["new"].isNotNull())), F.lit(0))
-    return docs.withColumns({text: replaced, count: number.cast("long")}).drop("_new")
+    spare = "new" + "_" * max(map(len, docs.columns))  # no column of the documents has this name
+    docs = docs.withColumn(spare, F.when(column.rlike("[0-9@]"), new))
+    merged = F.zip_with(F.split(column, _ANY, -1), spare, lambda a, b: F.concat(a, F.coalesce(b["new"], b["old"], F.lit(""))))
+    replaced = F.when(F.size(spare) > 0, F.array_join(merged, "")).otherwise(column)
+    number = F.coalesce(F.size(F.filter(spare, lambda x: x["new"].isNotNull())), F.lit(0))
+    return docs.withColumns({text: replaced, count: number.cast("long")}).drop(spare)

@@ -173,16 +173,18 @@ def taken_parts(placed: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mix as rows like `docs`: each document once for each time it is taken, with the words taken that time.
+    """The mix as rows like `docs`: one for each unbroken stretch of a document, as often as it is taken.
 
     Words keep the white space that follows them.
     """
     placed, slots = plan_mix(docs, doc_id, text, source)
-    taken = taken_parts(placed, slots).groupBy(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
-    taken = taken.agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "times"))).alias("_taken"))
-    docs_ = docs.withColumn("_hash", F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc_id, "_hash"])
-    joined = docs_.join(taken, F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")))
-    joined = joined.select(*(f"`{c}`" for c in docs.columns), "_taken")
+    taken = taken_parts(placed, slots).groupBy(F.col("doc_id").alias("taken_id"), F.col("content").alias("taken_content"))
+    taken = taken.agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "times"))).alias("taken"))
+    # The documents' own columns stay in a struct, where no name can clash.
+    whole = docs.select(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("content"), F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"))
+    joined = whole.dropDuplicates(["id", "content"]).join(taken, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("content") == F.col("taken_content")))
+    spare = "taken" + "_" * max(map(len, docs.columns))
+    joined = joined.select("row.*", F.col("taken").alias(spare))
     schema, names = docs.schema, docs.columns
     at = names.index(text)
 
@@ -195,12 +197,18 @@ def mixed_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                 for i, own in enumerate(part.column(len(names)).to_pylist()):
                     starts = np.append(found.starts[found.first[i] : found.first[i + 1]], bounds[i + 1])
                     for turn in range(1, 1 + max(x["times"] for x in own)):
-                        cut = [(x["first_word"], x["first_word"] + x["n_words"]) for x in own if x["times"] >= turn]
-                        rows.append(i)
-                        texts.append(b"".join(data[starts[a] : starts[b]].tobytes() for a, b in cut).decode())
+                        end = None
+                        for x in own:
+                            if x["times"] < turn:
+                                continue
+                            if x["first_word"] != end:
+                                rows.append(i)
+                                texts.append(b"")
+                            end = x["first_word"] + x["n_words"]
+                            texts[-1] += data[starts[x["first_word"]] : starts[end]].tobytes()
                 kept = part.take(pa.array(rows, pa.int64()))
                 columns = kept.columns[: len(names)]
-                columns[at] = pa.array(texts, pa.string())
+                columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return joined.mapInArrow(run, schema)
