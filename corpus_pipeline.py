@@ -17,12 +17,18 @@ from riskloom.llm.source_mix import mixed_texts
 from riskloom.operators.lineage import materialize
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text, and all columns in a struct, where the names of an operator's results can't clash with them."""
+    return docs.select("text", F.struct(*(f"`{c}`" for c in docs.columns)).alias("row"))
+
+
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failing lines, and the documents that lose too much or fail as a whole."""
-    kept = clean_lines(docs).where("kept").withColumn("text", F.col("clean_text"))
+    kept = clean_lines(_packed(docs)).where("kept")
+    new = {"text": F.col("clean_text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+        new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents of which benchmark items make up a part that counts."""
-    found = find_phrases(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(~contaminated()).select(docs.columns)
+    found = find_phrases(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(~contaminated()).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
