@@ -10,10 +10,14 @@ One class closes each text.  Unknown words take the share that each class keeps
 
 Texts are stored in blocks of a few megabytes.  Words are counted over the corpus
 by joining each block's distinct words, not every word, and each block gets its counts back the same way.
-Each Baum-Welch round is one pass: tasks return expected counts for their blocks,
-which are summed by class, and by word in shards of the vocabulary.  Each block then gets back
-the shares of the states in its own words, in half precision.  Training cuts texts into stretches of 64 words, so
-that thousands run side by side; scoring is exact over whole texts: each stretch gives the scaled matrix that leads from
+Each Baum-Welch round is one pass in which tasks return expected counts for their blocks, summed by class.
+The first rounds take an equal part of every block's texts each, and choose among several random starts.
+Later ones take all texts, until the likelihood settles.
+One more round also sums the counts by word, in shards of the vocabulary, and each block gets back
+the shares of the states in its own words, in half precision.
+
+Texts run side by side, longest first.  Training cuts those beyond 512 tokens, and each cut loses one transition.
+Scoring is exact over whole texts: each further stretch gives the scaled matrix that leads from
 any state before it to any state after it, and the matrices of a text are multiplied in order.
 
 Null and empty texts are only the closing token.  Which texts train the model is given by a column;
@@ -34,12 +38,13 @@ from riskloom.llm import words as W
 from riskloom.sources import files
 
 STATES = 6
-ROUNDS = 4
+STARTS = 4  #: random starts, of which the likeliest goes on after the rounds of TRIAL
+TRIAL = (32,) * 12  #: first rounds: each takes one text in so many
+PARTS = TRIAL + (4,) * 4
+SETTLED = 0.002  #: gain of a round over all texts, in nats a token, below which it is the last
 FREQUENT = 4096  #: words with a class of their own
 ENDINGS = 2048  #: classes of the other words
-STRETCH = 64
-SEED_WORDS = 400_000  #: words of the sample that gives the first parameters, in about so many rounds
-SEED_ROUNDS = 25
+STRETCH = 512
 BLOCK_BYTES = 4 << 20
 SHARD_WORDS = 2_000_000  #: distinct words of blocks that one shard of the vocabulary sums, about
 _ADDED = 0.1  #: to each count
@@ -146,79 +151,82 @@ class Model:
         return Model(self.start, self.middle, self.step, np.vstack([self.emit, emit]))
 
 
-def _stretches(classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts cut into rows of at most STRETCH classes (-1 beyond the end); the text and the number of each row in it."""
+def _stretches(sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Texts cut into stretches of at most STRETCH tokens, longest first, and how many of them reach each place.
+
+    A stretch is given by its first token, its text and its number in the text.
+    """
     rows = -(-sizes // STRETCH)
     text = np.repeat(np.arange(len(sizes)), rows)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(rows) - rows, rows)
-    start = (np.cumsum(sizes) - sizes)[text] + nth * STRETCH
+    begin = (np.cumsum(sizes) - sizes)[text] + nth * STRETCH
     length = np.minimum(STRETCH, sizes[text] - nth * STRETCH)
-    at = start[:, None] + np.arange(STRETCH)
-    inside = np.arange(STRETCH) < length[:, None]
-    return np.where(inside, classes[np.minimum(at, len(classes) - 1)], -1), text, nth
+    order = np.argsort(-length, kind="stable")
+    reach = np.cumsum(np.bincount(length)[::-1])[::-1][1:]
+    return begin[order], text[order], nth[order], reach
 
 
 def expected_counts(model: Model, classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Baum-Welch: expected starts, middles, transitions and emissions of a block, and its log-likelihood by stretches."""
-    rows, _, nth = _stretches(classes, sizes)
-    order = np.argsort(-(rows >= 0).sum(axis=1), kind="stable")  # longest first: those still running are the first ones
-    rows, nth = rows[order].T, nth[order]
-    running = (rows >= 0).sum(axis=1)
+    begin, _, nth, reach = _stretches(sizes)
     states, emit = len(model.start), model.emit.astype(np.float32)
     step = model.step.astype(np.float32)
-    first = np.where((nth == 0)[:, None], model.start, model.middle).astype(np.float32)
-    forward, scale = [], []
-    for t, n in enumerate(running):
-        if not n:
-            break
-        x = (first if t == 0 else forward[-1][:n] @ step) * emit[rows[t, :n]]
+    x = np.where((nth == 0)[:, None], model.start, model.middle).astype(np.float32)
+    seen, forward, scale = [], [], []
+    for t, n in enumerate(reach):
+        seen.append(classes[begin[:n] + t])
+        x = (x[:n] @ step if t else x) * emit[seen[-1]]
         scale.append(x.sum(axis=1, keepdims=True))
-        forward.append(x / scale[-1])
+        x = x / scale[-1]
+        forward.append(x)
     moves = np.zeros((states, states))
     after = np.ones((0, states), np.float32)
     for t in range(len(forward) - 1, -1, -1):
-        n, m = len(forward[t]), len(after)
-        back = np.ones((n, states), np.float32)  # ends here unless it runs on
+        m = len(after)
+        back = np.ones((len(forward[t]), states), np.float32)  # ends here unless it runs on
         if m:
             back[:m] = after @ step.T
             moves += forward[t][:m].T @ after
-        here = forward[t] * back
-        forward[t] = here
-        after = emit[rows[t, :n]] * back / scale[t]
-    begin = nth == 0
-    at, every = rows[rows >= 0], np.concatenate(forward)
+        forward[t] = forward[t] * back
+        after = emit[seen[t]] * back / scale[t]
+    at, every = np.concatenate(seen), np.concatenate(forward)
     counts = np.stack([np.bincount(at, x, minlength=len(emit)) for x in every.T], axis=1)
-    return here[begin].sum(axis=0), here[~begin].sum(axis=0), moves * model.step, counts, sum(float(np.log(x).sum()) for x in scale)
+    opening = nth == 0
+    return forward[0][opening].sum(axis=0), forward[0][~opening].sum(axis=0), moves * model.step, counts, sum(float(np.log(x).sum()) for x in scale)
+
+
+def _lead(model: Model, classes: np.ndarray, begin: np.ndarray, reach: np.ndarray, x: np.ndarray, opening: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Where rows of state weights `x` are led by each stretch, scaled, and the log of the scale."""
+    log = np.zeros(len(begin))
+    for t, n in enumerate(reach):
+        now = x[:n]
+        if t or not opening:  # a text begins without a step
+            now = (now.reshape(-1, len(model.step)) @ model.step).reshape(now.shape)
+        now = now * model.emit[classes[begin[:n] + t]][:, None, :]
+        size = now.max(axis=(1, 2))
+        x[:n] = now / size[:, None, None]
+        log[:n] += np.log(size)
+    return x, log
 
 
 def log_likelihoods(model: Model, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Natural log of the probability of each text's classes, by the scaled forward recursion."""
-    rows, text, nth = _stretches(classes, sizes)
-    count, states = len(rows), len(model.start)
-    out, log = np.zeros(len(sizes)), np.zeros(count)
-    lead = np.broadcast_to(np.eye(states), (count, states, states)).copy()  # from the state before a stretch to the one after it
-    opening = nth == 0
-    for t in range(STRETCH):
-        on = np.flatnonzero(rows[:, t] >= 0)
-        if not len(on):
-            break
-        x = (lead[on].reshape(-1, states) @ model.step).reshape(-1, states, states)
-        if t == 0:
-            x[opening[on]] = model.start  # a text begins without a step
-        x *= model.emit[rows[on, t]][:, None, :]
-        size = x.max(axis=(1, 2))
-        lead[on] = x / size[:, None, None]
-        log[on] += np.log(size)
-    begin = np.searchsorted(text, np.arange(len(sizes)))
-    length = np.diff(np.append(begin, count))
-    state = np.full((len(sizes), states), 1 / states)
-    for k in range(int(length.max(initial=0))):
-        own = np.flatnonzero(length > k)
-        x = np.einsum("ij,ijk->ik", state[own], lead[begin[own] + k])
-        size = x.sum(axis=1)
-        state[own] = x / size[:, None]
-        out[own] += np.log(size) + log[begin[own] + k]
-    return out
+    begin, text, nth, reach = _stretches(sizes)
+    out, state = np.zeros(len(sizes)), np.zeros((len(sizes), len(model.start)))
+    first = nth == 0
+    own = lambda rows: np.array([np.count_nonzero(rows[:n]) for n in reach])
+    x, log = _lead(model, classes, begin[first], own(first), np.tile(model.start, (len(sizes), 1, 1)), True)
+    state[text[first]], out[text[first]] = x[:, 0], log
+    more = np.flatnonzero(~first)
+    x, log = _lead(model, classes, begin[more], own(~first), np.tile(np.eye(len(model.start)), (len(more), 1, 1)), False)
+    order = np.argsort(nth[more], kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(nth[more][order])) + 1) if len(more) else ():
+        at = text[more[rows]]
+        now = np.einsum("ij,ijk->ik", state[at], x[rows])
+        size = now.sum(axis=1)
+        state[at] = now / size[:, None]
+        out[at] += np.log(size) + log[rows]
+    return out + np.log(state.sum(axis=1))
 
 
 def _sum_words(table: pa.Table) -> pa.Table:
@@ -248,65 +256,109 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def _trained(blocks: DataFrame, classes: int, seed: int) -> tuple[Model, DataFrame]:
-    """Baum-Welch over all training texts, from parameters that a small sample gives; and the blocks with their words' shares."""
-    rows = blocks.where("sample is not null").orderBy(F.xxhash64("block")).limit(64).select("sample", "sample_sizes").collect()
-    sample, sizes = (np.concatenate([np.frombuffer(r[k], kind) for r in rows] or [np.zeros(0, kind)]) for k, kind in enumerate((np.int16, np.int32)))
-    rng = np.random.default_rng(seed)
-    share = np.bincount(sample, minlength=classes) + 0.01
-    # States begin as different mixtures of the words that texts of the sample have.
-    emit = share[:, None] * rng.gamma(1.0, 1.0, (classes, STATES))
-    model = Model.from_counts(np.ones(STATES), np.ones(STATES), np.ones((STATES, STATES)) + 30 * np.eye(STATES), emit)
-    for _ in range(SEED_ROUNDS if len(sample) else 0):
-        model = Model.from_counts(*expected_counts(model, sample, sizes)[:4])
+_STATES = [f"s{k}" for k in range(STATES)]
+_SUMS = "row long, " + ", ".join(f"{c} double" for c in _STATES)
+
+
+def _sums(total: np.ndarray) -> list[pa.Array]:
+    used = np.flatnonzero(total.any(axis=1))
+    return [pa.array(used), *(pa.array(x) for x in total[used].T)]
+
 
+def _updated(sums: DataFrame, classes: int, starts: int = 1) -> list[tuple[Model, float]]:
+    """The models that expected counts give, and the log-likelihood per token under the last ones; none without texts."""
+    sums = sums.groupBy("row").agg(*(F.sum(c).alias(c) for c in _STATES)).toPandas()
+    total = np.zeros((starts, classes + STATES + 3, STATES))
+    total.reshape(-1, STATES)[sums["row"]] = sums.drop(columns="row").to_numpy()
+    return [(Model.from_counts(x[-3], x[-2], x[classes:-3], x[:classes]), x[-1, 0] / x[:classes].sum()) for x in total if len(sums)]
+
+
+def _counted(model: Model, units: np.ndarray, sizes: np.ndarray, own: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected counts of a block by class, with transitions, starts and the log-likelihood below; and those by word."""
+    start, middle, moves, emitted, log = expected_counts(model, units, sizes)
+    words = emitted[classes:]
+    if len(words):
+        emitted = emitted[:classes] + np.stack([np.bincount(own, x, minlength=classes) for x in words.T], axis=1)
+    return np.vstack([emitted, moves, start, middle, np.full(STATES, log)]), words
+
+
+def _settled(blocks: DataFrame, size: np.ndarray, seed: int) -> Model | None:
+    """Baum-Welch by class over all training texts; none if there is no such text."""
+    classes, rng = len(size), np.random.default_rng(seed)
+    # States begin as different mixtures of what the whole corpus has.
+    even, sticky = np.ones(STATES), np.ones((STATES, STATES)) + 30 * np.eye(STATES)
+    emit = (size[:, None] + 0.01) * rng.gamma(1.0, 1.0, (STARTS, classes, STATES))
+    models, last = [Model.from_counts(even, even, sticky, x) for x in emit], -np.inf
+    texts = blocks.select("units", "sizes", "train", "word_classes")
+    nth = 0
+    while True:
+        part = PARTS[nth] if nth < len(PARTS) else 1
+
+        def count(batches: Iterator[pa.RecordBatch], models: list[Model] = models, part: int = part, nth: int = nth) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(models), classes + STATES + 3, STATES))
+            for row in _rows(batches):
+                sizes, train = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["train"], bool)
+                every = min(part, len(sizes) // 64 + 1)  # small blocks give more of their texts
+                taken = train & (W.mix(np.arange(len(sizes), dtype=np.uint64) + np.uint64(nth << 32)) % np.uint64(every) == 0)
+                if taken.any():
+                    own = _unpack(row["word_classes"], np.int16)
+                    units = _unpack(row["units"], np.int32)[np.repeat(taken, sizes)]
+                    units = np.concatenate([np.arange(classes, dtype=np.int16), own])[units]
+                    for k, model in enumerate(models):
+                        total[k] += _counted(model, units, sizes[taken], own, classes)[0]
+            yield pa.RecordBatch.from_arrays(_sums(total.reshape(-1, STATES)), names=["row", *_STATES])
+
+        found = _updated(texts.mapInArrow(count, _SUMS), classes, len(models))
+        nth += 1
+        if found:
+            models = [model for model, _ in found]
+            if nth >= len(TRIAL):
+                models = [max(found, key=lambda x: x[1])[0]]
+        if part == 1:
+            if not found or found[0][1] - last < SETTLED:
+                return models[0] if found else None
+            last = found[0][1]
+
+
+def _trained(blocks: DataFrame, size: np.ndarray, seed: int) -> tuple[Model | None, DataFrame]:
+    """The model, and the blocks with the shares of the states in their words."""
+    classes, model = len(size), _settled(blocks, size, seed)
+    if model is None:
+        return Model.from_counts(np.ones(STATES), np.ones(STATES), np.ones((STATES, STATES)), np.ones((classes, STATES))), blocks
     shards = int((blocks.agg(F.sum("distinct")).first()[0] or 0) // SHARD_WORDS) + 1
     edges = np.array([(k << 64) // shards - (1 << 63) for k in range(1, shards)], np.int64)
-    states = [f"s{k}" for k in range(STATES)]
-    schema = "shard int, block long, hashes binary, counts binary, shares binary, row long, " + ", ".join(f"{c} double" for c in states)
+    schema = "shard int, block long, hashes binary, counts binary, shares binary, " + _SUMS
     names = [x.split()[0] for x in schema.split(", ")]
-    blocks = blocks.drop("sample", "sample_sizes", "distinct")
-    ready, last = blocks, None
-    for _ in range(ROUNDS):
 
-        def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((classes + STATES + 2, STATES))
-            for row in _rows(batches):
-                units, sizes, train = _unpack(row["units"], np.int32), np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["train"], bool)
-                hashes, own = _unpack(row["word_hashes"], np.int64), _unpack(row["word_classes"], np.int16)
-                emitted = np.zeros((classes + len(own), STATES))
-                if train.any():
-                    start, middle, moves, emitted, _ = expected_counts(_block_model(model, row), units[np.repeat(train, sizes)], sizes[train])
-                    by_class = emitted[:classes] + np.stack([np.bincount(own, x, minlength=classes) for x in emitted[classes:].T], axis=1)
-                    total += np.vstack([by_class, moves, start, middle])
-                if not len(own):
-                    continue
-                words = emitted[classes:]
-                n = words.sum(axis=1)
-                shares = (words / np.maximum(n, 1e-9)[:, None]).astype(np.float16)
-                bounds = [0, *np.searchsorted(hashes, edges), len(hashes)]
-                cuts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-                columns = [[k for k, _ in cuts], [row["block"]] * len(cuts), *([_pack(x[c].ravel()) for _, c in cuts] for x in (hashes, np.rint(n).astype(np.int32), shares))]
-                arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 3))]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(cuts), pa.int64()), *[pa.nulls(len(cuts), pa.float64())] * STATES], names=names)
-            used = np.flatnonzero(total.any(axis=1))
-            empty = [pa.nulls(len(used), kind) for kind in (pa.int32(), pa.int64(), *[pa.binary()] * 3)]
-            yield pa.RecordBatch.from_arrays([*empty, pa.array(used), *(pa.array(x) for x in total[used].T)], names=names)
-
-        counted, folder = _store(ready.mapInArrow(count, schema), "expected-counts")
-        if last:
-            files.remove_folder(blocks.sparkSession, last)
-        sums = counted.where("row is not null").groupBy("row").agg(*(F.sum(c).alias(c) for c in states)).toPandas()
-        if not len(sums):
-            return model, blocks
-        total = np.zeros((classes + STATES + 2, STATES))
-        total[sums["row"]] = sums.drop(columns="row").to_numpy()
-        model = Model.from_counts(total[-2], total[-1], total[classes:-2], total[:classes])
-        parts = counted.where("shard is not null").select("shard", "block", "hashes", "counts", "shares")
-        parts, last = _store(parts.groupBy("shard").applyInArrow(_sum_words, "block long, part struct<shard: int, shares: binary>"), "word-shares")
-        files.remove_folder(blocks.sparkSession, folder)
-        ready = blocks.join(parts.groupBy("block").agg(F.collect_list("part").alias("parts")), "block", "left")
-    return model, ready
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((classes + STATES + 3, STATES))
+        for row in _rows(batches):
+            sizes, train = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["train"], bool)
+            hashes, own = _unpack(row["word_hashes"], np.int64), _unpack(row["word_classes"], np.int16)
+            words = np.zeros((len(own), STATES))
+            if train.any():
+                units = _unpack(row["units"], np.int32)[np.repeat(train, sizes)]
+                sums, words = _counted(_block_model(model, row), units, sizes[train], own, classes)
+                total += sums
+            if not len(own):
+                continue
+            # Words of other texts pass too: they get what other blocks know of them.
+            n = words.sum(axis=1)
+            shares = (words / np.maximum(n, 1e-9)[:, None]).astype(np.float16)
+            bounds = [0, *np.searchsorted(hashes, edges), len(hashes)]
+            cuts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+            columns = [[k for k, _ in cuts], [row["block"]] * len(cuts), *([_pack(x[c].ravel()) for _, c in cuts] for x in (hashes, np.rint(n).astype(np.int32), shares))]
+            arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int64(), *[pa.binary()] * 3))]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(cuts), pa.int64()), *[pa.nulls(len(cuts), pa.float64())] * STATES], names=names)
+        sums = _sums(total)
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(sums[0]), kind) for kind in (pa.int32(), pa.int64(), *[pa.binary()] * 3)), *sums], names=names)
+
+    counted, folder = _store(blocks.mapInArrow(count, schema), "expected-counts")
+    [(model, _)] = _updated(counted.where("row is not null").select("row", *_STATES), classes)
+    parts = counted.where("shard is not null").select("shard", "block", "hashes", "counts", "shares")
+    parts, _ = _store(parts.groupBy("shard").applyInArrow(_sum_words, "block long, part struct<shard: int, shares: binary>"), "word-shares")
+    files.remove_folder(blocks.sparkSession, folder)
+    return model, blocks.join(parts.groupBy("block").agg(F.collect_list("part").alias("parts")), "block", "left")
 
 
 def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", seed: int = 1) -> DataFrame:
@@ -337,6 +389,8 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     # A word beyond the most frequent ones has less than 1/4096 of all words, so its count has room.
     found = words.select("block", "place", "hash").join(others.select("hash", "n"), "hash")
     found = found.select("block", (F.shiftleft("place", 36) + F.col("n")).alias("w")).groupBy("block").agg(F.collect_list("w").alias("w"))
+    found, found_folder = _store(found, "word-counts")
+    files.remove_folder(docs.sparkSession, counts_folder)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -357,25 +411,22 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
                 base = np.log10((n + _ADDED) / (total + _ADDED * (vocabulary + 1)))
                 inner = np.log10((n + _ADDED) / (size[of] + _ADDED * (distinct[of] + 1)))
                 sums = [np.add.reduceat(x[place], first) for x in (base, inner, (n > 0).astype(np.int64))]
-                # A bounded part of each block may serve as a sample of whole training texts.
-                some = train & (np.cumsum(sizes * train) <= SEED_WORDS // 64)
                 # Known words outside the frequent ones have rows of their own behind the classes, by ascending hash.
                 words = np.flatnonzero((n > 0) & (of > FREQUENT))
                 words = words[np.argsort(hashes[words])]
                 unit = of.astype(np.int32)
                 unit[words] = classes + np.arange(len(words))
-                own = of.astype(np.int16)[place[np.repeat(some, sizes)]]
                 values = [_pack(x) for x in (unit[place], hashes[words], of[words].astype(np.int16), n[words])]
-                values += [len(words), *(v.tobytes() for v in (*sums, own, sizes[some].astype(np.int32)))]
+                values += [len(words), *(v.tobytes() for v in sums)]
                 out = [row["block"].as_py(), *(row[c].as_py() for c in ("doc_ids", "missing", "sizes", "train")), *values]
                 yield pa.RecordBatch.from_arrays([pa.array([v]) for v in out], names=_CLASSED)
 
     schema = ", ".join(f"{c} {'long' if c in ('block', 'distinct') else 'binary'}" for c in _CLASSED)
     joined = stored.drop("counts").join(found, "block", "left")
     ready, _ = _store(joined.mapInArrow(classify, schema), "classed-blocks")
-    for folder in (blocks_folder, counts_folder):
+    for folder in (blocks_folder, found_folder):
         files.remove_folder(docs.sparkSession, folder)
-    model, ready = _trained(ready, classes, seed)
+    model, ready = _trained(ready, size, seed)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -391,6 +442,6 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     )
 
 
-_CLASSED = ["block", "doc_ids", "missing", "sizes", "train", "units", "word_hashes", "word_classes", "word_counts", "distinct", "base", "inner", "known", "sample", "sample_sizes"]
+_CLASSED = ["block", "doc_ids", "missing", "sizes", "train", "units", "word_hashes", "word_classes", "word_counts", "distinct", "base", "inner", "known"]
 _PART = pa.struct([("shard", pa.int32()), ("shares", pa.binary())])
 _SCORED = ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"]

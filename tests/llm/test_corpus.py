@@ -124,7 +124,9 @@ def test_states_know_rare_words(spark):
     for k in range(200):
         words = rng.choices(rare[k % 2], k=30) + rng.choices("abcdefgh" if k % 2 else "stuvwxyz", k=30)
         rows.append((k, " ".join(rng.sample(words, 60)), True))
-    rows += [(1000 + k, " ".join(f"other{w}" for w in range(FREQUENT - 16)), True) for k in range(30)]
+    # Words that only outnumber the rare ones stand in random order: a fixed one would be what the states learn best.
+    others = [f"other{w}" for w in range(FREQUENT - 16)]
+    rows += [(1000 + k, " ".join(rng.sample(others, len(others))), True) for k in range(30)]
     rows += [(2000 + k, " ".join(rng.choices(rare[k % 2], k=60)), False) for k in range(20)]
     rows += [(3000 + k, " ".join(rng.choice(rare[w % 2]) for w in range(60)), False) for k in range(20)]
     scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "train").where("not train")
