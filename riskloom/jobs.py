@@ -18,7 +18,7 @@ from riskloom.functions import amount_bucket, state_region, validated_risk_categ
 from riskloom.operators import graph
 from riskloom.operators.keys import KeyViolation
 from riskloom.operators.lineage import materialize
-from riskloom.plans import approx, features, fraud, quality, reports, signals, staging
+from riskloom.plans import approx, features, fraud, merchant_groups, quality, reports, risk_gap, signals, staging
 from riskloom.plans.day_store import DayStore
 from riskloom.plans.layers import BUILD_ORDER, RiskLayers
 from riskloom.plans.warehouse import LAYER_ANALYTICS as ANALYTICS_TABLES
@@ -347,6 +347,19 @@ def fraud_proximity_scores(spark, source, rounds: int = 20) -> DataFrame:
     return fraud.fraud_proximity_scores(signals.device_customer_links(tx), tx, _fraud_labels(spark, source), rounds)
 
 
+def risk_class_gap_intervals(spark, source, seed: int = 1, rules=DEFAULT_RULES) -> DataFrame:
+    """How much worse high-risk merchants do than low-risk ones, with 95% intervals."""
+    lay = layers(spark, source, rules=rules)
+    tx = fraud.with_fraud_flag(lay.stg_transactions, _fraud_labels(spark, source))
+    measures = risk_gap.merchant_measures(lay.fe_merchants, tx, lay.raw.table("raw_merchants"), rules)
+    return risk_gap.risk_class_gap_intervals(measures, seed, rules=rules)
+
+
+def duplicate_merchants(spark, source, rules=DEFAULT_RULES) -> DataFrame:
+    """Merchants that are probably one trader under several ids, and how many risk classes it has."""
+    return merchant_groups.duplicate_merchants(layers(spark, source, rules=rules).raw.table("raw_merchants"), rules)
+
+
 def unified_risk_view(spark, source, target=None, overwrite=False, rules=DEFAULT_RULES) -> DataFrame:
     """Activity, failures and confirmed fraud of every customer, device and merchant; stored as unified_risk."""
     lay = layers(spark, source, rules=rules)
