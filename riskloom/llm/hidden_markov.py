@@ -315,7 +315,7 @@ def _settled(blocks: DataFrame, size: np.ndarray, seed: int) -> Model | None:
             if nth >= len(TRIAL):
                 models = [max(found, key=lambda x: x[1])[0]]
         if part == 1:
-            if not found or found[0][1] - last < SETTLED:
+            if not found or not found[0][1] - last >= SETTLED:
                 return models[0] if found else None
             last = found[0][1]
 
