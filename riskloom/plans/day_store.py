@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
+from riskloom.functions import calendar_date
 from riskloom.operators.dedup import dedup_latest
 from riskloom.operators.lineage import materialize
 from riskloom.plans.approx import daily_summaries
-from riskloom.plans.staging import stage_transactions
+from riskloom.plans.staging import clean_transactions
 from riskloom.sources import files
 
 NO_DAY = "none"
@@ -72,41 +73,49 @@ class DayStore:
         ever merged.  Each stored row keeps its raw values for that comparison.
         """
         run, known = files.new_run_id(), self.days()
-        names = raw.columns
         stored = self._read("rows", known)
-        rows = raw.withColumn("_old", F.lit(None).cast("string"))
-        if stored is not None:
-            again = stored.join(raw.select(_KEY).distinct(), _KEY, "left_semi").select("_raw.*", F.col("_day").alias("_old"))
-            # Equal rows tie in all their values, and the stored one comes first.
-            rows = again.unionByName(rows)
-        best = dedup_latest(rows, _KEY, _TIME)
-        left = best.where("_old IS NULL").select(*names)
-        changed = self._staged(left)
-        if stored is not None:
-            old_days = rows.where("_old IS NOT NULL").select(_KEY, "_old")
-            changed = changed.join(old_days, _KEY, "left")
+        if stored is None:
+            days, new = [], self._with_day(dedup_latest(raw, _KEY, _TIME))
         else:
-            changed = changed.withColumn("_old", F.lit(None).cast("string"))
-        changed = materialize(changed, "changed-transactions")
-        moved = changed.select(F.explode(F.array("_day", "_old")).alias("day")).where("day IS NOT NULL").distinct()
-        days = sorted(r.day for r in moved.collect())  # no more than the calendar has
-        if not days:
-            return []
-        new = changed.drop("_old")
-        kept = self._read("rows", {d: known[d] for d in days if d in known})
-        if kept is not None:
-            new = kept.join(new.select(_KEY), _KEY, "left_anti").unionByName(new)
-        new.hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{self.root}/rows/{run}")
+            changed, replaced = self._changed(raw, stored)
+            moved = changed.select("_day").unionByName(replaced.select(F.col("_old").alias("_day"))).distinct()
+            days = sorted(r._day for r in moved.collect())  # no more than the calendar has
+            if not days:
+                return []
+            new = changed
+            kept = self._read("rows", {d: known[d] for d in days if d in known})
+            if kept is not None:
+                new = kept.join(replaced, _KEY, "left_anti").select("_raw.*", "_day").unionByName(new)
+        # Rows move as they came, and are staged where they are written.
+        self._staged(new.hint("rebalance", "_day")).write.partitionBy("_day").parquet(f"{self.root}/rows/{run}")
         names = files.list_names(self.spark, f"{self.root}/rows/{run}")
         filled = {n.removeprefix("_day="): run for n in names if n.startswith("_day=")}
         if filled:
             daily_summaries(self._read("rows", filled), "_day").write.parquet(f"{self.root}/summaries/{run}")
+        if not filled and not days:
+            return []
         files.write_json(self.spark, f"{self.root}/days/{run}.json", {d: r for d, r in known.items() if d not in days} | filled)
-        return days
+        return days or sorted(filled)
+
+    def _changed(self, raw: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Raw rows to store, with their day, and the keys and `_old` days of the stored rows that they replace.
+
+        Few keys come again.  They are stored on their own first, so that the
+        joins with them need not move all stored rows.
+        """
+        again = stored.select(_KEY, F.col("_day").alias("_old")).join(raw.select(_KEY).distinct(), _KEY, "left_semi")
+        again = materialize(again, "repeated-transactions")
+        old = stored.join(again.select(_KEY), _KEY, "left_semi").select("_raw.*", F.lit(True).alias("_stored"))
+        # Equal rows tie in all their values, and the stored one comes first.
+        rows = old.unionByName(raw.withColumn("_stored", F.lit(None).cast("boolean")))
+        best = dedup_latest(rows, _KEY, _TIME).where("_stored IS NULL").drop("_stored")
+        changed = materialize(self._with_day(best), "changed-transactions")
+        return changed, materialize(again.join(changed.select(_KEY), _KEY, "left_semi"), "replaced-transactions")
+
+    def _with_day(self, raw: DataFrame) -> DataFrame:
+        return raw.withColumn("_day", F.coalesce(calendar_date(_TIME).cast("string"), F.lit(NO_DAY)))
 
     def _staged(self, raw: DataFrame) -> DataFrame:
         """Staged rows with their raw values and day, from one raw row for each key."""
-        staged = stage_transactions(raw, self.rules)
-        kept = raw.select(F.col(_KEY).alias("_key"), F.struct(*raw.columns).alias("_raw"))
-        day = F.coalesce(F.col("txn_date").cast("string"), F.lit(NO_DAY))
-        return staged.join(kept, F.col(_KEY) == F.col("_key")).drop("_key").withColumn("_day", day)
+        values = F.struct(*[c for c in raw.columns if c != "_day"]).alias("_raw")
+        return clean_transactions(raw, self.rules, values, F.col("_day"))

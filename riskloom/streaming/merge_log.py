@@ -52,13 +52,17 @@ class MergeLog:
             files.write_text(self.spark, f"{path}.commit", str(batch_id))
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch's rows; safe to repeat for the same batch id."""
+        """Merge one micro-batch's rows, one per key; safe to repeat for the same batch id."""
         path = f"{self.root}/batches/{_folder(batch_id)}"
         rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
         self._commit(path, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch merged, without bookkeeping columns."""
+        return self.spark.read.parquet(f"{self.root}/batches/{_folder(batch_id)}").drop(BATCH_COL)
+
     def history(self) -> DataFrame | None:
         """Every committed row version since the newest base, base included."""
         bases = self._committed("base")
@@ -71,7 +75,9 @@ class MergeLog:
 
     def _parts(self, before: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
         """(newest committed base, committed batches after it), counting only
-        batches numbered below `before` when it is given."""
+        batches numbered below `before` when it is given.
+
+        Without a base the first batch is one, as each batch has one row per key."""
         limit = before if before is not None else 1 << 62
         bases = [b for b in self._committed("base") if b < limit]
         base_id = bases[-1] if bases else -1
@@ -79,6 +85,8 @@ class MergeLog:
         paths = [
             f"{self.root}/batches/{_folder(b)}" for b in self._committed("batches") if base_id < b < limit
         ]
+        if base is None and paths:
+            base = self.spark.read.parquet(paths.pop(0))
         recent = self.spark.read.parquet(*paths) if paths else None
         return base, recent
 
@@ -96,12 +104,10 @@ class MergeLog:
             latest = dedup_latest(history, self.key, self.order_col)
         else:
             base, recent = self._parts(before)
-            if base is None and recent is None:
+            if base is None:
                 return None
             if recent is None:
                 latest = base
-            elif base is None:
-                latest = dedup_latest(recent, self.key, self.order_col)
             else:
                 keys = recent.select(*self.key).distinct()
                 untouched = base.join(keys, self.key, "left_anti")

@@ -110,24 +110,21 @@ class TransactionStream:
         staged.merge(rows, batch_id)
         if not self.outputs:
             return
-        touched = rows
+        touched = rows = staged.batch(batch_id)
         if before is not None:
             old = before.join(rows.select("transaction_id"), "transaction_id", "left_semi").drop(BATCH_COL)
             touched = rows.unionByName(old.select(*rows.columns))
-        touched = touched.persist()
-        try:
-            if TRANSACTION_FEATURES in self.outputs:
-                self._transaction_features(staged, touched, batch_id)
-            if DEVICE_ACTIVITY in self.outputs:
-                self._device_activity(staged, touched, batch_id)
-            if MERCHANT_WINDOWS in self.outputs:
-                self._merchant_windows(staged, touched, batch_id)
-            if BURST_ALERTS in self.outputs:
-                self._burst_alerts(staged, touched, batch_id)
-        finally:
-            touched.unpersist()
-
-    def _transaction_features(self, staged, touched, batch_id) -> None:
+        first = before is None
+        if TRANSACTION_FEATURES in self.outputs:
+            self._transaction_features(staged, touched, batch_id, first)
+        if DEVICE_ACTIVITY in self.outputs:
+            self._device_activity(staged, touched, batch_id)
+        if MERCHANT_WINDOWS in self.outputs:
+            self._merchant_windows(staged, touched, batch_id)
+        if BURST_ALERTS in self.outputs:
+            self._burst_alerts(staged, touched, batch_id, first)
+
+    def _transaction_features(self, staged, touched, batch_id, first) -> None:
         """Revise the signals a batch can change, and only those.
 
         A row added or removed at time t changes the 24-hour counts of the
@@ -138,10 +135,15 @@ class TransactionStream:
         computed over the rows from `lo` - 24h on plus the one row just
         before that (the previous device of the first re-emitted row).  A
         late row therefore costs the rows after it, not the whole history.
+        The first batch is the whole history.
         """
+        if first:
+            out = fe.transaction_features(touched, self.rules)
+            self.log(TRANSACTION_FEATURES).merge(out.withColumn(DELETED_COL, F.lit(False)), batch_id)
+            return
         window = F.make_dt_interval(F.lit(0), F.lit(self.rules.burst_window_hours))
         bounds = touched.groupBy("customer_id").agg(F.min("txn_timestamp").alias("_lo"))
-        rows = self._rows_of(staged, bounds.select("customer_id"), ["customer_id"])
+        rows = staged.current().drop(BATCH_COL)
         b = bounds.select(F.col("customer_id").alias("_kc"), "_lo")
         rows = rows.join(b, rows["customer_id"].eqNullSafe(b["_kc"])).drop("_kc")
         ts = F.col("txn_timestamp")
@@ -154,18 +156,23 @@ class TransactionStream:
         context = rows.where(near).unionByName(
             rows.join(before.select("transaction_id"), "transaction_id", "left_semi")
         )
-        revised = fe.transaction_features(context.drop("_lo"), self.rules)
-        emit = context.where(ts.isNull() | (ts >= cutoff)).select("transaction_id")
-        out = revised.join(emit, "transaction_id", "left_semi")
+        context = context.withColumn("_emit", ts.isNull() | (ts >= cutoff))
+        out = fe.transaction_features(context, self.rules, "_emit").where("_emit").drop("_emit")
         self.log(TRANSACTION_FEATURES).merge(out.withColumn(DELETED_COL, F.lit(False)), batch_id)
 
-    def _burst_alerts(self, staged, touched, batch_id) -> None:
+    def _burst_alerts(self, staged, touched, batch_id, first) -> None:
         """Revise the alerts from each touched customer's earliest changed time on.
 
         A count needs the rows of one window before it, and so does the count
         just before the first revised one.  Alerts that no longer hold are withdrawn.
+        The first batch has no earlier rows or alerts.
         """
         hours = self.rules.burst_window_hours
+        if first:
+            timed = touched.where("customer_id IS NOT NULL AND txn_timestamp IS NOT NULL")
+            alerts = customer_burst_alerts(fe.transaction_features(timed, self.rules), self.burst_threshold, hours)
+            self.log(BURST_ALERTS).merge(alerts.withColumn(DELETED_COL, F.lit(False)), batch_id)
+            return
         lo = touched.where("customer_id IS NOT NULL AND txn_timestamp IS NOT NULL").groupBy("customer_id").agg(
             F.min("txn_timestamp").alias("_lo")
         )

@@ -51,3 +51,27 @@ def target(spark) -> str:
     from riskloom.sources.files import fresh_folder
 
     return fresh_folder(spark, "test")
+
+
+@pytest.fixture(scope="session")
+def exchanges():
+    """A function that runs a plan and gives (rows written, columns) of each of its shuffles."""
+
+    def run(df) -> list[tuple[int, int]]:
+        execution = df._jdf.queryExecution()
+        execution.toRdd().count()
+        found, plans = [], [execution.executedPlan()]
+        while plans:
+            plan = plans.pop()
+            kind = plan.getClass().getSimpleName()
+            if kind == "AdaptiveSparkPlanExec":
+                plans.append(plan.executedPlan())
+            elif kind.endswith("QueryStageExec"):
+                plans.append(plan.plan())
+            elif kind == "ShuffleExchangeExec":
+                found.append((plan.metrics().apply("shuffleRecordsWritten").value(), plan.output().size()))
+            children = plan.children()
+            plans += [children.apply(i) for i in range(children.size())]
+        return found
+
+    return run

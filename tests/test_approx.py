@@ -35,3 +35,9 @@ def test_distinct_estimates_are_close(spark, small):
     assert len(got) == len(exact)
     rel = (got.loc[exact.index, "approx_customers"] - exact).abs() / exact.clip(lower=1)
     assert rel.max() <= 0.05
+
+
+def test_merchant_sketches_stay_in_their_task(spark, small, exchanges):
+    reach = jobs.approx_merchant_reach(spark, small)
+    raw_columns = 10
+    assert max(columns for _, columns in exchanges(reach)) <= raw_columns

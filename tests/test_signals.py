@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.operators.lineage import materialize
 from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 
 
@@ -155,6 +156,24 @@ def test_rows_without_time_may_lie_in_many_buckets(spark, monkeypatch):
     df = spark.createDataFrame(rows, "id long, who long, at string, device string").withColumn("at", F.expr("cast(at AS timestamp_ntz)"))
     whole = sequence_features(df, ["who"], "at", "id", 24 * HOUR_MICROS, prev_col="device")
     monkeypatch.setattr("riskloom.operators.sequence.UNDATED_IDS", 4)
+    monkeypatch.setattr("riskloom.operators.sequence.HOT_ROWS", 0)
     parts = sequence_features(df, ["who"], "at", "id", 24 * HOUR_MICROS, prev_col="device")
     assert sorted(parts.collect(), key=repr) == sorted(whole.collect(), key=repr)
     assert {r.trailing_count for r in parts.where("at IS NULL").collect()} == {24}
+
+
+def test_only_rows_of_hot_keys_are_copied(spark, odd, monkeypatch, exchanges):
+    tx = jobs.layers(spark, odd).stg_transactions.select("transaction_id", "customer_id", "device_id", "txn_timestamp")
+    tx = materialize(tx, "test")
+
+    def signals(hot_rows):
+        monkeypatch.setattr("riskloom.operators.sequence.HOT_ROWS", hot_rows)
+        return sequence_features(tx, ["customer_id"], "txn_timestamp", "transaction_id", 24 * HOUR_MICROS, prev_col="device_id")
+
+    whole = signals(100_000)
+    want = sorted(whole.collect(), key=lambda r: r.transaction_id)
+    for hot_rows in (0, 5):  # every customer split into hours, then only the busier ones
+        assert sorted(signals(hot_rows).collect(), key=lambda r: r.transaction_id) == want
+    got = pd.DataFrame([r.asDict() for r in want])
+    assert (got["trailing_count"] == _brute_window_count(got, "customer_id", 24)).all()
+    assert max(rows for rows, _ in exchanges(whole)) == len(want)
