@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.functions import calendar_date
-from riskloom.operators.dedup import dedup_latest
+from riskloom.operators.dedup import dedup_latest, rank_latest
 from riskloom.operators.lineage import materialize
 from riskloom.plans.approx import daily_summaries
 from riskloom.plans.staging import clean_transactions
@@ -108,7 +108,7 @@ class DayStore:
         old = stored.join(again.select(_KEY), _KEY, "left_semi").select("_raw.*", F.lit(True).alias("_stored"))
         # Equal rows tie in all their values, and the stored one comes first.
         rows = old.unionByName(raw.withColumn("_stored", F.lit(None).cast("boolean")))
-        best = dedup_latest(rows, _KEY, _TIME).where("_stored IS NULL").drop("_stored")
+        best = rank_latest(rows, _KEY, _TIME).where("_stored IS NULL").drop("_stored")
         changed = materialize(self._with_day(best), "changed-transactions")
         return changed, materialize(again.join(changed.select(_KEY), _KEY, "left_semi"), "replaced-transactions")
 

@@ -12,7 +12,7 @@ mode and then its commit marker.  A batch replayed after a failure (Structured
 Streaming replays the same input under the same id) rewrites the same folder,
 so every input row is merged exactly once.  Readers see committed folders
 only.  The current table is the newest committed base plus later batches,
-reduced to one row per key by `dedup_latest` on the ranking column; rows
+reduced to one row per key by `rank_latest` on the ranking column; rows
 flagged `_deleted` are tombstones that remove their key.
 """
 
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.dedup import dedup_latest
+from riskloom.operators.dedup import rank_latest
 from riskloom.sources import files
 
 BATCH_COL = "_batch"
@@ -54,7 +54,7 @@ class MergeLog:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch's rows, one per key; safe to repeat for the same batch id."""
         path = f"{self.root}/batches/{_folder(batch_id)}"
-        rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+        rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").option("compression", "zstd").parquet(path)
         self._commit(path, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
@@ -101,7 +101,7 @@ class MergeLog:
         before that batch.
         """
         if history is not None:
-            latest = dedup_latest(history, self.key, self.order_col)
+            latest = rank_latest(history, self.key, self.order_col)
         else:
             base, recent = self._parts(before)
             if base is None:
@@ -112,7 +112,7 @@ class MergeLog:
                 keys = recent.select(*self.key).distinct()
                 untouched = base.join(keys, self.key, "left_anti")
                 contested = base.join(keys, self.key, "left_semi").unionByName(recent)
-                latest = untouched.unionByName(dedup_latest(contested, self.key, self.order_col))
+                latest = untouched.unionByName(rank_latest(contested, self.key, self.order_col))
         if DELETED_COL in latest.columns:
             latest = latest.where(~F.col(DELETED_COL))
         return latest
@@ -134,7 +134,7 @@ class MergeLog:
         if bases and bases[-1] >= upto:
             return
         h = self.history()
-        latest = dedup_latest(h, self.key, self.order_col)
+        latest = rank_latest(h, self.key, self.order_col)
         path = f"{self.root}/base/{_folder(upto)}"
-        latest.write.mode("overwrite").parquet(path)
+        latest.write.mode("overwrite").option("compression", "zstd").parquet(path)
         self._commit(path, upto)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from riskloom import jobs
-from riskloom.operators.dedup import dedup_latest
+from riskloom.operators.dedup import dedup_latest, rank_latest
 from riskloom.operators.lineage import materialize
+from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 from riskloom.plans import features, models
 from riskloom.plans.day_store import DayStore
 from riskloom.sources.raw import read_raw
@@ -49,6 +50,23 @@ def test_rows_are_sorted_once_to_find_the_latest(spark, small):
     assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
 
 
+def test_only_rows_of_repeated_keys_move_to_find_the_latest(spark, exchanges):
+    rows = spark.range(3000).selectExpr("if(id < 5, NULL, id % 2990) AS k", "id % 7 AS at", "CAST(id AS string) AS v")
+    found = dedup_latest(rows, "k", "at")
+    whole = [n for n, columns in exchanges(found) if columns >= 3]
+    assert whole and max(whole) < 100
+    assert sorted(found.collect(), key=str) == sorted(rank_latest(rows, "k", "at").collect(), key=str)
+
+
+def test_signals_move_few_columns_beside_the_rows(spark, small, exchanges):
+    tx = jobs.layers(spark, small).stg_transactions.select("transaction_id", "customer_id", "device_id", "txn_timestamp")
+    tx = materialize(tx, "test")
+    counted = sequence_features(
+        tx, ["customer_id"], "txn_timestamp", "transaction_id", window_micros=24 * HOUR_MICROS, prev_col="device_id"
+    )
+    assert max(columns for n, columns in exchanges(counted) if n >= tx.count()) <= len(tx.columns) + 3
+
+
 def test_days_are_staged_without_a_shuffle(spark, small, target, exchanges):
     store = DayStore(spark, target)
     assert exchanges(store._staged(store._with_day(read_raw(spark, small, "raw_transactions")))) == []
