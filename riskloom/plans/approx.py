@@ -29,10 +29,13 @@ def approx_merchant_reach(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame
     """Per merchant: exact transactions and estimated distinct customers.
 
     A merchant's pairs with customers meet in one task before they are sketched,
-    so that a task holds the sketches of its own merchants, not of all.
+    so that a task holds the sketches of its own merchants, not of all.  A pair is
+    far smaller than a sketch, so the number of tasks is fixed: else adaptive
+    execution would join partitions by the size of their pairs.
     """
+    tasks = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = tx.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "customer_id").agg(_count().alias("_n"))
-    return pairs.repartition("merchant_id").groupBy("merchant_id").agg(
+    return pairs.repartition(tasks, "merchant_id").groupBy("merchant_id").agg(
         F.sum("_n").alias("transactions"),
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers"),
     )

@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from riskloom import jobs
+from riskloom.plans import approx
 
 
 def test_percentiles_lie_within_one_percent_of_rank(spark, odd):
@@ -41,3 +42,10 @@ def test_merchant_sketches_stay_in_their_task(spark, small, exchanges):
     reach = jobs.approx_merchant_reach(spark, small)
     raw_columns = 10
     assert max(columns for _, columns in exchanges(reach)) <= raw_columns
+
+
+def test_merchant_sketches_are_spread_over_all_tasks(spark):
+    tx = spark.range(2000).selectExpr("id % 300 AS merchant_id", "id % 70 AS customer_id")
+    reach = approx.approx_merchant_reach(tx)
+    assert reach.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert reach.count() == 300
