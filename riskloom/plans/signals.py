@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_RULES, RiskRules
 from riskloom.functions import hour_start, epoch_micros, safe_ratio
-from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features, totals_before
+from riskloom.operators.sequence import DAY_MICROS, HOUR_MICROS, sequence_features, split_busy, totals_before
 
 EARTH_RADIUS_KM = 6371
 
@@ -206,26 +206,50 @@ def customer_burst_alerts(fe_tx: DataFrame, threshold: int = 10, window_hours: i
 def card_testing_sessions(fe_tx: DataFrame, gap_minutes: int = 10, min_attempts: int = 5) -> DataFrame:
     """Runs of at least `min_attempts` low payments of one customer, each at most the gap after the last, with a failure.
 
-    A row that follows its predecessor too late starts a session.  Every other
-    row belongs to the latest start, which may lie in an earlier hour: hours
-    are split over tasks, and each knows the latest start before it.
+    A row that follows its predecessor too late starts a session, and every other
+    row belongs to the latest start.  One task takes all payments of a customer, so
+    they are shuffled once; only those of the busiest customers are split by the hour.
     """
     low = fe_tx.where(
         F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull() & (F.col("amount_bucket") == "Low")
     ).select("transaction_id", "customer_id", "txn_timestamp", "is_failed", "merchant_id", "device_id", "amount")
+    usual, busy = split_busy(low, "customer_id")
+    in_order = Window.partitionBy("customer_id").orderBy("txn_timestamp", "transaction_id")
+    rows = usual.withColumn("_previous", F.lag("txn_timestamp").over(in_order))
+    rows = rows.withColumn("session_start", F.max(_session_start(gap_minutes)).over(in_order))
+    # Few sessions are long enough, so only their rows are counted further.
+    session = Window.partitionBy("customer_id", "session_start")
+    rows = rows.withColumn("_attempts", F.count(F.lit(1)).over(session)).where(F.col("_attempts") >= min_attempts)
+    sessions = _sessions(rows).unionByName(_sessions(_busy_session_rows(busy, gap_minutes)))
+    return sessions.where((F.col("attempts") >= min_attempts) & (F.col("failed_attempts") > 0))
+
+
+def _session_start(gap_minutes: int) -> Column:
+    """The time of a row that starts a session, else NULL."""
+    late = epoch_micros("txn_timestamp") - epoch_micros("_previous") > gap_minutes * 60_000_000
+    return F.when(F.col("_previous").isNull() | late, F.col("txn_timestamp"))
+
+
+def _busy_session_rows(low: DataFrame, gap_minutes: int) -> DataFrame:
+    """Payments with the start of their session, which may lie in an earlier hour.
+
+    Hours are split over tasks, and each knows the latest start before it.
+    """
     rows = sequence_features(
         low, ["customer_id"], "txn_timestamp", "transaction_id", prev_col="txn_timestamp", prev_out="_previous"
     )
-    late = epoch_micros("txn_timestamp") - epoch_micros("_previous") > gap_minutes * 60_000_000
-    start = F.when(F.col("_previous").isNull() | late, F.col("txn_timestamp"))
-    rows = rows.select("*", start.alias("_start"), hour_start("txn_timestamp").alias("_hour"))
+    rows = rows.select("*", _session_start(gap_minutes).alias("_start"), hour_start("txn_timestamp").alias("_hour"))
     hours = Window.partitionBy("customer_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy("customer_id", "_hour").agg(F.max("_start").alias("_start")).select(
         "customer_id", "_hour", F.max("_start").over(hours).alias("_carried")
     )
     within = Window.partitionBy("customer_id", "_hour").orderBy("txn_timestamp")  # rows at the same time included
     rows = rows.withColumn("_start", F.max("_start").over(within)).join(carried, ["customer_id", "_hour"])
-    sessions = rows.groupBy("customer_id", F.coalesce("_start", "_carried").alias("session_start")).agg(
+    return rows.withColumn("session_start", F.coalesce("_start", "_carried"))
+
+
+def _sessions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "session_start").agg(
         F.max("txn_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("is_failed") == 1).alias("failed_attempts"),
@@ -233,7 +257,6 @@ def card_testing_sessions(fe_tx: DataFrame, gap_minutes: int = 10, min_attempts:
         F.count_distinct("device_id").alias("devices"),
         F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
     )
-    return sessions.where((F.col("attempts") >= min_attempts) & (F.col("failed_attempts") > 0))
 
 
 def _distance_km(a: Column, b: Column) -> Column:

@@ -31,6 +31,12 @@ def histories(staged):
     return {c: sorted(rows, key=lambda r: (r.txn_timestamp, r.transaction_id)) for c, rows in out.items()}
 
 
+@pytest.fixture(params=["usual", "busy"])
+def activity(request, monkeypatch):
+    """Runs a test with all customers taken as usual ones, and with all as busy ones."""
+    monkeypatch.setattr("riskloom.operators.sequence.HOT_ROWS", 0 if request.param == "busy" else 10**9)
+
+
 def test_point_in_time_features_use_earlier_rows_only(spark, source, staged, histories):
     want = {r.transaction_id: (0, 0, 0.0) for r in staged}
     for rows in histories.values():
@@ -52,7 +58,7 @@ def test_point_in_time_features_use_earlier_rows_only(spark, source, staged, his
 
 
 @pytest.mark.parametrize("gap, least", [(10, 5), (180, 2)])
-def test_card_testing_sessions(spark, source, histories, gap, least):
+def test_card_testing_sessions(spark, source, histories, activity, gap, least):
     want = {}
     for customer, rows in histories.items():
         runs = []

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import jobs
 from riskloom.operators.dedup import dedup_latest, rank_latest
 from riskloom.operators.lineage import materialize
 from riskloom.operators.sequence import HOUR_MICROS, sequence_features
-from riskloom.plans import features, models
+from riskloom.plans import features, models, signals
 from riskloom.plans.day_store import DayStore
 from riskloom.sources.raw import read_raw
 from riskloom.streaming.merge_log import MergeLog
@@ -45,6 +46,12 @@ def test_anomaly_scores_move_rows_once_for_each_entity(tx, no_broadcast, exchang
     assert _whole(exchanges(models.transaction_anomaly_scores(tx)), tx.count()) == 3
 
 
+@pytest.mark.parametrize("signal", [signals.card_testing_sessions])
+def test_customer_histories_move_rows_once(tx, no_broadcast, exchanges, signal):
+    low = tx.withColumn("amount_bucket", F.lit("Low")).where("customer_id IS NOT NULL AND txn_timestamp IS NOT NULL")
+    assert _whole(exchanges(signal(low)), low.count()) == 1
+
+
 def test_rows_are_sorted_once_to_find_the_latest(spark, small):
     latest = dedup_latest(read_raw(spark, small, "raw_transactions"), "transaction_id", "txn_timestamp")
     assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
