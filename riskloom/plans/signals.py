@@ -160,8 +160,33 @@ def customer_point_in_time_features(tx: DataFrame, rules: RiskRules = DEFAULT_RU
 
     A device counts at its first time with the customer, so the devices used
     before a time are a running total, as are transactions and failures.  Rows
-    without customer or time have no earlier rows.
+    without customer or time have no earlier rows.  One task takes all rows of a
+    customer, so they are shuffled once; only the busiest customers are split by the hour.
     """
+    usual, busy = split_busy(tx, "customer_id")
+    unknown = F.col("customer_id").isNull() | F.col("txn_timestamp").isNull()
+    # A row without customer or time is a group of its own.
+    rows = usual.select(
+        "transaction_id", "customer_id", "txn_timestamp", "device_id", "is_failed", F.when(unknown, F.col("transaction_id")).alias("_alone")
+    ).repartition("customer_id", "_alone")
+    rows = rows.withColumn("_us", F.coalesce(epoch_micros("txn_timestamp"), F.lit(0)))
+    on_device = Window.partitionBy("customer_id", "_alone", "device_id").orderBy("_us")
+    first_use = F.col("device_id").isNotNull() & (F.row_number().over(on_device) == 1)
+    rows = rows.withColumn("_first_use", first_use)
+    in_order = Window.partitionBy("customer_id", "_alone").orderBy("_us")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -rules.activity_window_days * DAY_MICROS - 1)
+    n = F.count(F.lit(1))
+    rows = rows.select(
+        "transaction_id", "customer_id", "txn_timestamp",
+        (n.over(earlier) - n.over(too_old)).alias("prior_txn_count_30d"),
+        F.count_if("_first_use").over(earlier).alias("prior_device_diversity"),
+        safe_ratio(F.count_if(F.col("is_failed") == 1).over(earlier), n.over(earlier)).alias("prior_failure_share"),
+    )
+    return rows.unionByName(_busy_point_in_time_features(busy, rules))
+
+
+def _busy_point_in_time_features(tx: DataFrame, rules: RiskRules) -> DataFrame:
     moment = ["customer_id", "txn_timestamp"]
     timed = tx.where(F.col("customer_id").isNotNull() & F.col("txn_timestamp").isNotNull())
     counts = timed.select(

@@ -37,7 +37,7 @@ def activity(request, monkeypatch):
     monkeypatch.setattr("riskloom.operators.sequence.HOT_ROWS", 0 if request.param == "busy" else 10**9)
 
 
-def test_point_in_time_features_use_earlier_rows_only(spark, source, staged, histories):
+def test_point_in_time_features_use_earlier_rows_only(spark, source, staged, histories, activity):
     want = {r.transaction_id: (0, 0, 0.0) for r in staged}
     for rows in histories.values():
         devices, failed, at, first = set(), 0, 0, 0

@@ -46,7 +46,7 @@ def test_anomaly_scores_move_rows_once_for_each_entity(tx, no_broadcast, exchang
     assert _whole(exchanges(models.transaction_anomaly_scores(tx)), tx.count()) == 3
 
 
-@pytest.mark.parametrize("signal", [signals.card_testing_sessions])
+@pytest.mark.parametrize("signal", [signals.card_testing_sessions, signals.customer_point_in_time_features])
 def test_customer_histories_move_rows_once(tx, no_broadcast, exchanges, signal):
     low = tx.withColumn("amount_bucket", F.lit("Low")).where("customer_id IS NOT NULL AND txn_timestamp IS NOT NULL")
     assert _whole(exchanges(signal(low)), low.count()) == 1
