@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
+from riskloom.operators.lineage import TRAINING_FILE_ROWS, training_rows
 from riskloom.plans import models
 
 
@@ -40,6 +41,14 @@ def test_failure_scores_beat_single_signals_on_held_out_rows(spark, request, fol
     assert auc >= max(burst, models.roc_auc(high, "x", "is_failed")) - 0.01
 
 
+def test_training_rows_are_read_by_enough_tasks(spark):
+    n = 64 * TRAINING_FILE_ROWS
+    stored = training_rows(spark.range(0, n, 1, 1), "test")
+    counts = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == n and len(stored.inputFiles()) == 64
+    assert max(counts) <= 32 * TRAINING_FILE_ROWS
+
+
 def test_segments_cover_every_customer(spark, small):
     got = jobs.customer_behaviour_segments(spark, small).toPandas()
     staged = jobs.layers(spark, small).stg_customers.count()
