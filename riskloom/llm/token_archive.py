@@ -17,6 +17,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import compress
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,23 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import words as W
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEGMENT_IDS = 1 << 21
 PIECE_BYTES = 4 << 20  #: texts whose words are looked up together
-_CACHED = 1_200_000  #: words that a task remembers, about 160 MB
+_CACHED = 1_200_000  #: words that a task remembers, about 30 MB
+_NEW = 5_000  #: words that are encoded in one call
 _SAMPLE = 64  #: every so many boundaries the select structure keeps a place
 
+_MARKS = r"[!-/:-@\[-`{-~]"
 #: Letters up to U+00FF, then ASCII marks. Normalising changes only the case of such a word, and it is cut where the marks begin.
-_PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-#: A byte-level vocabulary writes the second bytes of these letters, 0x80 to 0xA0, as the characters from U+0122 on.
-_WRITTEN = {b: 0x122 + b - 0x80 for b in range(0x80, 0xA1)} | {0xAD: 0x143}
+_PLAIN = re.compile(rf"[a-zA-ZÀ-ÖØ-öø-ÿ]+{_MARKS}*")
+#: The characters that a byte-level vocabulary writes for the bytes of such words and for a line feed.
+_WRITTEN = np.arange(256, dtype="<u4")
+_WRITTEN[[10, *range(0x80, 0xA1), 0xAD]] = [0x10A, *range(0x122, 0x143), 0x143]
+#: 0 for the bytes of letters, 1 for marks, 2 for a line feed.
+_CLASS = np.array([2 if b == 10 else bool(re.match(_MARKS, chr(b))) for b in range(256)], np.int8)
 
 _SEGMENTS = "part int, segment int, n_ids long, width int, doc_ids array<long>, ids binary, ends binary"
 
@@ -93,48 +103,77 @@ class EliasFano:
         return (high << self.low_bits) + (low << np.arange(self.low_bits)).sum(axis=1)
 
 
+def _gather(flat: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Stretches of `flat`, one after the other."""
+    total = np.cumsum(size, dtype=np.int64)
+    return flat[np.repeat(first - total + size, size) + np.arange(total[-1] if len(total) else 0)]
+
+
 class _Encoder:
-    """Encodes texts word by word; white space always parts tokens of this kind of vocabulary."""
+    """Encodes texts word by word; white space always parts tokens of this kind of vocabulary.
+
+    The words known so far stand in arrays by ascending hash, which take far less than Python objects.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[int, bytes] = {}
         self.between_id, self.between = max((k, t.content) for k, t in self.tokenizer.get_added_tokens_decoder().items())
-
-    def learn(self, words: list[bytes]) -> list[bytes]:
-        """Encode new words: plain ones by the vocabulary's model alone, the others in one go, with a special token between them."""
-        texts = b"\n".join(words).decode().split("\n")
-        plain = [_PLAIN.fullmatch(x) for x in texts]
-        parts = dict.fromkeys(part for x in plain if x for part in x.groups())
-        ids, stops = [], []
-        for part in parts:
-            written = part.lower()
-            if not written.isascii():
-                written = written.encode().decode("latin-1").translate(_WRITTEN)
-            ids += [t.id for t in self.model.tokenize(written)]
-            stops.append(len(ids))
-        parts = dict(zip(parts, self.cut(np.array(ids, self.kind), stops)))
-
-        others = [x for x, known in zip(texts, plain) if not known and "<|" not in x]
-        ids = self.ids("".join(x + self.between for x in others))
-        between = np.flatnonzero(ids == self.between_id)
-        rest = dict(zip(others, self.cut(np.delete(ids, between), (between - np.arange(len(between))).tolist())))
-        return [
-            parts[x[1]] + parts[x[2]] if x else rest[text] if text in rest else self.ids(text).tobytes()
-            for x, text in zip(plain, texts)
-        ]
-
-    def cut(self, ids: np.ndarray, stops: list[int]) -> list[bytes]:
-        data, width = ids.tobytes(), self.kind.itemsize
-        return [data[a * width : b * width] for a, b in zip([0, *stops], stops)]
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+        self.line_id = int(self.ids(chr(_WRITTEN[10]), self.plain)[0])
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = np.zeros(0, np.uint64)
+        self.first, self.size = np.zeros((2, 0), np.int32)  # where the ids of each word begin in `known`, and how many it has
+        self.known = np.zeros(0, self.kind)
+
+    def ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        return np.array((tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def learn(self, lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words, one a line, and how many each has.
+
+        Plain ones are encoded by the vocabulary's model alone, the others as a text with a special token between them.
+        """
+        texts = lines.decode().split("\n")[:-1]
+        plain = np.fromiter(map(bool, map(_PLAIN.fullmatch, texts)), bool, len(texts))
+        special = np.array(["<|" in x for x in texts]) if b"<|" in lines else np.zeros(len(texts), bool)
+        others = ~plain & ~special
+        letters = np.frombuffer("".join(x + "\n" for x in compress(texts, plain)).lower().encode(), np.uint8)
+        cut = np.flatnonzero(np.diff(_CLASS[letters], prepend=0))  # where letters, marks or the end of a line begin
+        written = _WRITTEN[np.insert(letters, cut, 32)].tobytes().decode("utf-32-le")
+        text = "".join(x + self.between for x in compress(texts, others))
+
+        parts = [self.ids(written, self.plain), self.ids(text), *(self.ids(x) for x in compress(texts, special))]
+        begins = np.cumsum([0, *map(len, parts)])
+        first, size = np.zeros((2, len(texts)), np.int64)
+        for chosen, ids, closing, begin in zip((plain, others), parts, (self.line_id, self.between_id), begins):
+            stops = np.flatnonzero(ids == closing)
+            starts = np.append(0, stops + 1)[:-1]
+            first[chosen], size[chosen] = begin + starts, stops - starts
+        first[special], size[special] = begins[2:-1], np.diff(begins)[2:]
+        return _gather(np.concatenate(parts), first, size), size
+
+    def add(self, words: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Learn the words of these hashes and places."""
+        data, learnt = np.append(data, np.uint8(0)), []
+        for k in range(0, len(words), _NEW):
+            length = ends[k : k + _NEW] - starts[k : k + _NEW] + 1
+            lines = _gather(data, starts[k : k + _NEW], length)
+            lines[np.cumsum(length) - 1] = 10
+            learnt.append(self.learn(lines.tobytes()))
+        ids, size = map(np.concatenate, zip(*learnt))
+        words = np.append(self.words, words)
+        order = np.argsort(words, kind="stable")
+        first = np.append(self.first, len(self.known) + np.cumsum(size) - size)
+        self.words, self.first, self.size = words[order], first[order].astype(np.int32), np.append(self.size, size)[order].astype(np.int32)
+        self.known = np.append(self.known, ids)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a word that the texts have often is looked up once."""
@@ -146,23 +185,15 @@ class _Encoder:
         if not len(found.starts):
             return [np.zeros(0, self.kind)] * len(texts)
         words, first, number = np.unique(W.span_hashes(data, found.starts, W.SPACE), return_index=True, return_inverse=True)
-        if len(self.known) > _CACHED:
-            self.known.clear()
-        words = words.tolist()
-        ids = list(map(self.known.get, words))
-        new = [k for k, x in enumerate(ids) if x is None]
-        for k in range(0, len(new), 10_000):
-            own = new[k : k + 10_000]
-            spans = zip(found.starts[first[own]].tolist(), found.ends[first[own]].tolist())
-            for i, x in zip(own, self.learn([data[a:b].tobytes() for a, b in spans])):
-                ids[i] = self.known[words[i]] = x
-        size = np.array(list(map(len, ids)), np.int32) // self.kind.itemsize
-        flat = np.frombuffer(b"".join(ids), self.kind)
-        count = size[number]
-        total = np.append(0, np.cumsum(count))
-        place = ((np.cumsum(size) - size)[number] - total[:-1]).astype(np.int32)
-        out = flat[np.repeat(place, count) + np.arange(total[-1], dtype=np.int32)]
-        cuts = total[found.first].tolist()
+        if len(self.words) > _CACHED:
+            self.forget()
+        new = ~np.isin(words, self.words, assume_unique=True)
+        if new.any():
+            self.add(words[new], data, found.starts[first[new]], found.ends[first[new]])
+        at = np.searchsorted(self.words, words)
+        size = self.size[at][number]
+        out = _gather(self.known, self.first[at][number], size)
+        cuts = np.append(0, np.cumsum(size, dtype=np.int64))[found.first].tolist()
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 

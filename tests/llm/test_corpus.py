@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,7 @@ from riskloom.llm.hidden_markov import FREQUENT, STRETCH, Model, log_likelihoods
 from riskloom.llm.jaccard_join import similar_texts
 from riskloom.llm.prefix_tokens import PrefixCounter, count_prefixes, token_budget
 from riskloom.llm.source_mix import mixed_texts, permuted, plan_mix, taken_parts, targets
-from riskloom.llm.token_archive import EliasFano, read_archive, write_archive
+from riskloom.llm.token_archive import EliasFano, _Encoder, read_archive, write_archive
 from riskloom.sources.files import fresh_folder
 
 
@@ -98,6 +100,18 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs):
     assert mixed_texts(odd_docs).columns == odd_docs.columns and mixed_texts(no_docs).count() == 0
 
 
+def test_known_words_take_little_memory(tokenizers):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=10)) for _ in range(20_000)]  # made up, nearly all distinct
+    encoder = _Encoder(f"{tokenizers}/word_bpe_49k.json")
+    encoder.encode(pa.array(["first"]))
+    tracemalloc.start()
+    encoder.encode(pa.array([" ".join(words)]))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 60 * len(words)
+
+
 def test_forward_recursion_sums_all_paths():
     rng = np.random.default_rng(2)
     model = Model.from_counts(*(rng.random(s) for s in (2, 2, (2, 2), (3, 2))))
