@@ -6,9 +6,8 @@ and a link is a pair of tokens, one of each, that share bytes.
 
 Neither tokenizer has a token that goes on past a space, so a text falls into
 chunks that are encoded alone: each begins with the spaces before a word.  A task
-encodes each distinct chunk once, many joined in one call.  The libraries' character
-spans say which chunk a token belongs to.  Within it, decoded bytes place the ends,
-as a span can't tell the parts of a character that several tokens share.
+encodes each distinct chunk once, many joined in one call.  Decoded bytes say where each
+token ends and so which chunk it belongs to.
 
 `weigh_links` counts for each pair of ids how many documents link it.  Tasks count
 in blocks of texts first, so a common pair adds one row per block to the shuffle.
@@ -23,8 +22,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
-from operator import itemgetter
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +42,7 @@ _JOINED = 1 << 16  #: characters of chunks encoded in one call
 # A chunk begins at a space after a character that isn't white space to either library. B writes a space as U+2581.
 _CUT = re.compile(r"(?<=[^\s▁])(?= )")
 _OPEN_END = re.compile(r"[\s▁]\Z")
+_NO_CUT = [c + " " for c in map(chr, range(0x3001)) if _OPEN_END.search(c)]  #: white space before a space
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _PRIVATE = T.StructType(
@@ -75,6 +74,13 @@ def vocabulary_size(piece_model: str) -> int:
     return len(sentencepiece.SentencePieceProcessor(model_file=piece_model))
 
 
+def chunks_of(text: str) -> list[str]:
+    """A space and the text, cut where chunks begin: at every space, as long as none follows other white space."""
+    if any(map((" " + text).__contains__, _NO_CUT)):
+        return _CUT.split(" " + text)
+    return [" " + word for word in text.split(" ")]
+
+
 class Aligner:
     """Aligned tokens of every distinct chunk so far, by the chunk's number."""
 
@@ -85,6 +91,7 @@ class Aligner:
         self.a.no_padding()
         self.bytes = byte_level_tokens(self.a), piece_tokens(self.b)
         self.sizes = [np.array([len(x) for x in table]) for table in self.bytes]
+        self.digits = [*map(str, range(max(map(len, self.bytes))))]
         self.number: dict[str, int] = {}
         self.groups: list[str | None] = []  # None: not given back byte for byte
         self.uses = np.zeros(0, np.int64)
@@ -103,33 +110,31 @@ class Aligner:
     def _count(self, uses: np.ndarray, counts: np.ndarray) -> None:
         self.uses, self.counts, self.first = uses, counts, np.append(0, np.cumsum(counts[:, 3]))
 
-    def _encode(self, text: str) -> list[tuple[np.ndarray, np.ndarray]] | None:
-        """(ids, first characters) of A and B, or None if either has other bytes than the text."""
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
-        ids, spans = [a.ids, b["ids"]], [a.offsets, b["offsets"]]
+    def _encode(self, text: str) -> list[np.ndarray] | None:
+        """The ids of A and B, or None if either has other bytes than the text."""
+        ids = [self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])]
         if text == " ":  # B adds no space to an empty text
-            ids[1], spans[1] = [self.b.piece_to_id("▁")], [(0, 1)]
-        if any(b"".join(map(table.__getitem__, own)) != text.encode() for table, own in zip(self.bytes, ids)):
+            ids[1] = [self.b.piece_to_id("▁")]
+        data = text.encode()
+        if any(b"".join(map(table.__getitem__, own)) != data for table, own in zip(self.bytes, ids)):
             return None
-        begins = [np.fromiter(map(itemgetter(0), own), np.int64, len(own)) for own in spans]
-        begins[1][1:] += 1  # B's spans don't count the space that it adds
-        return [(np.array(own, np.int64), begin) for own, begin in zip(ids, begins)]
+        return [np.array(own, np.int64) for own in ids]
 
     def _add(self, chunks: list[str]) -> None:
         """Encode chunks together, or one by one if that fails; none but the last may end in white space."""
-        tokens = self._encode("".join(chunks))
-        if tokens is None and len(chunks) > 1:
+        ids = self._encode("".join(chunks))
+        if ids is None and len(chunks) > 1:
             for chunk in chunks:
                 self._add([chunk])
             return
         self.number.update(zip(chunks, range(len(self.groups), len(self.groups) + len(chunks))))
-        if tokens is None:
+        if ids is None:
             self.groups.append(None)
             self._new.append((np.zeros((1, len(COUNTS)), np.int64), np.zeros(0, np.int64)))
             return
-        starts = np.cumsum([0, *map(len, chunks[:-1])])
-        ids, own = zip(*((i, np.searchsorted(starts, begin, "right") - 1) for i, begin in tokens))
         ends = [np.cumsum(size[i]) for size, i in zip(self.sizes, ids)]
+        stops = np.cumsum([*map(len, map(str.encode, chunks))])
+        own = [np.searchsorted(stops, end) for end in ends]  # the chunk of each token
         shared = ends[1][np.searchsorted(ends[1], ends[0])] == ends[0]
         both, either = ends[0][shared], np.sort(np.concatenate([ends[0][~shared], ends[1]]))
         a, b = (np.searchsorted(end, either) for end in ends)
@@ -140,12 +145,12 @@ class Aligner:
         order = np.argsort(place, kind="stable")
         place, chunk = place[order], np.concatenate(own)[order]
         mark = np.where(np.diff(place) == 0, ",", np.where(np.diff(place // 2) == 0, "|", np.where(np.diff(chunk) == 0, ";", "\n")))
-        texts = map(str, np.concatenate(ids)[order].tolist())
+        texts = map(self.digits.__getitem__, np.concatenate(ids)[order].tolist())
         self.groups += "".join(chain.from_iterable(zip(texts, [*mark.tolist(), ""]))).split("\n")
 
     def learn(self, chunks: list[str]) -> None:
         """Align the chunks that aren't known yet."""
-        new, self._new, part, size = dict.fromkeys(c for c in chunks if c not in self.number), [], [], 0
+        new, self._new, part, size = dict.fromkeys(filterfalse(self.number.__contains__, chunks)), [], [], 0
         for chunk in new:
             if "▁" in chunk or _OPEN_END.search(chunk):
                 self._add([chunk])
@@ -164,10 +169,10 @@ class Aligner:
         """Counts and groups of each text, and for every link its text and its pair of ids."""
         if len(self.number) > MOST_CHUNKS:
             self.forget()
-        chunks = [_CUT.split(" " + text) if text else [] for text in texts]
+        chunks = [chunks_of(text) if text else [] for text in texts]
         self.learn([*chain.from_iterable(chunks)])
-        numbers = [[self.number[c] for c in own] for own in chunks]
-        listed = [[self.groups[i] for i in own] for own in numbers]
+        numbers = [[*map(self.number.__getitem__, own)] for own in chunks]
+        listed = [[*map(self.groups.__getitem__, own)] for own in numbers]
         numbers = [[] if None in own else n for n, own in zip(numbers, listed)]
         groups = ["" if None in own else ";".join(own) for own in listed]
         text_of = np.repeat(np.arange(len(texts)), [len(n) for n in numbers])

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from riskloom.llm.token_alignment import Aligner, align_tokens, vocabulary_size, weigh_links
+from riskloom.llm.token_alignment import Aligner, align_tokens, chunks_of, vocabulary_size, weigh_links
 
 # Made up for the test: characters of several bytes, white space of all kinds, special tokens' names.
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "é", "🙂", "字", "</s>", "▁", "'s", "12", "\x85", "\xa0", "\x1c", "　", "<|endoftext|>", "!", "\x00", "ﬁ", "é", "<0x0A>", " word", " Straße"]
@@ -62,3 +62,17 @@ def test_forgotten_chunks_are_learnt_again(paths, monkeypatch):
     aligner = Aligner(*paths)
     first = aligner.align(["one two three four"])
     assert aligner.align(["five"])[1] != first[1] and aligner.align(["one two three four"])[1] == first[1]
+
+
+def test_chunks_begin_at_spaces_after_words():
+    assert chunks_of("one two") == [" one", " two"]
+    assert chunks_of("one  two \n three▁ four ") == [" one", "  two", " \n three▁ four", " "]
+    assert chunks_of(" one two") == ["  one", " two"]
+
+
+def test_texts_are_aligned_without_character_spans(paths):
+    aligner, asked = Aligner(*paths), []
+    encode = aligner.b.encode
+    aligner.b.encode = lambda text, **options: asked.append(options) or encode(text, **options)
+    aligner.align(["one two three"])
+    assert asked == [{}]  # spans take twice the time
