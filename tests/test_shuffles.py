@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import jobs
-from riskloom.operators.dedup import dedup_latest, rank_latest
+from riskloom.operators.dedup import dedup_latest, rank_latest, with_keys, without_keys
 from riskloom.operators.lineage import materialize
 from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 from riskloom.plans import features, models, signals
@@ -65,6 +65,14 @@ def test_only_rows_of_repeated_keys_move_to_find_the_latest(spark, exchanges):
     assert sorted(found.collect(), key=str) == sorted(rank_latest(rows, "k", "at").collect(), key=str)
 
 
+def test_few_keys_are_found_without_moving_all_rows(spark, no_broadcast, exchanges):
+    rows = spark.range(3000).selectExpr("if(id < 5, NULL, id % 2990) AS k", "CAST(id AS string) AS v")
+    some = spark.range(100, 3100, 100).withColumnRenamed("id", "k")
+    for found, how in ((with_keys(rows, some, "k"), "left_semi"), (without_keys(rows, some, "k"), "left_anti")):
+        assert max(n for n, _ in exchanges(found)) < 100
+        assert sorted(found.collect(), key=str) == sorted(rows.join(some, "k", how).collect(), key=str)
+
+
 def test_signals_move_few_columns_beside_the_rows(spark, small, exchanges):
     tx = jobs.layers(spark, small).stg_transactions.select("transaction_id", "customer_id", "device_id", "txn_timestamp")
     tx = materialize(tx, "test")
