@@ -73,6 +73,14 @@ def test_few_keys_are_found_without_moving_all_rows(spark, no_broadcast, exchang
         assert sorted(found.collect(), key=str) == sorted(rows.join(some, "k", how).collect(), key=str)
 
 
+def test_transaction_features_move_no_column_that_follows_from_others(spark, small, exchanges):
+    staged = materialize(jobs.layers(spark, small).stg_transactions, "test")
+    found = features.transaction_features(staged)
+    assert max(columns for n, columns in exchanges(found) if n >= staged.count()) <= 11
+    same = ["transaction_id", "is_failed", "txn_hour", "txn_day_of_week"]
+    assert sorted(found.select(same).collect()) == sorted(staged.select(same).collect())
+
+
 def test_signals_move_few_columns_beside_the_rows(spark, small, exchanges):
     tx = jobs.layers(spark, small).stg_transactions.select("transaction_id", "customer_id", "device_id", "txn_timestamp")
     tx = materialize(tx, "test")
