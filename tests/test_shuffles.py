@@ -11,7 +11,8 @@ from riskloom.operators.lineage import materialize
 from riskloom.operators.sequence import HOUR_MICROS, sequence_features
 from riskloom.plans import features, models, signals
 from riskloom.plans.day_store import DayStore
-from riskloom.sources.raw import read_raw
+from riskloom.plans.warehouse import Warehouse
+from riskloom.sources.raw import RawTables, read_raw
 from riskloom.streaming.merge_log import MergeLog
 
 
@@ -42,6 +43,15 @@ def test_fact_moves_rows_once_for_customers_and_devices(spark, small, tx, no_bro
     assert _whole(exchanges(fact), tx.count()) == 2
 
 
+def test_stored_fact_moves_no_rows_for_merchants(spark, small, target, no_broadcast, exchanges):
+    warehouse = Warehouse(spark, target)
+    warehouse.build(RawTables.load(spark, small), "2025-07-15", tables=("fact_transactions",))
+    stored = [warehouse.read(t) for t in ("fe_transactions", "fe_customers", "fe_devices")]
+    found = exchanges(features.fact_transactions(*stored, warehouse._merchants()))
+    whole = [columns for n, columns in found if n == stored[0].count()]
+    assert len(whole) == 1 and whole[0] <= 10
+
+
 def test_anomaly_scores_move_rows_once_for_each_entity(tx, no_broadcast, exchanges):
     assert _whole(exchanges(models.transaction_anomaly_scores(tx)), tx.count()) == 3
 
