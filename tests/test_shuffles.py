@@ -53,7 +53,8 @@ def test_stored_fact_moves_no_rows_for_merchants(spark, small, target, no_broadc
 
 
 def test_anomaly_scores_move_rows_once_for_each_entity(tx, no_broadcast, exchanges):
-    assert _whole(exchanges(models.transaction_anomaly_scores(tx)), tx.count()) == 3
+    # Merchants are few, so their figures go to the rows.
+    assert _whole(exchanges(models.transaction_anomaly_scores(tx)), tx.count()) == 2
 
 
 @pytest.mark.parametrize("signal", [signals.card_testing_sessions, signals.customer_point_in_time_features])
